@@ -12,8 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policlinica.plans import operational, reports, warehouse
+from policlinica.plans import doctors, estimates, intake, medication, operational, patients, quality, reports, warehouse
 from policlinica.session import work_dir
+from policlinica.sources import store
 from policlinica.sources.tables import Source
 
 
@@ -146,3 +147,213 @@ def source_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def appointment_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
     return operational.appointment_by_id(Source(spark, source_dir))
+
+
+# ----------------------------------------------------------------- intake
+
+
+def validate_rut(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intake.validate_rut(Source(spark, source_dir).lote_pacientes)
+
+
+def validate_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intake.validate_names(Source(spark, source_dir).lote_pacientes)
+
+
+def validate_birth_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intake.validate_birth_date(Source(spark, source_dir).lote_pacientes)
+
+
+def validate_phone(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intake.validate_phone(Source(spark, source_dir).lote_pacientes)
+
+
+def validate_appointment_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intake.validate_appointment_date(Source(spark, source_dir).lote_citas)
+
+
+def validate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intake.validate_ids(Source(spark, source_dir).lote_citas)
+
+
+def validate_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intake.validate_status(Source(spark, source_dir).lote_citas)
+
+
+def check_rut_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intake.check_rut_unique(Source(spark, source_dir))
+
+
+def check_references_exist(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intake.check_references_exist(Source(spark, source_dir))
+
+
+def assign_person_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intake.assign_person_ids(Source(spark, source_dir))
+
+
+def register_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Source(spark, source_dir)
+    outcomes = intake.register_patients(src)
+    intake.write_patient_registration(src, outcomes, _run_dir(spark, "register_patients"))
+    return outcomes
+
+
+def register_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Source(spark, source_dir)
+    outcomes = intake.register_appointments(src)
+    intake.write_appointment_booking(src, outcomes, _run_dir(spark, "register_appointments"))
+    return outcomes
+
+
+def append_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intake.append_appointments(Source(spark, source_dir), _run_dir(spark, "append_appointments"))
+
+
+def intake_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intake.intake_rejection_summary(Source(spark, source_dir))
+
+
+# ----------------------------------------------------------------- data quality
+
+
+def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_constraints(Source(spark, source_dir))
+
+
+def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dangling_references(Source(spark, source_dir))
+
+
+def appointment_date_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.appointment_date_quality(Source(spark, source_dir))
+
+
+def medication_expiry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.medication_expiry_audit(Source(spark, source_dir))
+
+
+def stored_rut_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.stored_rut_audit(Source(spark, source_dir))
+
+
+def duplicate_patient_ruts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_patient_ruts(Source(spark, source_dir))
+
+
+def conform_persona(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Source(spark, source_dir)
+    conformed = quality.conform_persona(src.persona)
+    root = _run_dir(spark, "conform_persona")
+    store.write_version(spark, root, {
+        "persona": conformed.where("reject_reason IS NULL").drop("reject_reason"),
+        "persona_rejected": conformed.where("reject_reason IS NOT NULL"),
+    })
+    return conformed
+
+
+def load_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.load_source_tables(Source(spark, source_dir), _run_dir(spark, "source"))
+
+
+def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.warehouse_reconciliation(Source(spark, source_dir))
+
+
+# ----------------------------------------------------------------- analyses
+
+
+def normalize_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return doctors.normalize_status_rows(Source(spark, source_dir))
+
+
+def status_mapping_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return doctors.status_mapping_counts(Source(spark, source_dir))
+
+
+def no_show_rate_by_doctor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return doctors.no_show_rate_by_doctor(Source(spark, source_dir))
+
+
+def status_mix_by_specialty_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return doctors.status_mix_by_specialty_month(Source(spark, source_dir))
+
+
+def doctor_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return doctors.doctor_monthly_scorecard(Source(spark, source_dir))
+
+
+def busiest_doctor_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return doctors.busiest_doctor_days(Source(spark, source_dir))
+
+
+def doctors_without_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return doctors.doctors_without_appointments(Source(spark, source_dir))
+
+
+def shared_patients_between_doctors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return doctors.shared_patients_between_doctors(Source(spark, source_dir))
+
+
+def invoice_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return doctors.invoice_revenue_by_month(Source(spark, source_dir))
+
+
+def top_billing_doctors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return doctors.top_billing_doctors(Source(spark, source_dir))
+
+
+def billing_vs_fact_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return doctors.billing_vs_fact_cost(Source(spark, source_dir))
+
+
+def patient_visit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patients.patient_visit_counts(Source(spark, source_dir))
+
+
+def patient_visit_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patients.patient_visit_gaps(Source(spark, source_dir))
+
+
+def patient_return_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patients.patient_return_cohorts(Source(spark, source_dir))
+
+
+def patient_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patients.patient_history(Source(spark, source_dir))
+
+
+def patients_without_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patients.patients_without_appointments(Source(spark, source_dir))
+
+
+def patient_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patients.patient_age_bands(Source(spark, source_dir))
+
+
+def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patients.patient_identity_clusters(Source(spark, source_dir))
+
+
+def top_medications_by_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
+    return medication.top_medications_by_specialty(Source(spark, source_dir))
+
+
+def treatment_dosage_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return medication.treatment_dosage_catalog(Source(spark, source_dir))
+
+
+def expired_medication_dispensed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return medication.expired_medication_dispensed(Source(spark, source_dir))
+
+
+def approx_distinct_patients_by_doctor_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_distinct_patients_by_doctor_month(Source(spark, source_dir))
+
+
+def approx_invoice_quantiles_by_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_invoice_quantiles_by_specialty(Source(spark, source_dir))
+
+
+def approx_top_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_top_reasons(Source(spark, source_dir))

@@ -32,7 +32,7 @@ def pair_cooccurrence(incidence: DataFrame, group: str, item: str) -> DataFrame:
         .withColumn("bit", F.pmod(F.col("a"), F.lit(_BITS)).cast("int"))
     )
     masks = pairs.groupBy("g", "block").agg(
-        F.bit_or(F.shiftleft(F.lit(1).cast("long"), F.col("bit"))).alias("mask")
+        F.bit_or(F.expr("shiftleft(cast(1 as bigint), bit)")).alias("mask")
     )
     per_item = (
         pairs.select("g", "a", F.col("block").alias("a_block"), F.col("bit").alias("a_bit"))
@@ -41,8 +41,7 @@ def pair_cooccurrence(incidence: DataFrame, group: str, item: str) -> DataFrame:
         .groupBy("a", "a_block", "a_bit", "block", "mask")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    bits = F.sequence(F.lit(0), F.lit(_BITS - 1))
-    set_bits = F.filter(bits, lambda i: F.shiftright(F.col("mask"), i).bitwiseAND(F.lit(1)) == 1)
+    set_bits = F.expr(f"filter(sequence(0, {_BITS - 1}), i -> (shiftright(mask, i) & 1) = 1)")
     exploded = per_item.select("a", "a_block", "a_bit", "block", "n", F.explode(set_bits).alias("b_bit"))
     return (
         exploded.where((F.col("block") > F.col("a_block")) | (F.col("b_bit") > F.col("a_bit")))

@@ -34,12 +34,17 @@ def key_collisions(target: DataFrame, rows: DataFrame, key: str | Sequence[str])
     return repeated.unionByName(existing).distinct()
 
 
-def append_rows(target: DataFrame, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """``target`` plus ``rows``; raises ``KeyCollisionError`` before anything is written."""
+def ensure_insertable(target: DataFrame, rows: DataFrame, key: str | Sequence[str]) -> None:
+    """Raise ``KeyCollisionError`` when inserting ``rows`` into ``target`` would repeat a key."""
     keys = _keys(key)
     clash = key_collisions(target, rows, keys).limit(5).collect()
     if clash:
         raise KeyCollisionError(f"duplicate key(s) {keys}: {[tuple(r) for r in clash]}")
+
+
+def append_rows(target: DataFrame, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """``target`` plus ``rows``; raises ``KeyCollisionError`` before anything is written."""
+    ensure_insertable(target, rows, key)
     return target.unionByName(rows.select(*target.columns))
 
 

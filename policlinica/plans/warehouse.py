@@ -354,3 +354,27 @@ def export_fact_by_year(facts: DataFrame, root: str) -> DataFrame:
     return written.groupBy(F.col("anio").cast("int").alias("anio")).agg(
         F.count(F.lit(1)).alias("fact_rows")
     )
+
+
+def warehouse_reconciliation(src: Source) -> DataFrame:
+    """Where each source appointment ends up in a refresh: loaded, or dropped for which reason.
+
+    First matching outcome: 'no_record' (no consultation record), then
+    'unknown_patient', then 'unknown_doctor', else 'loaded'.
+    """
+    records = src.ficha_consulta.select("id_ficha_consulta", "id_paciente", F.lit(True).alias("_rec"))
+    patients = src.paciente.select("id_paciente", F.lit(True).alias("_pat"))
+    doctors = src.doctores.select("id_doctor", F.lit(True).alias("_doc"))
+    rows = (
+        src.cita.select("id_cita", "id_ficha_consulta", "id_doctor")
+        .join(records, "id_ficha_consulta", "left")
+        .join(patients, "id_paciente", "left")
+        .join(doctors, "id_doctor", "left")
+    )
+    outcome = (
+        F.when(F.col("_rec").isNull(), F.lit("no_record"))
+        .when(F.col("id_paciente").isNotNull() & F.col("_pat").isNull(), F.lit("unknown_patient"))
+        .when(F.col("id_doctor").isNotNull() & F.col("_doc").isNull(), F.lit("unknown_doctor"))
+        .otherwise(F.lit("loaded"))
+    )
+    return rows.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("appointments"))
