@@ -40,7 +40,8 @@ def ymd_key(d: Column | str) -> Column:
 def english_month_name(d: Column | str) -> Column:
     """Full English month name of a date (independent of the session locale)."""
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    return F.element_at(names, F.month(_col(d)))
+    d = _col(d)
+    return F.when(d.isNotNull(), F.element_at(names, F.month(d)))
 
 
 def parse_typed_date(c: Column | str) -> Column:
