@@ -16,6 +16,7 @@ from policlinica.plans import doctors, estimates, intake, medication, operationa
 from policlinica.session import work_dir
 from policlinica.sources import store
 from policlinica.sources.tables import Source
+from policlinica.streaming import jobs as streams
 
 
 def _run_dir(spark: SparkSession, job: str) -> str:
@@ -357,3 +358,37 @@ def approx_invoice_quantiles_by_specialty(spark: SparkSession, source_dir: str)
 
 def approx_top_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.approx_top_reasons(Source(spark, source_dir))
+
+
+# ----------------------------------------------------------------- streams
+
+
+def _run_stream(spark: SparkSession, source_dir: str, job: str, feed: str, start) -> str:
+    root = _run_dir(spark, job)
+    src = Source(spark, source_dir)
+    query = start(src, streams.read_stream(spark, source_dir, feed), f"{root}/sink", f"{root}/checkpoint")
+    query.awaitTermination()
+    return f"{root}/sink"
+
+
+def stream_register_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    sink = _run_stream(spark, source_dir, "stream_register_patients", "lote_pacientes",
+                       streams.start_patient_registration)
+    return streams.registered_patients(spark, sink)
+
+
+def stream_register_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
+    sink = _run_stream(spark, source_dir, "stream_register_appointments", "lote_citas",
+                       streams.start_appointment_registration)
+    return streams.registered_appointments(spark, sink)
+
+
+def stream_daily_intake_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    sink = _run_stream(spark, source_dir, "stream_daily_intake_counts", "lote_citas",
+                       streams.start_appointment_registration)
+    return streams.daily_intake_counts(spark, sink)
+
+
+def stream_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    sink = _run_stream(spark, source_dir, "stream_fact_refresh", "cita", streams.start_fact_maintenance)
+    return streams.maintained_fact(spark, sink)

@@ -73,7 +73,21 @@ FROM fi FULL OUTER JOIN loaded l ON l.cita_id = fi.cita_id
 """
 
 
+def _stream_daily_intake_counts() -> str:
+    return f"""
+WITH o AS ({_body("register_appointments")}),
+d AS (SELECT seq, CAST(timezone('UTC', min(recibido)) AS DATE) AS recibido_dia FROM lote_citas GROUP BY seq)
+SELECT d.recibido_dia, count(*) AS entries, count(*) FILTER (WHERE o.reject_reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE o.reject_reason IS NOT NULL) AS rejected
+FROM o JOIN d USING (seq) GROUP BY d.recibido_dia
+"""
+
+
 _COMPOSED = {
+    "stream_daily_intake_counts": _stream_daily_intake_counts,
+    "stream_register_patients": lambda: reference_sql("register_patients"),
+    "stream_register_appointments": lambda: reference_sql("register_appointments"),
+    "stream_fact_refresh": lambda: reference_sql("fact_refresh"),
     "intake_rejection_summary": _intake_rejection_summary,
     "append_appointments": _append_appointments,
     "refresh_warehouse": _refresh_warehouse,

@@ -19,6 +19,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 _MARKER = "_COMMITTED"
 
@@ -87,3 +89,49 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     for name, df in tables.items():
         write_table(df, version, name, (partition_by or {}).get(name))
     return commit(spark, version)
+
+
+# Micro-batch outputs: one directory per batch id, committed once. A replayed
+# batch (after a restart) finds its committed directory and is skipped, so a
+# sink written this way is exactly-once without deleting anything.
+
+
+def batch_dir(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed batch directories under ``root`` by batch id."""
+    fs, hroot = _hadoop_fs(spark, root)
+    if not fs.exists(hroot):
+        return {}
+    out: dict[int, str] = {}
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("b") and fs.exists(status.getPath().suffix(f"/{_MARKER}")):
+            out[int(name[1:13])] = f"{root.rstrip('/')}/{name}"
+    return out
+
+
+def write_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> str | None:
+    """Write one micro-batch's tables and commit them, unless that batch is already committed."""
+    if batch_id in committed_batches(spark, root):
+        return None
+    target = batch_dir(root, batch_id)
+    for name, df in tables.items():
+        write_table(df.withColumn("_batch", F.lit(batch_id).cast("long")), target, name)
+    return commit(spark, target)
+
+
+def read_batches(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """Table ``name`` over all committed batches, in one scan, with its ``_batch`` column."""
+    full = StructType([*schema.fields, StructField("_batch", LongType(), True)])
+    paths = [f"{d}/{name}" for _, d in sorted(committed_batches(spark, root).items())]
+    if not paths:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(*paths)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
