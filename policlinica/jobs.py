@@ -12,9 +12,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policlinica.plans import doctors, estimates, intake, medication, operational, patients, quality, reports, warehouse
+from policlinica.plans import (
+    doctors,
+    estimates,
+    intake,
+    medication,
+    operational,
+    patients,
+    quality,
+    reports,
+    risk,
+    warehouse,
+)
 from policlinica.session import work_dir
-from policlinica.sources import store
+from policlinica.sources import snapshot, store
 from policlinica.sources.tables import Source
 from policlinica.streaming import jobs as streams
 
@@ -392,3 +403,15 @@ def stream_daily_intake_counts(spark: SparkSession, source_dir: str) -> DataFram
 def stream_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     sink = _run_stream(spark, source_dir, "stream_fact_refresh", "cita", streams.start_fact_maintenance)
     return streams.maintained_fact(spark, sink)
+
+
+# ----------------------------------------------------------------- snapshot and model
+
+
+def snapshot_operational_database(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exported files stand in for the live database here; see ``snapshot.snapshot_database``."""
+    return snapshot.snapshot_files(spark, source_dir, _run_dir(spark, "snapshot"))
+
+
+def no_show_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.no_show_risk_model(Source(spark, source_dir))
