@@ -1,9 +1,11 @@
-"""Cheap estimates over the full history: distinct counts, quantiles and frequent reasons.
+"""Cheap summaries over the full history: distinct counts, quantiles and frequent reasons.
 
-These use Spark's mergeable sketches, which are built per partition and
+These use Spark's mergeable aggregates, which are built per partition and
 merged after the shuffle, so no group is ever materialized in one task:
-HyperLogLog++ (``approx_count_distinct``) for distinct patients and the
-Greenwald-Khanna summary (``percentile_approx``) for invoice quantiles.
+roaring-style bitmaps (``bitmap_construct_agg``) for distinct patients, and
+the Greenwald-Khanna summary (``percentile_approx``) for invoice quantiles.
+A HyperLogLog sketch was tried for distinct patients and rejected: on groups
+of a dozen patients a single register collision is already a 6% error.
 """
 
 from __future__ import annotations
@@ -16,18 +18,24 @@ from policlinica.plans.doctors import dated_appointments
 from policlinica.plans.patients import patient_appointment_rows
 from policlinica.sources.tables import Source
 
-# Relative standard deviation of the distinct-count sketch (1%: estimates well within 5%).
-DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_patients_by_doctor_month(src: Source) -> DataFrame:
-    """Estimated distinct patients per doctor and month."""
+    """Distinct patients per doctor and month, counted with mergeable bitmaps.
+
+    Patient IDs are split into buckets of 32768 IDs; per (doctor, month,
+    bucket) the IDs are OR-ed into a bitmap on the map side, so the shuffle
+    carries at most one small bitmap per group and bucket per task. The bit
+    counts are summed per (doctor, month); the result is exact.
+    """
     owners = patient_appointment_rows(src).select("id_cita", "id_paciente")
     appts = dated_appointments(src).select("id_cita", "id_doctor", "fecha_date").join(owners, "id_cita")
-    return appts.groupBy("id_doctor", F.year("fecha_date").alias("anio"), F.month("fecha_date").alias("mes")).agg(
-        F.approx_count_distinct("id_paciente", DISTINCT_RSD).cast("double").alias("patients_est"))
+    keys = ["id_doctor", F.year("fecha_date").alias("anio"), F.month("fecha_date").alias("mes")]
+    per_bucket = appts.groupBy(*keys, F.bitmap_bucket_number("id_paciente").alias("bucket")).agg(
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("id_paciente"))).alias("n"))
+    return per_bucket.groupBy("id_doctor", "anio", "mes").agg(F.sum("n").cast("double").alias("patients_est"))
 
 
 def approx_invoice_quantiles_by_specialty(src: Source) -> DataFrame:
