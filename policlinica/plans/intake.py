@@ -14,6 +14,7 @@ entry with a smaller ``seq`` that passes every other check claims it first.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -201,7 +202,7 @@ def register_patients(src: Source) -> DataFrame:
         V.birth_date_value("fecha_nacimiento").alias("_nacimiento"),
         V.phone_value("telefono").alias("_telefono"),
         strip("direccion").alias("_direccion"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     stored = src.paciente.select(F.upper(strip("rut")).alias("_rut_norm"))
     entries = entries.join(_stored_hits(stored, entries, "_rut_norm"), "_rut_norm", "left")
     lengths = _length_ok(
@@ -228,7 +229,7 @@ def register_patients(src: Source) -> DataFrame:
             ("rut_taken", F.col("_stored").isNull() & ~F.coalesce(F.col("_claim_seq") < F.col("seq"), F.lit(False))),
             *others,
         ]),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = checked.where(F.col("reject_reason").isNull())
     numbered = assign_keys(accepted.select("seq"), "seq", 0, "_rank")
     base_persona = max_key(src.persona, "id_persona")
@@ -267,7 +268,7 @@ def register_appointments(src: Source) -> DataFrame:
         V.appointment_day_key("fecha").alias("_fecha"),
         V.status_value("estado").alias("_estado"),
         strip("motivo").alias("_motivo"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     cita_hits = _stored_hits(src.cita.select(F.col("id_cita").alias("_id_cita")), entries, "_id_cita")
     pat_hits = _stored_hits(
         src.paciente.select(F.col("id_paciente").alias("_id_paciente")), entries, "_id_paciente"
@@ -302,7 +303,7 @@ def register_appointments(src: Source) -> DataFrame:
              F.col("_stored").isNull() & ~F.coalesce(F.col("_claim_seq") < F.col("seq"), F.lit(False))),
             *others,
         ]),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = checked.where(F.col("reject_reason").isNull()).select("seq")
     ids = assign_keys(accepted, "seq", max_key(src.ficha_consulta, "id_ficha_consulta"), "id_ficha_consulta")
     acc = F.col("reject_reason").isNull()

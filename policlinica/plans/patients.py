@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from policlinica.functions import normalize_status, rut_body, ymd_to_date
 from policlinica.operators.graph import connected_components
-from policlinica.operators.keys import assign_keys, max_key
+from policlinica.operators.keys import dense_ids, max_key
 from policlinica.plans import warehouse
 from policlinica.sources.tables import Source
 
@@ -152,7 +152,7 @@ def patient_identity_clusters(src: Source) -> DataFrame:
     ).where(F.col("ident").isNotNull()).distinct()
     shared = links.groupBy("ident").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("ident")
     # Identifier nodes are numbered above every patient ID, so a component's minimum is a patient.
-    ident_ids = assign_keys(shared, "ident", max_key(patients, "paciente_id"), "ident_id")
+    ident_ids = dense_ids(shared, "ident", max_key(patients, "paciente_id"), "ident_id")
     edges = links.join(ident_ids, "ident").select(F.col("paciente_id").alias("src"), F.col("ident_id").alias("dst"))
     components = connected_components(edges)
     member = components.join(patients.select(F.col("paciente_id").alias("node")), "node", "left_semi")

@@ -22,6 +22,7 @@ its doctor's invoices and treatments and grouping afterwards.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -302,7 +303,8 @@ def initial_warehouse_load(src: Source, root: str) -> DataFrame:
     dimension or in the fact fails the job before anything is written.
     """
     spark = src.spark
-    tables = _warehouse_tables(src, fact_initial(src))
+    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
+              for name, df in _warehouse_tables(src, fact_initial(src)).items()}
     empty = {"dim_paciente": DIM_PACIENTE, "dim_doctor": DIM_DOCTOR,
              "dim_tratamiento": DIM_TRATAMIENTO, "dim_tiempo": DIM_TIEMPO, "hechos_citas": HECHOS_CITAS}
     keys = {**DIMENSION_KEYS, "hechos_citas": "cita_id"}
@@ -336,6 +338,8 @@ def refresh_warehouse(src: Source, root: str) -> DataFrame:
         fact_refresh(src), dims["dim_paciente"], dims["dim_doctor"]
     )
     tables = {**dims, "hechos_citas": upsert_fact_rows(old["hechos_citas"], loadable)}
+    # Computed once: the key audit and the write read the same persisted rows.
+    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
     audit_keys(tables, {**DIMENSION_KEYS, "hechos_citas": "cita_id"})
     write_warehouse(spark, root, tables, extra={"hechos_citas_quarantine": quarantined})
     return read_warehouse(spark, root)["hechos_citas"]

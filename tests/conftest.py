@@ -23,12 +23,20 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "policlinica-tests", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[4]", "policlinica-tests", {
+        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
+@pytest.fixture(autouse=True, scope="module")
+def _fresh_cache(spark):
+    """Drop cached intermediates of earlier test modules."""
+    spark.catalog.clearCache()
+    yield
+
+
 @pytest.fixture()
 def work(tmp_path: Path) -> str:
     return str(tmp_path)
