@@ -17,7 +17,7 @@ from policlinica.functions import rut_body, strip, ymd_to_date
 from policlinica.functions.rut import rut_check_ok
 from policlinica.schemas import MAX_LENGTHS, PERSONA_CONFORMED, PRIMARY_KEYS, REFERENCES, SOURCE_SCHEMAS
 from policlinica.sources import store
-from policlinica.sources.tables import Source
+from policlinica.sources.tables import Source, conform
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -167,13 +167,13 @@ def duplicate_patient_ruts(src: Source) -> DataFrame:
 
 
 def conform_persona(persona: DataFrame) -> DataFrame:
-    """persona with its birth number as a date; rows whose number is not a date are marked rejected."""
-    d = ymd_to_date("fecha_nacimiento")
-    bad = F.col("fecha_nacimiento").isNotNull() & d.isNull()
-    return persona.select(
-        "id_persona", "nombre", "apellido", F.when(~bad, d).alias("fecha_nacimiento"), "telefono",
-        F.when(bad, F.lit("fecha_nacimiento")).alias("reject_reason"),
-    )
+    """persona with its birth number as a date; rows whose number is not a date are marked rejected.
+
+    Returns every row, accepted and rejected, with ``reject_reason``; rejected
+    rows carry a NULL birth date.
+    """
+    accepted, rejected = conform(persona, PERSONA_CONFORMED, day_columns=("fecha_nacimiento",))
+    return accepted.withColumn("reject_reason", F.lit(None).cast("string")).unionByName(rejected)
 
 
 def load_source_tables(src: Source, root: str) -> DataFrame:

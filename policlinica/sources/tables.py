@@ -9,7 +9,10 @@ prune columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from policlinica.functions.dates import ymd_to_date
 from policlinica.schemas import ALL_SCHEMAS, SOURCE_SCHEMAS
 
 
@@ -50,3 +53,31 @@ class Source:
 
     def operational(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in SOURCE_SCHEMAS}
+
+
+def conform(df: DataFrame, schema: StructType, day_columns: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Load rows into a declared schema; return (accepted, rejected).
+
+    Columns the rows lack become typed NULLs; other columns are cast with
+    ``try_cast``, and ``day_columns`` (``yyyyMMdd`` numbers) become dates.
+    A row is rejected, with ``reject_reason`` naming the first such column,
+    when a non-NULL value does not fit its declared type.
+    """
+    present = set(df.columns)
+    out, checks = [], []
+    for f in schema.fields:
+        if f.name not in present:
+            out.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        raw = F.col(f.name)
+        value = ymd_to_date(raw.cast("int")) if f.name in day_columns else raw.try_cast(f.dataType)
+        out.append(value.alias(f.name))
+        checks.append((f.name, raw.isNull() | value.isNotNull()))
+    reason = None
+    for name, ok in checks:
+        reason = F.when(~ok, F.lit(name)) if reason is None else reason.when(~ok, F.lit(name))
+    tagged = df.select(*out, (reason if reason is not None else F.lit(None).cast("string")).alias("reject_reason"))
+    return (
+        tagged.where(F.col("reject_reason").isNull()).drop("reject_reason"),
+        tagged.where(F.col("reject_reason").isNotNull()),
+    )

@@ -26,6 +26,7 @@ def check(spark, expr_fn, accept, reject):
 
 
 def test_rut(spark):
+    # National ID numbers made up for the test (valid and invalid check digits).
     got = check(spark, V.rut_value,
                 ["12345678-5", "7654321-6", "1000005-K", "1000005-k", "1000013-0", "01000005-K", " 12345678-5 "],
                 ["12345678-4", "12345678", "12.345.678-5", "123456-0", "123456789-2", "1000005-K\n-"])
@@ -54,6 +55,7 @@ def test_appointment_date(spark):
 
 
 def test_phone(spark):
+    # Phone numbers made up for the test.
     got = check(spark, V.phone_value, ["912345678", "+56 9 1234-5678", "9123456789"],
                 ["56912345678", "812345678", "91234567", "+54912345678", "+56 8 1234 5678"])
     assert got[1] == "+56912345678"
@@ -97,3 +99,18 @@ def test_normalize_status(spark):
                                       ("1234567", "1234567"), ("123456-0", None), ("abc", None)])
 def test_rut_body(spark, rut, body):
     assert evaluate(spark, rut_body, [rut]) == [body]
+
+
+def test_conform_casts_fills_and_rejects(spark):
+    from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+
+    from policlinica.sources.tables import conform
+
+    target = StructType([StructField("id", LongType()), StructField("born", DateType()),
+                         StructField("name", StringType()), StructField("note", StringType())])
+    rows = spark.createDataFrame([("1", 20240229, "a"), ("2", 21342134, "b"), ("x", None, "c"), ("4", None, None)],
+                                 "id string, born int, name string")
+    ok, bad = conform(rows, target, day_columns=("born",))
+    assert [tuple(r) for r in ok.orderBy("id").collect()] == [
+        (1, dt.date(2024, 2, 29), "a", None), (4, None, None, None)]
+    assert sorted((r.name, r.reject_reason) for r in bad.collect()) == [("b", "born"), ("c", "id")]
