@@ -37,6 +37,11 @@ def ymd_key(d: Column | str) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def utc_date(ts: Column | str) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+
+
 def english_month_name(d: Column | str) -> Column:
     """Full English month name of a date (independent of the session locale)."""
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])

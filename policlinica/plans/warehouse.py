@@ -248,8 +248,8 @@ def quarantine_unknown_dimensions(facts: DataFrame, dim_paciente: DataFrame,
 
 
 def fact_year(fecha_id: str = "fecha_id"):
-    """Partition column of the fact: the year of its day key (integer division)."""
-    return F.floor(F.col(fecha_id) / 10000).cast("int")
+    """Partition column of the fact: the year of its day key (``fecha_id div 10000``)."""
+    return F.expr(f"{fecha_id} div 10000").cast("int")
 
 
 def audit_keys(tables: dict[str, DataFrame], keys: dict[str, str]) -> None:

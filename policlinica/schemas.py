@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     DateType,
-    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -95,8 +94,6 @@ HECHOS_CITAS = _struct(
 )
 FACT_COLUMNS = [f.name for f in HECHOS_CITAS.fields]
 FACT_STATUSES = ("agendada", "completada", "cancelada", "no_asistio")
-# The operational fact table's money column, kept for reference of its declared precision.
-MONEY_DECIMAL = DecimalType(10, 2)
 
 PRIMARY_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in SOURCE_SCHEMAS.items()}
 

@@ -7,6 +7,8 @@ fall back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -36,15 +38,18 @@ def build_session(master: str | None = None, app_name: str = "policlinica",
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's shared checkpoint directory.
 
-    Raises when the session names none: writing to a machine-local temporary
-    folder would break on a cluster.
+    The directory comes from the session (``spark.checkpoint.dir`` or the
+    context's checkpoint directory). Only a single-machine ``local`` session
+    without one gets a fresh temporary folder; on a cluster a missing setting
+    raises, because a machine-local folder is not shared between executors.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if base:
-            spark.sparkContext.setCheckpointDir(base)
-            base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and spark.sparkContext.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="run-")
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(configured)
+        base = spark.sparkContext.getCheckpointDir()
     return "/".join([base.rstrip("/"), "policlinica", *parts])

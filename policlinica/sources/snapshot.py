@@ -33,7 +33,7 @@ class JdbcDatabase:
 
     url: str
     properties: dict[str, str] = field(default_factory=dict)
-    # Database table name per table, when it differs (e.g. MySQL's 'Cita' for 'cita').
+    # Database table name per table, when it differs (e.g. 'Cita' for 'cita').
     table_names: dict[str, str] = field(default_factory=dict)
 
     def name_of(self, table: str) -> str:

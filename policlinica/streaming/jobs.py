@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
+from policlinica.functions.dates import utc_date
 from policlinica.operators.merge import latest_per_key
 from policlinica.plans import intake, warehouse
 from policlinica.schemas import ALL_SCHEMAS, CITA, FICHA_CONSULTA, HECHOS_CITAS, PACIENTE, PERSONA
@@ -44,10 +45,6 @@ APPOINTMENT_OUTCOMES = StructType([
     StructField("estado", StringType()), StructField("motivo", StringType()),
     StructField("id_ficha_consulta", LongType()),
 ])
-DAY_COUNTS = StructType([
-    StructField("recibido_dia", DateType()), StructField("entries", LongType()),
-    StructField("accepted", LongType()), StructField("rejected", LongType()),
-])
 _ENTRY_DAYS = StructType([StructField("seq", LongType()), StructField("recibido_dia", DateType()),
                           StructField("accepted", BooleanType())])
 
@@ -134,7 +131,7 @@ def start_appointment_registration(src: Source, feed: DataFrame, root: str, chec
             cita=src.cita.unionByName(_stored(spark, root, "cita", CITA)),
         )
         outcomes = intake.register_appointments(current).persist()
-        days = intake.distinct_entries(entries).select("seq", F.to_date("recibido").alias("recibido_dia")).join(
+        days = intake.distinct_entries(entries).select("seq", utc_date("recibido").alias("recibido_dia")).join(
             outcomes.select("seq", F.col("reject_reason").isNull().alias("accepted")), "seq")
         store.write_batch(spark, root, batch_id, {
             "outcomes": outcomes,
