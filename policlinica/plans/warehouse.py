@@ -22,13 +22,15 @@ its doctor's invoices and treatments and grouping afterwards.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policlinica.functions import english_month_name, normalize_status, ymd_to_date
 from policlinica.operators.joins import join_small
-from policlinica.operators.merge import KeyCollisionError, append_rows, insert_missing, upsert
+from policlinica.operators.merge import KeyCollisionError, insert_missing, upsert
 from policlinica.schemas import (
     DIM_DOCTOR,
     DIM_PACIENTE,
@@ -253,15 +255,20 @@ def fact_year(fecha_id: str = "fecha_id"):
 
 
 def audit_keys(tables: dict[str, DataFrame], keys: dict[str, str]) -> None:
-    """Raise ``KeyCollisionError`` if any table repeats or nulls its key."""
-    for name, key in keys.items():
-        bad = (
+    """Raise ``KeyCollisionError`` if any table repeats or nulls its key (tables checked concurrently)."""
+    def offenders(name: str, key: str) -> list:
+        return (
             tables[name].groupBy(key).count()
             .where(F.col(key).isNull() | (F.col("count") > 1))
             .limit(5).collect()
         )
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(keys), 8))) as pool:
+        found = {name: pool.submit(offenders, name, key) for name, key in keys.items()}
+    for name, future in found.items():
+        bad = future.result()
         if bad:
-            raise KeyCollisionError(f"{name}.{key} is not a key: {[tuple(r) for r in bad]}")
+            raise KeyCollisionError(f"{name}.{keys[name]} is not a key: {[tuple(r) for r in bad]}")
 
 
 def _warehouse_tables(src: Source, fact: DataFrame) -> dict[str, DataFrame]:
@@ -308,9 +315,9 @@ def initial_warehouse_load(src: Source, root: str) -> DataFrame:
     empty = {"dim_paciente": DIM_PACIENTE, "dim_doctor": DIM_DOCTOR,
              "dim_tratamiento": DIM_TRATAMIENTO, "dim_tiempo": DIM_TIEMPO, "hechos_citas": HECHOS_CITAS}
     keys = {**DIMENSION_KEYS, "hechos_citas": "cita_id"}
-    loaded = {
-        name: append_rows(_empty(spark, empty[name]), df, keys[name]) for name, df in tables.items()
-    }
+    # Plain inserts into empty tables: every key must be unique before anything is written.
+    audit_keys(tables, keys)
+    loaded = {name: _empty(spark, empty[name]).unionByName(df) for name, df in tables.items()}
     write_warehouse(spark, root, loaded)
     return read_warehouse(spark, root)["hechos_citas"]
 

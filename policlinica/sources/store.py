@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +85,18 @@ def read_current(spark: SparkSession, root: str, name: str, schema=None) -> Data
 
 def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                   partition_by: dict[str, list[str]] | None = None) -> str:
-    """Write a whole set of tables as one new version and commit it."""
+    """Write a whole set of tables as one new version and commit it.
+
+    The tables are written by concurrent Spark jobs (one per table, submitted
+    from separate threads), and the version is committed only after all of
+    them succeeded.
+    """
     version = new_version(root)
-    for name, df in tables.items():
-        write_table(df, version, name, (partition_by or {}).get(name))
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
+        futures = [pool.submit(write_table, df, version, name, (partition_by or {}).get(name))
+                   for name, df in tables.items()]
+        for future in futures:
+            future.result()
     return commit(spark, version)
 
 
