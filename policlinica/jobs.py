@@ -22,6 +22,7 @@ from policlinica.plans import (
     quality,
     reports,
     risk,
+    sessions,
     warehouse,
 )
 from policlinica.session import work_dir
@@ -415,3 +416,8 @@ def snapshot_operational_database(spark: SparkSession, source_dir: str) -> DataF
 
 def no_show_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return risk.no_show_risk_model(Source(spark, source_dir))
+
+
+def intake_session_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _run_dir(spark, "intake_session")
+    return sessions.intake_session_refresh(Source(spark, source_dir), f"{root}/intake", f"{root}/warehouse")

@@ -93,3 +93,21 @@ def test_append_appointments_refuses_collisions(spark, src, work):
     rows = intake.new_cita_rows(intake.register_appointments(stored_again))
     with pytest.raises(KeyCollisionError):
         append_rows(src.cita, rows.unionByName(rows), "id_cita")
+
+
+def test_intake_session_reaches_the_fact(spark, src, work):
+    from policlinica.plans import sessions
+
+    fact = sessions.intake_session_refresh(src, f"{work}/intake", f"{work}/dw")
+    patients = intake.register_patients(src)
+    bookings = intake.register_appointments(sessions.with_registrations(src, patients=patients))
+    accepted = {r.id_cita: r for r in bookings.where("reject_reason IS NULL").collect()}
+    rows = {r.cita_id: r for r in fact.collect()}
+    assert accepted and set(accepted) <= set(rows)
+    for cita_id, booking in accepted.items():
+        assert rows[cita_id].paciente_id == booking.id_paciente
+        assert rows[cita_id].fecha_id == booking.fecha
+    assert len(rows) == fact.count()
+    new_patients = {r.id_paciente for r in patients.where("reject_reason IS NULL").collect()}
+    before = {r.id_paciente for r in src.paciente.select("id_paciente").collect()}
+    assert new_patients.isdisjoint(before)
