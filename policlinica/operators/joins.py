@@ -7,10 +7,11 @@ ordinary shuffle join, where adaptive execution splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policlinica.operators.cache import persist
+
 # Small enough to ship to every executor: a few million narrow rows at most.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -28,7 +29,7 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """
     if how not in {"inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti"}:
         return big.join(small, on, how)
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = persist(small)
     if has_at_most(small, max_rows):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

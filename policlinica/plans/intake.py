@@ -14,13 +14,13 @@ entry with a smaller ``seq`` that passes every other check claims it first.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policlinica.functions.dates import ymd_key
 from policlinica.functions.text import strip
 from policlinica.functions import validators as V
+from policlinica.operators.cache import persist
 from policlinica.operators.joins import join_small
 from policlinica.operators.keys import assign_keys, max_key
 from policlinica.operators.merge import append_rows, ensure_insertable
@@ -193,7 +193,7 @@ def register_patients(src: Source) -> DataFrame:
     phone without spaces or hyphens, address stripped) and new ``id_persona``
     and ``id_paciente`` values; rejected rows carry only their reason.
     """
-    entries = distinct_entries(src.lote_pacientes).select(
+    entries = persist(distinct_entries(src.lote_pacientes).select(
         "seq",
         V.rut_value("rut").alias("_rut_norm"),
         strip("rut").alias("_rut"),
@@ -202,7 +202,7 @@ def register_patients(src: Source) -> DataFrame:
         V.birth_date_value("fecha_nacimiento").alias("_nacimiento"),
         V.phone_value("telefono").alias("_telefono"),
         strip("direccion").alias("_direccion"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ))
     stored = src.paciente.select(F.upper(strip("rut")).alias("_rut_norm"))
     entries = entries.join(_stored_hits(stored, entries, "_rut_norm"), "_rut_norm", "left")
     lengths = _length_ok(
@@ -222,14 +222,14 @@ def register_patients(src: Source) -> DataFrame:
         F.col("_rut_norm").isNotNull() & F.col("_stored").isNull() & V.first_failure(others).isNull(),
     )
     claims = _first_claims(entries, "_rut_norm", "_eligible")
-    checked = entries.join(claims, "_rut_norm", "left").withColumn(
+    checked = persist(entries.join(claims, "_rut_norm", "left").withColumn(
         "reject_reason",
         V.first_failure([
             ("rut", F.col("_rut_norm").isNotNull()),
             ("rut_taken", F.col("_stored").isNull() & ~F.coalesce(F.col("_claim_seq") < F.col("seq"), F.lit(False))),
             *others,
         ]),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ))
     accepted = checked.where(F.col("reject_reason").isNull())
     numbered = assign_keys(accepted.select("seq"), "seq", 0, "_rank")
     base_persona = max_key(src.persona, "id_persona")
@@ -260,7 +260,7 @@ def register_appointments(src: Source) -> DataFrame:
     'length'. Accepted rows carry numbers, the ``yyyyMMdd`` day key, the
     lower-cased status, the stripped reason and a new ``id_ficha_consulta``.
     """
-    entries = distinct_entries(src.lote_citas).select(
+    entries = persist(distinct_entries(src.lote_citas).select(
         "seq",
         V.id_value("id_cita").alias("_id_cita"),
         V.id_value("id_paciente").alias("_id_paciente"),
@@ -268,7 +268,7 @@ def register_appointments(src: Source) -> DataFrame:
         V.appointment_day_key("fecha").alias("_fecha"),
         V.status_value("estado").alias("_estado"),
         strip("motivo").alias("_motivo"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ))
     cita_hits = _stored_hits(src.cita.select(F.col("id_cita").alias("_id_cita")), entries, "_id_cita")
     pat_hits = _stored_hits(
         src.paciente.select(F.col("id_paciente").alias("_id_paciente")), entries, "_id_paciente"
@@ -295,7 +295,7 @@ def register_appointments(src: Source) -> DataFrame:
         F.col("_id_cita").isNotNull() & F.col("_stored").isNull() & V.first_failure(others).isNull(),
     )
     claims = _first_claims(entries, "_id_cita", "_eligible")
-    checked = entries.join(claims, "_id_cita", "left").withColumn(
+    checked = persist(entries.join(claims, "_id_cita", "left").withColumn(
         "reject_reason",
         V.first_failure([
             ("id_cita", F.col("_id_cita").isNotNull()),
@@ -303,7 +303,7 @@ def register_appointments(src: Source) -> DataFrame:
              F.col("_stored").isNull() & ~F.coalesce(F.col("_claim_seq") < F.col("seq"), F.lit(False))),
             *others,
         ]),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ))
     accepted = checked.where(F.col("reject_reason").isNull()).select("seq")
     ids = assign_keys(accepted, "seq", max_key(src.ficha_consulta, "id_ficha_consulta"), "id_ficha_consulta")
     acc = F.col("reject_reason").isNull()
@@ -360,7 +360,7 @@ def write_patient_registration(src: Source, outcomes: DataFrame, root: str) -> s
     Both tables come from the same accepted rows; a key collision with the
     stored tables fails the job before anything is written.
     """
-    outcomes = outcomes.persist()
+    outcomes = persist(outcomes)
     persona, paciente = new_persona_rows(outcomes), new_paciente_rows(outcomes)
     ensure_insertable(src.persona, persona, "id_persona")
     ensure_insertable(src.paciente, paciente, "id_paciente")
@@ -372,7 +372,7 @@ def write_patient_registration(src: Source, outcomes: DataFrame, root: str) -> s
 
 def write_appointment_booking(src: Source, outcomes: DataFrame, root: str) -> str:
     """Write accepted ficha_consulta and cita rows and the rejections as one committed version."""
-    outcomes = outcomes.persist()
+    outcomes = persist(outcomes)
     ficha, cita = new_ficha_rows(outcomes), new_cita_rows(outcomes)
     ensure_insertable(src.ficha_consulta, ficha, "id_ficha_consulta")
     ensure_insertable(src.cita, cita, "id_cita")

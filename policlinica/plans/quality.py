@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from policlinica.functions import rut_body, strip, ymd_to_date
 from policlinica.functions.rut import rut_check_ok
+from policlinica.operators.cache import persist
 from policlinica.schemas import MAX_LENGTHS, PERSONA_CONFORMED, PRIMARY_KEYS, REFERENCES, SOURCE_SCHEMAS
 from policlinica.sources import store
 from policlinica.sources.tables import Source, conform
@@ -186,7 +187,7 @@ def load_source_tables(src: Source, root: str) -> DataFrame:
     """
     spark = src.spark
     tables = src.operational()
-    persona = conform_persona(tables["persona"]).persist()
+    persona = persist(conform_persona(tables["persona"]))
     out = dict(tables)
     out["persona"] = persona.where(F.col("reject_reason").isNull()).select(
         *[F.col(f.name).cast(f.dataType) for f in PERSONA_CONFORMED.fields])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policlinica.functions import normalize_status, strip, ymd_to_date
+from policlinica.operators.cache import persist
 from policlinica.plans import warehouse
 from policlinica.plans.patients import patient_appointment_rows
 from policlinica.sources.tables import Source
@@ -86,6 +87,6 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def no_show_risk_model(src: Source) -> DataFrame:
     """Chance of a no-show for every pending appointment, from a model fitted on resolved ones."""
-    features = appointment_features(src).persist()
+    features = persist(appointment_features(src))
     model = fit_risk_model(features)
     return score(model, features.where(F.col("pending")))

@@ -9,9 +9,9 @@ and the reports.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from policlinica.operators.cache import persist
 from policlinica.plans import intake, warehouse
 from policlinica.sources import store
 from policlinica.sources.tables import Source
@@ -37,9 +37,9 @@ def intake_session_refresh(src: Source, intake_root: str, warehouse_root: str) -
     as it was before the session when it has no committed version yet.
     Returns the refreshed fact.
     """
-    patients = intake.register_patients(src).persist(StorageLevel.MEMORY_AND_DISK)
+    patients = persist(intake.register_patients(src))
     after_patients = with_registrations(src, patients=patients)
-    appointments = intake.register_appointments(after_patients).persist(StorageLevel.MEMORY_AND_DISK)
+    appointments = persist(intake.register_appointments(after_patients))
     store.write_version(src.spark, intake_root, {
         "persona": intake.new_persona_rows(patients),
         "paciente": intake.new_paciente_rows(patients),

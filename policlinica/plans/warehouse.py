@@ -24,11 +24,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policlinica.functions import english_month_name, normalize_status, ymd_to_date
+from policlinica.operators.cache import persist
 from policlinica.operators.joins import join_small
 from policlinica.operators.merge import KeyCollisionError, insert_missing, upsert
 from policlinica.schemas import (
@@ -310,8 +310,7 @@ def initial_warehouse_load(src: Source, root: str) -> DataFrame:
     dimension or in the fact fails the job before anything is written.
     """
     spark = src.spark
-    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
-              for name, df in _warehouse_tables(src, fact_initial(src)).items()}
+    tables = {name: persist(df) for name, df in _warehouse_tables(src, fact_initial(src)).items()}
     empty = {"dim_paciente": DIM_PACIENTE, "dim_doctor": DIM_DOCTOR,
              "dim_tratamiento": DIM_TRATAMIENTO, "dim_tiempo": DIM_TIEMPO, "hechos_citas": HECHOS_CITAS}
     keys = {**DIMENSION_KEYS, "hechos_citas": "cita_id"}
@@ -346,7 +345,7 @@ def refresh_warehouse(src: Source, root: str) -> DataFrame:
     )
     tables = {**dims, "hechos_citas": upsert_fact_rows(old["hechos_citas"], loadable)}
     # Computed once: the key audit and the write read the same persisted rows.
-    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
+    tables = {name: persist(df) for name, df in tables.items()}
     audit_keys(tables, {**DIMENSION_KEYS, "hechos_citas": "cita_id"})
     write_warehouse(spark, root, tables, extra={"hechos_citas_quarantine": quarantined})
     return read_warehouse(spark, root)["hechos_citas"]

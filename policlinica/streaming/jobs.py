@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from policlinica.functions.dates import utc_date
+from policlinica.operators.cache import cache_scope, persist
 from policlinica.operators.merge import latest_per_key
 from policlinica.plans import intake, warehouse
 from policlinica.schemas import ALL_SCHEMAS, CITA, FICHA_CONSULTA, HECHOS_CITAS, PACIENTE, PERSONA
@@ -77,6 +78,21 @@ def _stored(spark: SparkSession, root: str, name: str, schema: StructType) -> Da
     return store.read_batches(spark, root, name, schema).drop("_batch")
 
 
+def _new_entries(spark: SparkSession, root: str, batch: DataFrame, outcomes_schema: StructType) -> DataFrame:
+    """Rows of a micro-batch whose ``seq`` no earlier batch registered (redelivered copies drop out).
+
+    Entries arrive in ``seq`` order, so only earlier outcomes with a ``seq`` at
+    least the batch's smallest can match; that filter reaches the Parquet
+    statistics and skips the files of older batches.
+    """
+    batch = persist(batch)
+    low = batch.agg(F.min("seq")).first()[0]
+    if low is None:
+        return batch
+    done = _stored(spark, root, "outcomes", outcomes_schema).select("seq").where(F.col("seq") >= F.lit(low))
+    return persist(batch.join(done, "seq", "left_anti"))
+
+
 # --------------------------------------------------------------------------- patients
 
 
@@ -88,21 +104,19 @@ def start_patient_registration(src: Source, feed: DataFrame, root: str, checkpoi
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id in store.committed_batches(spark, root):
             return
-        done = _stored(spark, root, "outcomes", PATIENT_OUTCOMES).select("seq")
-        entries = batch.join(done, "seq", "left_anti").persist()
-        current = src.with_tables(
-            lote_pacientes=entries,
-            persona=src.persona.unionByName(_stored(spark, root, "persona", PERSONA)),
-            paciente=src.paciente.unionByName(_stored(spark, root, "paciente", PACIENTE)),
-        )
-        outcomes = intake.register_patients(current).persist()
-        store.write_batch(spark, root, batch_id, {
-            "outcomes": outcomes,
-            "persona": intake.new_persona_rows(outcomes),
-            "paciente": intake.new_paciente_rows(outcomes),
-        })
-        outcomes.unpersist()
-        entries.unpersist()
+        with cache_scope():
+            entries = _new_entries(spark, root, batch, PATIENT_OUTCOMES)
+            current = src.with_tables(
+                lote_pacientes=entries,
+                persona=src.persona.unionByName(_stored(spark, root, "persona", PERSONA)),
+                paciente=src.paciente.unionByName(_stored(spark, root, "paciente", PACIENTE)),
+            )
+            outcomes = persist(intake.register_patients(current))
+            store.write_batch(spark, root, batch_id, {
+                "outcomes": outcomes,
+                "persona": intake.new_persona_rows(outcomes),
+                "paciente": intake.new_paciente_rows(outcomes),
+            })
 
     return _start(feed, process, checkpoint, available_now)
 
@@ -123,24 +137,23 @@ def start_appointment_registration(src: Source, feed: DataFrame, root: str, chec
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id in store.committed_batches(spark, root):
             return
-        done = _stored(spark, root, "outcomes", APPOINTMENT_OUTCOMES).select("seq")
-        entries = batch.join(done, "seq", "left_anti").persist()
-        current = src.with_tables(
-            lote_citas=entries,
-            ficha_consulta=src.ficha_consulta.unionByName(_stored(spark, root, "ficha_consulta", FICHA_CONSULTA)),
-            cita=src.cita.unionByName(_stored(spark, root, "cita", CITA)),
-        )
-        outcomes = intake.register_appointments(current).persist()
-        days = intake.distinct_entries(entries).select("seq", utc_date("recibido").alias("recibido_dia")).join(
-            outcomes.select("seq", F.col("reject_reason").isNull().alias("accepted")), "seq")
-        store.write_batch(spark, root, batch_id, {
-            "outcomes": outcomes,
-            "ficha_consulta": intake.new_ficha_rows(outcomes),
-            "cita": intake.new_cita_rows(outcomes),
-            "entry_days": days,
-        })
-        outcomes.unpersist()
-        entries.unpersist()
+        with cache_scope():
+            entries = _new_entries(spark, root, batch, APPOINTMENT_OUTCOMES)
+            current = src.with_tables(
+                lote_citas=entries,
+                ficha_consulta=src.ficha_consulta.unionByName(
+                    _stored(spark, root, "ficha_consulta", FICHA_CONSULTA)),
+                cita=src.cita.unionByName(_stored(spark, root, "cita", CITA)),
+            )
+            outcomes = persist(intake.register_appointments(current))
+            days = intake.distinct_entries(entries).select("seq", utc_date("recibido").alias("recibido_dia")).join(
+                outcomes.select("seq", F.col("reject_reason").isNull().alias("accepted")), "seq")
+            store.write_batch(spark, root, batch_id, {
+                "outcomes": outcomes,
+                "ficha_consulta": intake.new_ficha_rows(outcomes),
+                "cita": intake.new_cita_rows(outcomes),
+                "entry_days": days,
+            })
 
     return _start(feed, process, checkpoint, available_now)
 

@@ -118,3 +118,16 @@ def test_bounded_and_salted_joins(spark):
     for df in (broadcast, shuffled, salted):
         assert sorted(map(tuple, df.select("k", "v", "w").collect())) == expected
     assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cache_scope_releases_what_it_persisted(spark):
+    from policlinica.operators.cache import cache_scope, persist
+
+    df = spark.range(10)
+    with cache_scope():
+        inside = persist(df.selectExpr("id * 2 AS x"))
+        assert inside.is_cached and inside.count() == 10
+    assert not inside.is_cached
+    outside = persist(df.selectExpr("id * 3 AS y"))
+    assert outside.is_cached
+    outside.unpersist()
