@@ -78,26 +78,30 @@ def medical_efficiency(dw: dict[str, DataFrame]) -> DataFrame:
 
     ``porcentaje_efectividad`` is the completed cost as a percentage of all
     cost (NULL when that is 0); because the status is a grouping key it is
-    always 100.00, 0.00 or NULL. Statuses sort in declaration order.
+    always 100.00, 0.00 or NULL. Statuses sort in declaration order. Facts
+    are first summed per (day, doctor, status), so the joins to the
+    dimensions see one row per such key instead of one per appointment.
     """
-    joined = (
-        dw["hechos_citas"]
-        .join(dw["dim_tiempo"], "fecha_id", "inner")
-        .join(dw["dim_doctor"], "doctor_id", "inner")
+    per_key = dw["hechos_citas"].groupBy("fecha_id", "doctor_id", "estado").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("costo").alias("cost"),
+        F.sum(F.when(F.col("estado") == "completada", F.col("costo")).otherwise(F.lit(0))).alias("done"),
+        F.sum("duracion_min").alias("minutes"),
+        F.count("duracion_min").alias("timed"),
     )
-    total = F.sum("costo")
-    completed = F.sum(F.when(F.col("estado") == "completada", F.col("costo")).otherwise(F.lit(0)))
+    joined = per_key.join(dw["dim_tiempo"], "fecha_id", "inner").join(dw["dim_doctor"], "doctor_id", "inner")
+    total = F.sum("cost")
     dec = "decimal(38,0)"
     pct = F.round(
-        F.lit(100).cast(dec) * completed.cast(dec) / F.nullif(total, F.lit(0)).cast(dec), 2
+        F.lit(100).cast(dec) * F.sum("done").cast(dec) / F.nullif(total, F.lit(0)).cast(dec), 2
     ).cast("decimal(5,2)")
     return (
         joined.groupBy("anio", "mes", "nombre_mes", "especialidad", "estado")
         .agg(
-            F.count(F.lit(1)).alias("total_citas"),
+            F.sum("n").cast("long").alias("total_citas"),
             total.cast("long").alias("ingresos_generados"),
             pct.alias("porcentaje_efectividad"),
-            F.avg("duracion_min").cast("double").alias("duracion_promedio_min"),
+            (F.sum("minutes") / F.nullif(F.sum("timed"), F.lit(0))).cast("double").alias("duracion_promedio_min"),
         )
         .orderBy("anio", "mes", "especialidad", _status_rank("estado"))
         .drop("mes")
@@ -107,9 +111,22 @@ def medical_efficiency(dw: dict[str, DataFrame]) -> DataFrame:
 def appointment_detail(dw: dict[str, DataFrame], offset: int = 0, limit: int = 1000) -> DataFrame:
     """Newest appointments with patient, doctor, date and treatment, one page at a time.
 
-    Ordered by date descending, ties by ascending appointment ID; a top-k
-    (``offset`` + ``limit`` rows) rather than a full sort.
+    Ordered by date descending, ties by ascending appointment ID. The page is
+    chosen on narrow keys first: facts joined to the date and doctor
+    dimensions and semi-joined to the patient keys (the inner joins only
+    filter, since every dimension is keyed), then a top-k of
+    ``offset + limit`` rows. Only those rows are joined back to the full fact
+    and to the dimensions' labels.
     """
+    day = dw["dim_tiempo"].select("fecha_id", F.col("fecha").alias("Fecha Cita"))
+    keys = (
+        dw["hechos_citas"].select("cita_id", "paciente_id", "doctor_id", "fecha_id")
+        .join(day, "fecha_id", "inner")
+        .join(dw["dim_doctor"].select("doctor_id"), "doctor_id", "left_semi")
+        .join(dw["dim_paciente"].select("paciente_id"), "paciente_id", "left_semi")
+    )
+    order = [F.col("Fecha Cita").desc(), F.col("cita_id").asc()]
+    page = keys.orderBy(*order).limit(offset + limit)
     pat = dw["dim_paciente"].select(
         "paciente_id", F.concat(F.col("nombre"), F.lit(" "), F.col("apellido")).alias("Paciente"),
         F.col("rut").alias("RUT Paciente"),
@@ -118,13 +135,12 @@ def appointment_detail(dw: dict[str, DataFrame], offset: int = 0, limit: int = 1
         "doctor_id", F.concat(F.col("nombre"), F.lit(" "), F.col("apellido")).alias("Doctor"),
         F.col("especialidad").alias("Especialidad"),
     )
-    day = dw["dim_tiempo"].select("fecha_id", F.col("fecha").alias("Fecha Cita"))
     trt = dw["dim_tratamiento"].select("tratamiento_id", F.col("descripcion").alias("Tratamiento"))
+    facts = dw["hechos_citas"].select("cita_id", "tratamiento_id", "costo", "estado", "motivo")
     rows = (
-        dw["hechos_citas"]
+        F.broadcast(page).join(facts, "cita_id", "inner")
         .join(pat, "paciente_id", "inner")
         .join(doc, "doctor_id", "inner")
-        .join(day, "fecha_id", "inner")
         .join(trt, "tratamiento_id", "left")
         .select(
             F.col("cita_id").alias("ID Cita"), "Paciente", "RUT Paciente", "Doctor", "Especialidad",
@@ -133,7 +149,7 @@ def appointment_detail(dw: dict[str, DataFrame], offset: int = 0, limit: int = 1
         )
         .orderBy(F.col("Fecha Cita").desc(), F.col("ID Cita").asc())
     )
-    return rows.offset(offset).limit(limit) if offset else rows.limit(limit)
+    return rows.offset(offset) if offset else rows
 
 
 def patient_export(dw: dict[str, DataFrame]) -> DataFrame:
