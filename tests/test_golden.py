@@ -139,3 +139,13 @@ def test_operational_reports(clinics):
     assert operational.source_statuses(src).count() == 4
     assert operational.appointment_by_id(src).count() == 0
     assert operational.appointment_by_id(src, 3).select(F.col("estado")).first()[0] == "Atendida"
+
+
+def test_summary_views_answer_sql(spark, clinics):
+    dw = reports.warehouse_from_source(clinics[False])
+    reports.register_views(spark, dw)
+    assert spark.sql("SELECT sum(total_citas) FROM resumen_citas").first()[0] == 7
+    completed = spark.sql(
+        "SELECT count(*) FROM resumen_eficiencia_medica WHERE porcentaje_efectividad = 100").first()[0]
+    assert completed == 3
+    assert spark.sql("SELECT count(*) FROM hechos_citas").first()[0] == 7
