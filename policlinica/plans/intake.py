@@ -27,14 +27,6 @@ from policlinica.operators.merge import append_rows, ensure_insertable
 from policlinica.sources import store
 from policlinica.sources.tables import Source
 
-PATIENT_OUTCOME_COLUMNS = [
-    "seq", "reject_reason", "id_persona", "id_paciente", "rut", "nombre", "apellido",
-    "fecha_nacimiento", "telefono", "direccion",
-]
-APPOINTMENT_OUTCOME_COLUMNS = [
-    "seq", "reject_reason", "id_cita", "id_paciente", "id_doctor", "fecha", "estado", "motivo",
-    "id_ficha_consulta",
-]
 # Declared column sizes the accepted values must fit.
 PATIENT_MAX_LENGTHS = {"rut": 12, "nombre": 50, "apellido": 50, "telefono": 20, "direccion": 100}
 APPOINTMENT_MAX_LENGTHS = {"motivo": 250}
