@@ -9,8 +9,8 @@ replacing a copy means committing a newer version.
 
 Layout::
 
-    <root>/v<millis>-<nonce>/<table>/part-*.parquet
-    <root>/v<millis>-<nonce>/_COMMITTED
+    <root>/v<nanos>-<nonce>/<table>/part-*.parquet
+    <root>/v<nanos>-<nonce>/_COMMITTED
 """
 
 from __future__ import annotations
@@ -32,9 +32,18 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+_last_stamp = 0
+
+
 def new_version(root: str) -> str:
-    """Path of a fresh, not yet existing version directory under ``root``."""
-    return f"{root.rstrip('/')}/v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
+    """Path of a fresh version directory under ``root``, named after every earlier one.
+
+    Names are nanosecond stamps, strictly increasing within a process, so the
+    newest committed version is always the last one in name order.
+    """
+    global _last_stamp
+    _last_stamp = max(time.time_ns(), _last_stamp + 1)
+    return f"{root.rstrip('/')}/v{_last_stamp:020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_table(df: DataFrame, version_dir: str, name: str, partition_by: list[str] | None = None) -> str:
