@@ -173,16 +173,20 @@ def _appointments_with_record(src: Source) -> DataFrame:
     return src.cita.join(records, "id_ficha_consulta", "inner")
 
 
-def _with_doctor_costs(appointments: DataFrame, src: Source) -> DataFrame:
+def _with_doctor_costs(appointments: DataFrame, src: Source, costs: DataFrame | None = None) -> DataFrame:
     # One row per doctor: broadcast when its size is checked, else a shuffle
     # join in which adaptive execution splits a busy doctor's partition.
-    costs = doctor_costs(src).withColumnRenamed("doctor_id", "id_doctor")
+    costs = (doctor_costs(src) if costs is None else costs).withColumnRenamed("doctor_id", "id_doctor")
     return join_small(appointments, costs, "id_doctor", "left")
 
 
-def fact_refresh(src: Source) -> DataFrame:
-    """Appointment facts by the refresh rules (see the module docstring)."""
-    rows = _with_doctor_costs(_appointments_with_record(src), src)
+def fact_refresh(src: Source, costs: DataFrame | None = None) -> DataFrame:
+    """Appointment facts by the refresh rules (see the module docstring).
+
+    ``costs`` may pass in ``doctor_costs(src)`` computed earlier (a stream
+    computes it once for all micro-batches).
+    """
+    rows = _with_doctor_costs(_appointments_with_record(src), src, costs)
     return rows.select(
         F.col("id_cita").alias("cita_id"),
         F.col("paciente_id").cast("long"),

@@ -26,6 +26,7 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 
 from policlinica.functions.dates import utc_date
 from policlinica.operators.cache import cache_scope, persist
+from policlinica.operators.joins import join_small
 from policlinica.operators.merge import latest_per_key
 from policlinica.plans import intake, warehouse
 from policlinica.schemas import ALL_SCHEMAS, CITA, FICHA_CONSULTA, HECHOS_CITAS, PACIENTE, PERSONA
@@ -181,13 +182,26 @@ def daily_intake_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def start_fact_maintenance(src: Source, appointments: DataFrame, root: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Keep the refresh fact current from a stream of appointments (static records, invoices, treatments)."""
+    """Keep the refresh fact current from a stream of appointments (static records, invoices, treatments).
+
+    The per-doctor invoice totals and treatment IDs are computed once for the
+    stream. Each micro-batch reads only the consultation records it names: the
+    record table is semi-joined against the batch's record IDs (broadcast when
+    their size is checked), so no micro-batch shuffles the whole record table.
+    """
     spark = src.spark
+    costs = persist(warehouse.doctor_costs(src))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id in store.committed_batches(spark, root):
             return
-        store.write_batch(spark, root, batch_id, {"hechos_citas": warehouse.fact_refresh(src.with_tables(cita=batch))})
+        with cache_scope():
+            batch = persist(batch)
+            wanted = batch.select("id_ficha_consulta").where(F.col("id_ficha_consulta").isNotNull()).distinct()
+            records = join_small(src.ficha_consulta.select("id_ficha_consulta", "id_paciente"), wanted,
+                                 "id_ficha_consulta", "left_semi")
+            facts = warehouse.fact_refresh(src.with_tables(cita=batch, ficha_consulta=records), costs)
+            store.write_batch(spark, root, batch_id, {"hechos_citas": facts})
 
     return _start(appointments, process, checkpoint, available_now)
 
