@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 def range_splits(rows: DataFrame, order_col: str, ranges: int) -> list[float]:
     """Strictly increasing split points cutting ``order_col`` into about ``ranges`` equal ranges."""
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = rows.approxQuantile(order_col, probs, 1.0 / (10 * ranges)) if probs else []
-    return [float("-inf"), *sorted(set(bounds)), float("inf")]
+    bounds = sorted(set(rows.approxQuantile(order_col, probs, 1.0 / (10 * ranges)))) if probs else []
+    # A bucketizer needs at least one inner split; an empty input gets an arbitrary one.
+    return [float("-inf"), *(bounds or [0.0]), float("inf")]
 
 
 def _number(rows: DataFrame, range_col: Column, order_cols: list[Column], base: Column | int, out_col: str,

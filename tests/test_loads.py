@@ -111,3 +111,10 @@ def test_intake_session_reaches_the_fact(spark, src, work):
     new_patients = {r.id_paciente for r in patients.where("reject_reason IS NULL").collect()}
     before = {r.id_paciente for r in src.paciente.select("id_paciente").collect()}
     assert new_patients.isdisjoint(before)
+
+
+def test_registrations_of_empty_feeds(spark, src):
+    empty = src.with_tables(lote_pacientes=src.lote_pacientes.limit(0), lote_citas=src.lote_citas.limit(0))
+    assert intake.register_patients(empty).count() == 0
+    assert intake.register_appointments(empty).count() == 0
+    assert intake.intake_rejection_summary(empty).count() == 0

@@ -131,3 +131,10 @@ def test_cache_scope_releases_what_it_persisted(spark):
     outside = persist(df.selectExpr("id * 3 AS y"))
     assert outside.is_cached
     outside.unpersist()
+
+
+def test_assign_keys_on_empty_and_single_range_input(spark):
+    empty = spark.createDataFrame([], "seq long")
+    assert assign_keys(empty, "seq", 7, "id").count() == 0
+    one = spark.createDataFrame([(5,)], "seq long")
+    assert [r.id for r in assign_keys(one, "seq", 7, "id", ranges=1).collect()] == [8]

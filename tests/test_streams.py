@@ -72,3 +72,14 @@ def test_fact_stream_equals_refresh_fact(spark, data_dir, work):
         stream_parts(spark, src, incoming, "cita", streams.start_fact_maintenance, work, upto)
     got = streams.maintained_fact(spark, f"{work}/sink")
     assert rows(got) == rows(warehouse.fact_refresh(src))
+
+
+def test_copies_redelivered_in_a_later_batch_register_once(spark, data_dir, work):
+    src, incoming = split_feed(spark, data_dir, work, "lote_pacientes", "seq", 2)
+    early = spark.read.schema(ALL_SCHEMAS["lote_pacientes"]).parquet(f"{incoming}/part0")
+    early.orderBy("seq").limit(5).coalesce(1).write.parquet(f"{incoming}/part2")   # copies of registered entries
+    for upto in (1, 3):
+        stream_parts(spark, src, incoming, "lote_pacientes", streams.start_patient_registration, work, upto)
+    got = streams.registered_patients(spark, f"{work}/sink")
+    assert got.count() == got.select("seq").distinct().count()
+    assert rows(got) == rows(intake.register_patients(src))
