@@ -86,7 +86,14 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def no_show_risk_model(src: Source) -> DataFrame:
-    """Chance of a no-show for every pending appointment, from a model fitted on resolved ones."""
+    """Chance of a no-show for every pending appointment, from a model fitted on resolved ones.
+
+    Without any resolved appointment there is nothing to learn from, and the
+    chance is NULL.
+    """
     features = persist(appointment_features(src))
-    model = fit_risk_model(features)
-    return score(model, features.where(F.col("pending")))
+    pending = features.where(F.col("pending"))
+    if features.where(F.col("label").isNotNull()).limit(1).count() == 0:
+        return pending.select("id_cita", "id_paciente", "id_doctor", F.col("fecha_date").alias("fecha"),
+                              F.lit(None).cast("double").alias("p_no_show"))
+    return score(fit_risk_model(features), pending)
