@@ -5,8 +5,8 @@ and Vassilvitskii, "Connected Components in MapReduce and Beyond", SoCC 2014)
 rewires every edge towards the smallest node of its neighbourhood. Each step
 is a group-by minimum and a join, so a node of huge degree is aggregated on
 the map side instead of being collected in one task, and no step emits pairs
-of neighbours. It converges in O(log^2 n) rounds; once every edge points at a
-node with no outgoing edge, each component is a star around its minimum.
+of neighbours. It converges in O(log^2 n) rounds; once every node points at one
+node, which points at nothing, each component is a star around its minimum.
 
 Lineage is cut after every round with a reliable ``checkpoint()`` into the
 session's checkpoint directory, so a long run survives lost executors.
@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -46,26 +44,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no edge points at a node that itself has an outgoing edge."""
-    heads = edges.select(F.col("dst").alias("src")).distinct()
-    return edges.join(heads, "src", "left_semi").limit(1).count() == 0
+    """True when every node points at one node only, and none of those points on."""
+    ends = edges.select("src", F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        edges.select(F.col("dst").alias("src"), F.lit(0).alias("out"), F.lit(1).alias("into")))
+    nodes = ends.groupBy("src").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return nodes.where("out > 1 OR (out > 0 AND into > 0)").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each node that has an edge to the smallest node id of its component.
 
     ``edges`` has ``src`` and ``dst`` of one comparable type (usually
-    ``bigint``). Returns ``node, component``; isolated nodes without edges are
-    not listed, and callers add them with their own id.
+    ``bigint``). Returns ``node, component`` with one row per node; isolated
+    nodes without edges are not listed, and callers add them with their own id.
     """
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    current = current.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint()
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return members.unionByName(roots)
