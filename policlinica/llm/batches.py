@@ -78,8 +78,11 @@ class WordTable(dict):
         if value is None:
             value = self.compute(word)
         if len(word) <= LONG_WORD:
-            if len(self) >= self.most:
-                self.older = dict(self)
-                self.clear()
-            self[word] = value
+            self.enter(word, value)
         return value
+
+    def enter(self, word: str, value: bytes) -> None:
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[word] = value

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from policlinica.llm.batches import TABLE_WORDS, WordTable, add_columns
+from policlinica.llm.batches import LONG_WORD, TABLE_WORDS, WordTable, add_columns
 
 # Stands for the end-of-word mark inside the automaton; it occurs in no token.
 WORD_END = "\n"
@@ -56,10 +56,13 @@ class PairEncoder:
         self.compatible: dict[tuple[str, str], bool] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, int]]] = {}
         self.automaton = ahocorasick.Automaton()
-        for token in self.ids:
-            if self._reachable(token):
-                self.automaton.add_word(token, token)
+        self.tokens = {token for token in self.ids if self._reachable(token)}
+        for token in self.tokens:
+            self.automaton.add_word(token, token)
         self.automaton.make_automaton()
+        # For each token, the longest other one that it begins with.
+        self.shorter = {token: next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.tokens), "")
+                        for token in self.tokens}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
         """The parts that ever stood at one end of ``token``, with the rank of the merge that used each up."""
@@ -96,43 +99,44 @@ class PairEncoder:
         return not self._merges_across(left, right, self.rank[left, right])
 
     def _fits(self, left: str, right: str) -> bool:
-        if len(self.compatible) > 1_000_000:
+        if len(self.compatible) > 300_000:
             self.compatible.clear()
         fits = self.compatible[left, right] = not self._merges_across(left, right)
         return fits
 
     def encode(self, word: str) -> list[int]:
         text = word + self.end
-        if text in self.automaton:
+        if text in self.tokens:
             return [self.ids[text]]
-        size = len(text)
-        starting: list[list[str]] = [[] for _ in range(size + 1)]
-        for last, token in self.automaton.iter(text):
-            starting[last + 1 - len(token)].append(token)  # shorter ones end first
-        known = self.compatible
+        known, size = self.compatible, len(text)
         path: list[str] = []
-        before, at = "", 0
         closed: set[int] = set()
+        before, at = "", 0
+        matches = self.automaton.iter_long(text)  # the longest token, then the longest behind it, and so on
         while at < size:
-            options = starting[at]
-            while options:
-                token = options.pop()
-                if at + len(token) in closed:
-                    continue
-                if before:
+            last, token = next(matches, (size, ""))
+            if last + 1 != at + len(token):
+                token = ""
+            while True:
+                if not token:  # nothing fits here: step back and try a shorter token before
+                    if not path:
+                        raise ValueError(f"the vocabulary cannot spell {word!r}")
+                    closed.add(at)
+                    token = path.pop()
+                    at -= len(token)
+                    before = path[-1] if path else ""
+                elif at + len(token) not in closed:
+                    if not before:
+                        break
                     fits = known.get((before, token))
-                    if not (self._fits(before, token) if fits is None else fits):
-                        continue
-                path.append(token)
-                before = token
-                at += len(token)
-                break
-            else:
-                if not path:
-                    raise ValueError(f"the vocabulary cannot spell {word!r}")
-                closed.add(at)
-                at -= len(path.pop())
-                before = path[-1] if path else ""
+                    if self._fits(before, token) if fits is None else fits:
+                        break
+                token = self.shorter.get(token, "")
+            path.append(token)
+            before = token
+            at += len(token)
+            if at != last + 1 and at < size:
+                matches = self.automaton.iter_long(text, at)
         return [self.ids[token] for token in path]
 
 
@@ -143,6 +147,8 @@ class TextEncoder:
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         self.rules = Tokenizer.from_str(tokenizer_json)
+        if len("".join(word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str("a b"))) > 2:
+            raise ValueError("this tokenizer's words hold spaces; encode with byte_tokens instead")
         self.words = PairEncoder(model["vocab"], model["merges"], model.get("end_of_word_suffix"))
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")"
@@ -160,10 +166,35 @@ class TextEncoder:
                 packed += [self.split[word] for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(clean)]
         return b"".join(packed)
 
+    def meet(self, texts: list[str]) -> None:
+        """Enter the new words of ``texts`` together, as each call to the splitting rules has its price."""
+        new = set().union(*[t.split(" ") for t in texts]) - self.table.keys() - self.table.older.keys()
+        plain = [c for c in new if c.isprintable() and 0 < len(c) <= LONG_WORD and not (self.added and self.marks.search(c))]
+        joined = " ".join(plain)
+        clean = self.rules.normalizer.normalize_str(joined) if self.rules.normalizer else joined
+        chunks = clean.split(" ")
+        if len(chunks) != len(plain):
+            return
+        packed: list[list[bytes]] = [[] for _ in plain]
+        number, end = 0, len(chunks[0])
+        for word, (start, _) in self.rules.pre_tokenizer.pre_tokenize_str(clean):
+            while start >= end:
+                number += 1
+                end += 1 + len(chunks[number])
+            packed[number].append(self.split[word])
+        for chunk, parts in zip(plain, packed, strict=True):
+            self.table.enter(chunk, b"".join(parts))
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text``. Words never hold a space, so each stretch between spaces stands for itself."""
         return np.frombuffer(b"".join(map(self.table.__getitem__, text.split(" "))), np.int32)
 
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text; none for a null."""
+        full = [t or "" for t in texts]
+        self.meet(full)
+        return [self.encode(t) for t in full]
+
 
 class TokenText:
     """Decoding: all token texts in one byte string, and the offset at which each begins."""
@@ -233,11 +264,33 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: st
 
     def make():
         encoder = _encoder(spec.value)
-        return lambda texts: [id_lists([encoder.encode(t or "") for t in texts.to_pylist()])]
+
+        def encode(column: pa.Array) -> list[pa.Array]:
+            return [id_lists(encoder.encode_all(column.to_pylist()))]
+
+        return encode
 
     return add_columns(df, [text], f"`{ids}` array<int>", make)
 
 
+def encode_and_decode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """:func:`encode_texts` and :func:`decode_ids` in one pass, to check or store both."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        spec = df.sparkSession.sparkContext.broadcast(file.read())
+
+    def make():
+        encoder, table = _encoder(spec.value), _token_text(spec.value)
+
+        def both(column: pa.Array) -> list[pa.Array]:
+            lists = encoder.encode_all(column.to_pylist())
+            return [id_lists(lists), pa.array(map(table.decode, lists), pa.string())]
+
+        return both
+
+    return add_columns(df, [text], f"`{ids}` array<int>, `{decoded}` string", make)
+
+
 def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the column ``text`` with the decoded token ids, special tokens included.
 

@@ -49,10 +49,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of every document's token ids and of the text they decode to."""
-    file = tokenizer_file("word_bpe_49k.json")
-    tokens = bpe.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), file).drop("text")
-    decoded = bpe.decode_ids(tokens, file)
-    return decoded.select(
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json")).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

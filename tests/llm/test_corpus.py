@@ -66,20 +66,25 @@ def union_find(ids, links):
     return {i: find(i) for i in ids}
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoding_equals_the_library_and_decodes(spark, name):
-    file, rng = tokenizer_file(name), random.Random(1)
+def test_encoding_equals_the_library(spark):
+    file, rng = tokenizer_file("word_bpe_49k.json"), random.Random(1)
     texts = ODD_TEXTS + ["".join(rng.choices("aabc dé'sΣ\n!1", k=40)) for _ in range(300)]
-    if name.startswith("byte"):  # its spaces belong to words, so texts are encoded in pieces by the other encoder
-        texts = [t for t in texts if not t or " " not in t]
     library = Tokenizer.from_file(file)
     docs = documents(spark, texts).withColumn("ids", F.lit("replaced"))
-    rows = bpe.decode_ids(bpe.encode_texts(docs, file), file).collect()
+    rows = bpe.encode_texts(docs, file).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
-        assert row.ids == ids
-        assert row.decoded == library.decode(ids, skip_special_tokens=False)
+        assert row.ids == library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_decoding_equals_the_library(spark, name):
+    library, rng = Tokenizer.from_file(tokenizer_file(name)), random.Random(2)
+    lists: list = [None, [], [5]] + [library.encode(t or "", add_special_tokens=False).ids for t in ODD_TEXTS]
+    lists += [[rng.randrange(library.get_vocab_size()) for _ in range(30)] for _ in range(100)]
+    table = spark.createDataFrame(list(enumerate(lists)), "n int, ids array<int>")
+    for row in bpe.decode_ids(table, tokenizer_file(name)).collect():
+        assert row.decoded == library.decode(lists[row.n] or [], skip_special_tokens=False)
 
 
 def test_encoded_query_gives_checksums(spark, tmp_path):
