@@ -14,8 +14,10 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-from policlinica.llm.batches import WordTable
+from policlinica.llm.batches import LONG_WORD, TABLE_WORDS, WordTable
 
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 _WORD_START = re.compile(r" (?=\S)")
 
 
@@ -52,10 +54,36 @@ class ByteEncoder:
             return pieces, [self.pack(pieces[0]), *map(self.pieces.__getitem__, pieces[1:])]
 
 
+class IdEncoder(ByteEncoder):
+    """Packs little-endian 32-bit token ids, and can enter many new pieces together."""
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__(tokenizer_json, lambda e: np.array(e.ids, "<i4").tobytes())
+        library = Tokenizer.from_str(tokenizer_json)
+        self.added = [t.content for t in library.get_added_tokens_decoder().values()]
+        self.plain = library.normalizer is None
+        self.rules, self.model = library.pre_tokenizer, library.model
+        self.words = WordTable(lambda w: np.array([t.id for t in self.model.tokenize(w)], "<i4").tobytes(),
+                               TABLE_WORDS // 2)
+
+    def meet(self, texts: list[str]) -> None:
+        """Enter the new pieces of ``texts``. Each begins with the only space in it, and so does its first word."""
+        new = set().union(*[t.split(" ") for t in texts]) - self.pieces.keys() - self.pieces.older.keys()
+        plain = [p for p in new if p and p.isprintable() and len(p) <= LONG_WORD and not any(a in p for a in self.added)]
+        if not self.plain or not plain:
+            return
+        packed: list[list[bytes]] = []
+        for word, _ in self.rules.pre_tokenize_str(" " + " ".join(plain)):
+            if word[0] == SPACE:
+                packed.append([])
+            packed[-1].append(self.words[word])
+        for piece, parts in zip(plain, packed, strict=True):
+            self.pieces.enter(piece, b"".join(parts))
+
+
 @functools.lru_cache(maxsize=2)
-def id_encoder(tokenizer_json: str) -> ByteEncoder:
-    """Packs little-endian 32-bit token ids."""
-    return ByteEncoder(tokenizer_json, lambda e: np.array(e.ids, "<i4").tobytes())
+def id_encoder(tokenizer_json: str) -> IdEncoder:
+    return IdEncoder(tokenizer_json)
 
 
 @functools.lru_cache(maxsize=2)

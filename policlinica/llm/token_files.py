@@ -47,7 +47,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
         def encode(texts):
             nonlocal written
-            ids = [np.concatenate([token_ids(encoder, t or ""), end]) for t in texts.to_pylist()]
+            full = [t or "" for t in texts.to_pylist()]
+            encoder.meet(full)
+            ids = [np.concatenate([token_ids(encoder, t), end]) for t in full]
             sizes = np.array([len(x) for x in ids], np.int64)
             starts = written + np.cumsum(sizes) - sizes
             written += int(sizes.sum())
