@@ -1,6 +1,6 @@
 """Run one clinic job from the command line.
 
-    python -m policlinica JOB SOURCE_DIR [--master local[8]] [--checkpoint-dir DIR] [--output DIR] [--show N]
+    python -m policlinica JOB SOURCE_DIR [--master local[8]] [--checkpoint-dir DIR] [--output DIR] [--show N] [--warehouse DIR]
 
 Without ``--output`` the first rows are printed; with it the result is written
 as Parquet into that (new) folder.
@@ -22,6 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder for writes and checkpoints")
     parser.add_argument("--output", default=None, help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--warehouse", default=None, help="folder of the lasting warehouse to load or refresh")
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job, None)
     if job is None or args.job.startswith("_"):
@@ -29,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = job(spark, args.source_dir)
+    result = job(spark, args.source_dir, args.warehouse) if args.warehouse else job(spark, args.source_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

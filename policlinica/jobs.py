@@ -22,6 +22,7 @@ from policlinica.plans import (
     quality,
     reports,
     risk,
+    schedule,
     sessions,
     warehouse,
 )
@@ -80,17 +81,37 @@ def extend_date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.extend_date_dimension(warehouse.dim_date(src), src.facturas, "fecha_emision")
 
 
-def initial_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.initial_warehouse_load(Source(spark, source_dir), _run_dir(spark, "warehouse"))
+def initial_warehouse_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """First load, into the folder ``root`` or a new one."""
+    return warehouse.initial_warehouse_load(Source(spark, source_dir), root or _run_dir(spark, "warehouse"))
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the warehouse in the folder ``root``; one that is not there yet is loaded first."""
     src = Source(spark, source_dir)
-    root = _run_dir(spark, "warehouse")
-    warehouse.initial_warehouse_load(src, root)
+    root = root or _run_dir(spark, "warehouse")
+    if store.current_version(spark, root) is None:
+        warehouse.initial_warehouse_load(src, root)
     return warehouse.refresh_warehouse(src, root)
 
 
+def refresh_after_source_changes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the change log into the appointments, then refresh the stored warehouse from them."""
+    root = root or _run_dir(spark, "warehouse")
+    if store.current_version(spark, root) is None:
+        refresh_warehouse(spark, source_dir, root)
+    changed = warehouse.apply_changes(Source(spark, source_dir), _run_dir(spark, "source"))
+    return warehouse.refresh_warehouse(changed, root)
+
+
+def doctor_schedule_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return schedule.doctor_schedule_conflicts(Source(spark, source_dir))
+
+
+def no_show_by_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return schedule.no_show_by_lead_time(Source(spark, source_dir))
+
+
 def export_fact_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Source(spark, source_dir)
     return warehouse.export_fact_by_year(warehouse.fact_refresh(src), _run_dir(spark, "fact_by_year"))

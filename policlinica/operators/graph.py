@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policlinica.operators.cache import stored
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -58,9 +60,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``bigint``). Returns ``node, component`` with one row per node; isolated
     nodes without edges are not listed, and callers add them with their own id.
     """
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    current = stored(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     while not _is_star_forest(current):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = stored(_small_star(_large_star(current)))
     members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return members.unionByName(roots)

@@ -1,49 +1,24 @@
-"""Join helpers that keep big joins shuffle-safe.
-
-``join_small`` broadcasts a side only after proving it is small: it counts at
-most ``max_rows + 1`` rows of it. Beyond the bound it falls back to an
-ordinary shuffle join, where adaptive execution splits skewed partitions.
-"""
+"""Many-to-many joins that keep a busy key from landing in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policlinica.operators.cache import persist
-
-# Small enough to ship to every executor: a few million narrow rows at most.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only when its size is checked.
-
-    ``small`` is persisted so that the size check and the join read it once.
-    """
-    if how not in {"inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti"}:
-        return big.join(small, on, how)
-    small = persist(small)
-    if has_at_most(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+# Left rows of one key that a task joins at most, on average.
+ROWS_PER_TASK = 20_000
 
 
 def salted_pair_join(left: DataFrame, right: DataFrame, key: str, salt_from: str,
-                     buckets: int = 16) -> DataFrame:
-    """Many-to-many equi-join on ``key`` that spreads each key over ``buckets`` tasks.
+                     rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Many-to-many equi-join on ``key`` that spreads each key over as many tasks as it needs.
 
-    Left rows get a salt from a hash of their own ``salt_from`` column; right
-    rows are copied once per salt. A key that holds a large share of both
-    sides is then joined by ``buckets`` tasks instead of one, and every output
-    pair is still produced exactly once.
+    A key with many left rows gets several salts, one for each
+    ``rows_per_task``. Its left rows take one by a hash of ``salt_from``, and
+    its right rows are copied for each. Every output pair is still produced
+    exactly once, and keys with few rows are joined as they are.
     """
-    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets)))
-    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_left.join(salted_right, [key, "_salt"], "inner").drop("_salt")
+    salts = left.groupBy(key).agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_salts"))
+    salted_left = left.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(salt_from), F.col("_salts")).cast("int"))
+    salted_right = right.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted_left.drop("_salts").join(salted_right.drop("_salts"), [key, "_salt"]).drop("_salt")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from policlinica.functions import normalize_status, strip, ymd_to_date
 from policlinica.operators.cooccurrence import pair_cooccurrence
-from policlinica.operators.joins import join_small
 from policlinica.plans import warehouse
 from policlinica.plans.patients import patient_appointment_rows
 from policlinica.schemas import FACT_STATUSES
@@ -53,7 +52,7 @@ def no_show_rate_by_doctor(src: Source) -> DataFrame:
 def status_mix_by_specialty_month(src: Source) -> DataFrame:
     """Appointment counts per warehouse status, pivoted, per specialty, year and month."""
     doctors = src.doctores.select("id_doctor", "especialidad")
-    rows = join_small(dated_appointments(src), doctors, "id_doctor", "inner").select(
+    rows = dated_appointments(src).join(doctors, "id_doctor", "inner").select(
         "especialidad", F.year("fecha_date").alias("anio"), F.month("fecha_date").alias("mes"),
         normalize_status("estado").alias("estado_dw"))
     pivot = rows.groupBy("especialidad", "anio", "mes").pivot("estado_dw", list(FACT_STATUSES)).agg(
@@ -144,7 +143,7 @@ def top_billing_doctors(src: Source, k: int = 10) -> DataFrame:
     ).agg(F.coalesce(F.sum("monto"), F.lit(0)).cast("long").alias("monto_total"))
     by_year = Window.partitionBy("anio").orderBy(F.col("monto_total").desc(), F.col("doctor_id").asc())
     top = totals.withColumn("rank", F.row_number().over(by_year)).where(F.col("rank") <= k)
-    return join_small(top, warehouse.dim_doctor(src), "doctor_id", "left").select(
+    return top.join(warehouse.dim_doctor(src), "doctor_id", "left").select(
         "anio", "rank", "doctor_id", "nombre", "apellido", "especialidad", "monto_total")
 
 

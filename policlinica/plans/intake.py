@@ -21,7 +21,6 @@ from policlinica.functions.dates import ymd_key
 from policlinica.functions.text import strip
 from policlinica.functions import validators as V
 from policlinica.operators.cache import persist
-from policlinica.operators.joins import join_small
 from policlinica.operators.keys import assign_keys, max_key
 from policlinica.operators.merge import append_rows, ensure_insertable
 from policlinica.sources import store
@@ -102,11 +101,11 @@ def _stored_hits(stored_keys: DataFrame, entry_keys: DataFrame, key: str) -> Dat
     """Distinct entry keys that are also stored, with a ``_stored`` flag.
 
     The stored table is semi-joined against the (usually much smaller) set of
-    keys typed in the feed, broadcasting the feed's keys when their size is checked.
+    keys typed in the feed.
     """
     typed = entry_keys.select(key).where(F.col(key).isNotNull()).distinct()
     return (
-        join_small(stored_keys.select(key).where(F.col(key).isNotNull()), typed, key, "left_semi")
+        stored_keys.select(key).where(F.col(key).isNotNull()).join(typed, key, "left_semi")
         .distinct()
         .withColumn("_stored", F.lit(True))
     )

@@ -197,5 +197,8 @@ def load_source_tables(src: Source, root: str) -> DataFrame:
         F.lit(name).alias("table_name"), "rows_read") for name in SOURCE_SCHEMAS])
     written = _union([spark.read.parquet(f"{version}/{name}").agg(F.count(F.lit(1)).alias("rows_written")).select(
         F.lit(name).alias("table_name"), "rows_written") for name in SOURCE_SCHEMAS])
-    return read.join(written, "table_name").withColumn(
-        "rows_rejected", F.col("rows_read") - F.col("rows_written"))
+    rejected = spark.read.schema(persona.schema).parquet(f"{version}/persona_rejected").agg(
+        F.count(F.lit(1)).alias("rows_rejected")).withColumn("table_name", F.lit("persona"))
+    return read.join(written, "table_name").join(rejected, "table_name", "left").withColumn(
+        "rows_rejected", F.coalesce("rows_rejected", F.lit(0))).select(
+        "table_name", "rows_read", "rows_written", "rows_rejected")

@@ -26,11 +26,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from policlinica.functions import english_month_name, normalize_status, ymd_to_date
 from policlinica.operators.cache import persist
-from policlinica.operators.joins import join_small
-from policlinica.operators.merge import KeyCollisionError, insert_missing, upsert
+from policlinica.operators.merge import KeyCollisionError, insert_missing, latest_per_key, upsert
 from policlinica.schemas import (
     DIM_DOCTOR,
     DIM_PACIENTE,
@@ -174,10 +174,10 @@ def _appointments_with_record(src: Source) -> DataFrame:
 
 
 def _with_doctor_costs(appointments: DataFrame, src: Source, costs: DataFrame | None = None) -> DataFrame:
-    # One row per doctor: broadcast when its size is checked, else a shuffle
-    # join in which adaptive execution splits a busy doctor's partition.
+    # One row per doctor: adaptive execution broadcasts it if it is small, and
+    # otherwise splits a busy doctor's partition.
     costs = (doctor_costs(src) if costs is None else costs).withColumnRenamed("doctor_id", "id_doctor")
-    return join_small(appointments, costs, "id_doctor", "left")
+    return appointments.join(costs, "id_doctor", "left")
 
 
 def fact_refresh(src: Source, costs: DataFrame | None = None) -> DataFrame:
@@ -294,6 +294,10 @@ def write_warehouse(spark: SparkSession, root: str, tables: dict[str, DataFrame]
     return store.write_version(spark, root, out, partition_by={"hechos_citas": ["anio"]})
 
 
+def _by_year(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("anio", IntegerType())])
+
+
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The five tables of the newest committed warehouse version."""
     schemas = {
@@ -301,9 +305,8 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "dim_tiempo": DIM_TIEMPO,
     }
     tables = {name: store.read_current(spark, root, name, schema) for name, schema in schemas.items()}
-    tables["hechos_citas"] = store.read_current(spark, root, "hechos_citas").select(
-        *[F.col(f.name).cast(f.dataType) for f in HECHOS_CITAS.fields]
-    )
+    # An empty fact leaves no files, so its schema has to be given.
+    tables["hechos_citas"] = store.read_current(spark, root, "hechos_citas", _by_year(HECHOS_CITAS)).drop("anio")
     return tables
 
 
@@ -348,13 +351,25 @@ def refresh_warehouse(src: Source, root: str) -> DataFrame:
         fact_refresh(src), dims["dim_paciente"], dims["dim_doctor"]
     )
     tables = {**dims, "hechos_citas": upsert_fact_rows(old["hechos_citas"], loadable)}
-    # Computed once: the key audit and the write read the same persisted rows.
+    # Computed once: the key audit and the write read the same rows.
     tables = {name: persist(df) for name, df in tables.items()}
     audit_keys(tables, {**DIMENSION_KEYS, "hechos_citas": "cita_id"})
     write_warehouse(spark, root, tables, extra={"hechos_citas_quarantine": quarantined})
     return read_warehouse(spark, root)["hechos_citas"]
 
 
+def apply_changes(src: Source, root: str) -> Source:
+    """Merge the appointment change log into ``cita`` and write the result under ``root``.
+
+    The entry with the largest ``seq`` of an appointment counts, whatever the
+    order of arrival. Returns ``src`` reading the written table.
+    """
+    latest = latest_per_key(src.cambios_citas.drop("recibido"), "id_cita", "seq").drop("seq")
+    merged = upsert(src.cita, latest, "id_cita")
+    store.write_version(src.spark, root, {"cita": merged})
+    return src.with_tables(cita=store.read_current(src.spark, root, "cita", src.cita.schema))
+
+
 def export_fact_by_year(facts: DataFrame, root: str) -> DataFrame:
     """Write facts partitioned by year under ``root`` as a new committed copy.
 
@@ -364,7 +379,7 @@ def export_fact_by_year(facts: DataFrame, root: str) -> DataFrame:
     spark = facts.sparkSession
     store.write_version(spark, root, {"hechos_citas": facts.withColumn("anio", fact_year())},
                         partition_by={"hechos_citas": ["anio"]})
-    written = store.read_current(spark, root, "hechos_citas")
+    written = store.read_current(spark, root, "hechos_citas", _by_year(facts.schema))
     return written.groupBy(F.col("anio").cast("int").alias("anio")).agg(
         F.count(F.lit(1)).alias("fact_rows")
     )

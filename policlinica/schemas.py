@@ -73,7 +73,14 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "medicamentos": MEDICAMENTOS,
 }
 FEED_SCHEMAS: dict[str, StructType] = {"lote_pacientes": LOTE_PACIENTES, "lote_citas": LOTE_CITAS}
-ALL_SCHEMAS: dict[str, StructType] = {**SOURCE_SCHEMAS, **FEED_SCHEMAS}
+# Scheduling tables kept outside the operational database.
+SCHEDULE_SCHEMAS: dict[str, StructType] = {
+    "horario_doctores": _struct(("id_horario", L), ("id_doctor", L), ("dia_semana", I), ("cupo", I)),
+    "agenda_citas": _struct(("id_cita", L), ("fecha_reserva", I), ("duracion_min", I)),
+    "cambios_citas": _struct(("seq", L), ("recibido", TimestampType()), *((f.name, f.dataType) for f in CITA.fields)),
+}
+
+ALL_SCHEMAS: dict[str, StructType] = {**SOURCE_SCHEMAS, **FEED_SCHEMAS, **SCHEDULE_SCHEMAS}
 
 # persona as stored after conforming: the birth number becomes a date.
 PERSONA_CONFORMED = _struct(("id_persona", L), ("nombre", S), ("apellido", S), ("fecha_nacimiento", D), ("telefono", S))

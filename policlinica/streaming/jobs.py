@@ -26,7 +26,6 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 
 from policlinica.functions.dates import utc_date
 from policlinica.operators.cache import cache_scope, persist
-from policlinica.operators.joins import join_small
 from policlinica.operators.merge import latest_per_key
 from policlinica.plans import intake, warehouse
 from policlinica.schemas import ALL_SCHEMAS, CITA, FICHA_CONSULTA, HECHOS_CITAS, PACIENTE, PERSONA
@@ -198,7 +197,7 @@ def start_fact_maintenance(src: Source, appointments: DataFrame, root: str, chec
         with cache_scope():
             batch = persist(batch)
             wanted = batch.select("id_ficha_consulta").where(F.col("id_ficha_consulta").isNotNull()).distinct()
-            records = join_small(src.ficha_consulta.select("id_ficha_consulta", "id_paciente"), wanted,
+            records = src.ficha_consulta.select("id_ficha_consulta", "id_paciente").join(wanted,
                                  "id_ficha_consulta", "left_semi")
             facts = warehouse.fact_refresh(src.with_tables(cita=batch, ficha_consulta=records), costs)
             store.write_batch(spark, root, batch_id, {"hechos_citas": facts})

@@ -6,15 +6,10 @@ import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 
-from policlinica.schemas import ALL_SCHEMAS
 from policlinica.session import build_session
 
-TABLES = list(ALL_SCHEMAS)
-
-
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
@@ -40,21 +35,3 @@ def _fresh_cache(spark):
 @pytest.fixture()
 def work(tmp_path: Path) -> str:
     return str(tmp_path)
-
-
-def duck_over(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """DuckDB with one view per source table of ``source_dir``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
-    return con
-
-
-def write_tables(spark, folder: str | Path, tables: dict[str, list[tuple]]) -> str:
-    """Write small hand-built tables as ``<name>.parquet`` files with their declared schemas."""
-    folder = str(folder)
-    for name, schema in ALL_SCHEMAS.items():
-        rows = tables.get(name, [])
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    return folder

@@ -13,7 +13,7 @@ from policlinica.plans import estimates, patients, risk
 from policlinica.plans.sql import reference_sql
 from policlinica.sources.tables import Source
 
-from conftest import duck_over
+from clinic_tables import duck_over
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

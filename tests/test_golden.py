@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from policlinica.plans import operational, reports, warehouse
 from policlinica.sources.tables import Source
 
-from conftest import write_tables
+from clinic_tables import write_tables
 
 APPOINTMENTS = [  # id, date, doctor, raw status
     (1, 20240501, 1, "Atendida"), (2, 20240502, 1, "Pendiente"), (3, 20240503, 3, "Atendida"),

@@ -118,3 +118,33 @@ def test_registrations_of_empty_feeds(spark, src):
     assert intake.register_patients(empty).count() == 0
     assert intake.register_appointments(empty).count() == 0
     assert intake.intake_rejection_summary(empty).count() == 0
+
+
+def test_rejected_persons_are_counted_from_their_own_table(spark, src, work):
+    persona = spark.createDataFrame([(1, "a", "b", 20000101, None), (2, "c", "d", 20000230, None), (3, "e", "f", 0, None),
+                                     (4, "g", "h", None, None)], src.persona.schema)
+    row = quality.load_source_tables(src.with_tables(persona=persona), f"{work}/s").where("table_name = 'persona'").first()
+    assert (row.rows_read, row.rows_written, row.rows_rejected) == (4, 2, 2)
+
+
+def test_empty_fact_is_written_and_read_back(spark, src, work):
+    bare = src.with_tables(cita=src.cita.limit(0))
+    assert warehouse.initial_warehouse_load(bare, f"{work}/w").count() == 0
+    assert warehouse.refresh_warehouse(bare, f"{work}/w").count() == 0
+    assert warehouse.export_fact_by_year(warehouse.fact_refresh(bare), f"{work}/x").count() == 0
+    assert warehouse.refresh_warehouse(src, f"{work}/w").count() > 0  # a later refresh finds the appointments
+
+
+def test_change_log_reaches_the_stored_warehouse(spark, src, work):
+    warehouse.initial_warehouse_load(src, f"{work}/w")
+    before = {r.cita_id: r for r in warehouse.refresh_warehouse(src, f"{work}/w").collect()}
+    known = next(r for r in before.values() if r.doctor_id is not None)
+    row = src.cita.where(F.col("id_cita") == known.cita_id).first().asDict()
+    log = [(seq, None, *({**row, **change}.values())) for seq, change in
+           ((2, {"estado": "Cancelada", "fecha": 20300101}), (1, {"estado": "Atendida"}), (3, {"id_cita": 10**9}))]
+    changed = warehouse.apply_changes(src.with_tables(cambios_citas=spark.createDataFrame(log, src.cambios_citas.schema)),
+                                      f"{work}/s")
+    for _ in range(2):
+        after = {r.cita_id: r for r in warehouse.refresh_warehouse(changed, f"{work}/w").collect()}
+        assert after.keys() - before.keys() == {10**9}
+        assert (after[known.cita_id].estado, after[known.cita_id].fecha_id) == ("cancelada", known.fecha_id)

@@ -10,7 +10,7 @@ import pytest
 
 from policlinica.operators.cooccurrence import pair_cooccurrence
 from policlinica.operators.graph import connected_components
-from policlinica.operators.joins import join_small, salted_pair_join
+from policlinica.operators.joins import salted_pair_join
 from policlinica.operators.keys import assign_keys, assign_keys_above
 from policlinica.operators.merge import KeyCollisionError, append_rows, insert_missing, upsert
 
@@ -108,19 +108,14 @@ def test_pair_cooccurrence_against_brute_force(spark):
     assert got == dict(expected)
 
 
-def test_bounded_and_salted_joins(spark):
+def test_salted_join_keeps_every_pair_once(spark):
     big = spark.createDataFrame([(i % 3, i) for i in range(100)], "k long, v long")
     small = spark.createDataFrame([(0, "a"), (1, "b"), (0, "c")], "k long, w string")
-    broadcast = join_small(big, small, "k", "inner", max_rows=10)
-    shuffled = join_small(big, small, "k", "inner", max_rows=1)
-    salted = salted_pair_join(big, small, "k", "v", buckets=4)
-    expected = sorted(map(tuple, big.join(small, "k").collect()))
-    for df in (broadcast, shuffled, salted):
-        assert sorted(map(tuple, df.select("k", "v", "w").collect())) == expected
-    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    salted = salted_pair_join(big, small, "k", "v", rows_per_task=10)
+    assert sorted(map(tuple, salted.select("k", "v", "w").collect())) == sorted(map(tuple, big.join(small, "k").collect()))
 
 
-def test_cache_scope_releases_what_it_persisted(spark):
+def test_kept_results_leave_nothing_cached(spark, tmp_path):
     from policlinica.operators.cache import cache_scope, persist
 
     df = spark.range(10)
@@ -128,9 +123,15 @@ def test_cache_scope_releases_what_it_persisted(spark):
         inside = persist(df.selectExpr("id * 2 AS x"))
         assert inside.is_cached and inside.count() == 10
     assert not inside.is_cached
-    outside = persist(df.selectExpr("id * 3 AS y"))
-    assert outside.is_cached
-    outside.unpersist()
+    for rows in (5, 8):  # the second run must see the new file
+        spark.range(rows).write.mode("overwrite").parquet(f"{tmp_path}/t")
+        assert persist(spark.read.parquet(f"{tmp_path}/t")).count() == rows
+    assert not persist(df).is_cached
+
+
+def test_components_join_through_a_shared_node(spark):
+    edges = spark.createDataFrame([(1, 10), (3, 10), (2, 11), (3, 11)], "src long, dst long")
+    assert sorted(map(tuple, connected_components(edges).collect())) == [(n, 1) for n in (1, 2, 3, 10, 11)]
 
 
 def test_assign_keys_on_empty_and_single_range_input(spark):
