@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SLICE_ROWS = 256
-TABLE_WORDS = 400_000
+TABLE_WORDS = 250_000
 LONG_WORD = 64
 
 
@@ -58,6 +58,18 @@ def sorted_groups(parts: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
         yield pa.Table.from_batches(held)
 
 
+_KEPT: dict[tuple, object] = {}
+
+
+def kept_in_worker(build: Callable, *args):
+    """``build(*args)``, kept for the next tasks of this Python worker until another operator needs the room."""
+    key = (build, *args)
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = build(*args)
+    return _KEPT[key]
+
+
 class WordTable(dict):
     """Bytes for each distinct word, computed once per Python worker.
 

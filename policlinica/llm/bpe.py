@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from policlinica.llm.batches import LONG_WORD, TABLE_WORDS, WordTable, add_columns
+from policlinica.llm.batches import LONG_WORD, TABLE_WORDS, WordTable, add_columns, kept_in_worker
 
 # Stands for the end-of-word mark inside the automaton; it occurs in no token.
 WORD_END = "\n"
@@ -227,11 +227,6 @@ class TokenText:
         return (text[: len(text) - self.gap] if self.gap else text).decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> TextEncoder:
-    return TextEncoder(tokenizer_json)
-
-
 @functools.lru_cache(maxsize=2)
 def _token_text(tokenizer_json: str) -> TokenText:
     return TokenText(tokenizer_json)
@@ -263,7 +258,7 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: st
         spec = df.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        encoder = _encoder(spec.value)
+        encoder = kept_in_worker(TextEncoder, spec.value)
 
         def encode(column: pa.Array) -> list[pa.Array]:
             return [id_lists(encoder.encode_all(column.to_pylist()))]
@@ -280,7 +275,7 @@ def encode_and_decode(df: DataFrame, tokenizer_file: str, text: str = "text", id
         spec = df.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        encoder, table = _encoder(spec.value), _token_text(spec.value)
+        encoder, table = kept_in_worker(TextEncoder, spec.value), _token_text(spec.value)
 
         def both(column: pa.Array) -> list[pa.Array]:
             lists = encoder.encode_all(column.to_pylist())

@@ -8,13 +8,12 @@ goes through the library once per worker.
 
 from __future__ import annotations
 
-import functools
 import re
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from policlinica.llm.batches import LONG_WORD, TABLE_WORDS, WordTable
+from policlinica.llm.batches import LONG_WORD, TABLE_WORDS, WordTable, kept_in_worker
 
 # How byte-level vocabularies write a space.
 SPACE = "\u0120"
@@ -81,15 +80,17 @@ class IdEncoder(ByteEncoder):
             self.pieces.enter(piece, b"".join(parts))
 
 
-@functools.lru_cache(maxsize=2)
 def id_encoder(tokenizer_json: str) -> IdEncoder:
-    return IdEncoder(tokenizer_json)
+    return kept_in_worker(IdEncoder, tokenizer_json)
+
+
+def _pack_spans(encoding) -> bytes:
+    return np.array(encoding.offsets, "<i4").tobytes()
 
 
-@functools.lru_cache(maxsize=2)
 def span_encoder(tokenizer_json: str) -> ByteEncoder:
     """Packs the first character and the end of each token as 32-bit pairs."""
-    return ByteEncoder(tokenizer_json, lambda e: np.array(e.offsets, "<i4").tobytes())
+    return kept_in_worker(ByteEncoder, tokenizer_json, _pack_spans)
 
 
 def token_ids(encoder: ByteEncoder, text: str) -> np.ndarray:

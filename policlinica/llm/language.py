@@ -14,17 +14,16 @@ words and counts of vocabulary size are gathered.
 from __future__ import annotations
 
 import base64
-import functools
-import math
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policlinica.llm.batches import WordTable, add_columns
+from policlinica.llm.batches import TABLE_WORDS, WordTable, add_columns, kept_in_worker
 
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -55,6 +54,7 @@ class PieceModel:
         self.longest = min(PART_BYTES, max(map(len, pieces)))
         self.languages = languages
         self.chances = chances  # one row per piece, one column per language
+        self.automaton: ahocorasick.Automaton | None = None  # built where words are scored
 
     def cuts(self, word: bytes) -> list[tuple[int, int, int]]:
         """Every piece inside ``word`` as (start, end, number), by end."""
@@ -62,16 +62,36 @@ class PieceModel:
         return [(i, j, n) for j in range(1, len(word) + 1) for i in range(max(0, j - self.longest), j)
                 if (n := number(word[i:j])) is not None]
 
-    def log_chances(self, word: bytes) -> list[float]:
-        """The logarithm of the word's probability in each language."""
-        cuts = self.cuts(word)
-        logs = []
-        for steps in self.chances[[n for _, _, n in cuts]].T.tolist():
-            ahead = [1.0] + [0.0] * len(word)
-            for (i, j, _), p in zip(cuts, steps, strict=True):
-                ahead[j] += ahead[i] * p
-            logs.append(math.log(ahead[-1]))
-        return logs
+    def log_chances(self, words: list[bytes]) -> np.ndarray:
+        """The logarithm of each word's probability in each language, for many words side by side.
+
+        ``reach[w, i]`` sums the probabilities of all cuts of the first ``i``
+        bytes of word ``w``; each turn extends them by the pieces that end one
+        byte further on.
+        """
+        if self.automaton is None:
+            self.automaton = ahocorasick.Automaton()
+            for piece, number in self.pieces.items():
+                if len(piece) <= PART_BYTES:
+                    self.automaton.add_word(piece.decode("latin-1"), (len(piece) << 24) + number)
+            self.automaton.make_automaton()
+        # One number per piece found, with its last byte on top, then the word, its size and its number.
+        found = np.sort(np.array([(last << 52) + (word << 32) + piece for word, text in enumerate(words)
+                                  for last, piece in self.automaton.iter(text.decode("latin-1"))], np.int64))
+        ends, word_of = (found >> 52) + 1, found >> 32 & 0xFFFFF
+        starts, numbers = ends - (found >> 24 & 0xFF), found & 0xFFFFFF
+        longest = max(map(len, words), default=0)
+        turns = np.searchsorted(ends, np.arange(1, longest + 2))
+        reach = np.zeros((longest + 1, len(words), len(self.languages)))
+        reach[0] = 1
+        for end in range(1, longest + 1):
+            now = slice(turns[end - 1], turns[end])
+            word = word_of[now]
+            if len(word):
+                first = np.flatnonzero(np.diff(word, prepend=-1))
+                steps = reach[starts[now], word] * self.chances[numbers[now]]
+                reach[end, word[first]] = np.add.reduceat(steps, first)
+        return np.log(reach[[len(w) for w in words], np.arange(len(words))])
 
     def expected(self, word: bytes, column: int) -> list[tuple[int, float]]:
         """How often each piece is expected among the cuts of ``word`` in one language."""
@@ -140,16 +160,37 @@ def fit_pieces(labelled: DataFrame, vocabulary_file: str, texts_per_language: in
     return model
 
 
-@functools.lru_cache(maxsize=1)
-def _word_scores(model: PieceModel) -> WordTable:
-    """For each word, its log chance in every language and whether it has a letter."""
-    nothing = np.zeros(len(model.languages) + 1).tobytes()
+class WordScores:
+    """For each stretch between spaces, its log chance in every language and whether it has a letter."""
+
+    def __init__(self, model: PieceModel):
+        self.model = model
+        self.words = WordTable(lambda word: self._score([word])[0], TABLE_WORDS // 2)
+        self.table = WordTable(self._chunk)
+        self.nothing = np.zeros(len(model.languages) + 1).tobytes()
+
+    def _score(self, words: list) -> list[bytes]:
+        logs = self.model.log_chances(words)
+        return [row.tobytes() for row in np.concatenate([logs, np.ones((len(words), 1))], axis=1)]
 
-    def score(chunk: str) -> bytes:
-        parts = [model.log_chances(word) for word in word_parts(chunk)]
-        return np.append(np.sum(parts, axis=0), 1.0).tobytes() if parts else nothing
+    def _chunk(self, chunk: str) -> bytes:
+        parts = [self.words[word] for word in word_parts(chunk)]
+        if len(parts) < 2:
+            return parts[0] if parts else self.nothing
+        return np.frombuffer(b"".join(parts)).reshape(len(parts), -1).sum(axis=0).tobytes()
 
-    return WordTable(score)
+    def score_all(self, texts: list[str]) -> np.ndarray:
+        """One row per text: the sums over its words."""
+        chunks = [text.split(" ") for text in texts]
+        new = set().union(*chunks) - self.table.keys() - self.table.older.keys()
+        words = list({w for chunk in new for w in word_parts(chunk)} - self.words.keys() - self.words.older.keys())
+        for start in range(0, len(words), 4096):
+            some = words[start:start + 4096]
+            for word, packed in zip(some, self._score(some), strict=True):
+                self.words.enter(word, packed)
+        width = len(self.model.languages) + 1
+        return np.stack([np.frombuffer(b"".join(map(self.table.__getitem__, c))).reshape(-1, width).sum(axis=0)
+                         for c in chunks])
 
 
 def identify_language(docs: DataFrame, model: PieceModel, text: str = "text", prediction: str = "lang_pred",
@@ -164,13 +205,11 @@ def identify_language(docs: DataFrame, model: PieceModel, text: str = "text", pr
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        languages, words = sent.value.languages, _word_scores(sent.value)
+        languages, words = sent.value.languages, kept_in_worker(WordScores, sent.value)
 
         def predict(texts: pa.Array) -> list[pa.Array]:
             names, scores = [], []
-            for text in texts.to_pylist():
-                packed = b"".join(map(words.__getitem__, (text or "").split(" ")))
-                sums = np.frombuffer(packed).reshape(-1, len(languages) + 1).sum(axis=0)
+            for sums in words.score_all([t or "" for t in texts.to_pylist()]):
                 if languages and sums[-1]:
                     best = int(np.argmax(sums[:-1]))
                     names.append(languages[best])

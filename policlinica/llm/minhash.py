@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policlinica.llm.batches import WordTable, add_columns, sorted_groups
+from policlinica.llm.batches import WordTable, add_columns, kept_in_worker, sorted_groups
 from policlinica.llm.buckets import collapse_copies, components_of, members_in_tiles, shared_buckets
 from policlinica.llm.bpe import id_lists, list_rows
 
@@ -126,7 +126,7 @@ def sketch_texts(docs: DataFrame, text: str = "text", words: int = 5, bands: int
     text without words has no shingles and no keys.
     """
     def make():
-        shingle = Shingler(words)
+        shingle = kept_in_worker(Shingler, words)
 
         def sketch(texts: pa.Array) -> list[pa.Array]:
             sets = [shingle(t) for t in texts.to_pylist()]
@@ -214,7 +214,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, ban
     tiles = members_in_tiles(buckets, "doc_id", TILE_SHINGLES).checkpoint()
 
     def make():
-        shingle = Shingler(words)
+        shingle = kept_in_worker(Shingler, words)
 
         def shingles(column: pa.Array) -> list[pa.Array]:
             sets = [shingle(t) for t in column.to_pylist()]

@@ -318,7 +318,7 @@ def test_languages_are_told_apart_on_unseen_texts(spark, tmp_path):
 def test_word_chance_sums_all_cuts():
     pieces = {b"a": 0, b"b": 1, b"ab": 2, b"ba": 3}
     model = language.PieceModel(pieces, ["x"], np.array([[0.4], [0.3], [0.2], [0.1]]))
-    assert math.exp(model.log_chances(b"aba")[0]) == pytest.approx(0.4 * 0.3 * 0.4 + 0.2 * 0.4 + 0.4 * 0.1)
+    assert np.exp(model.log_chances([b"b", b"aba"])[1, 0]) == pytest.approx(0.4 * 0.3 * 0.4 + 0.2 * 0.4 + 0.4 * 0.1)
     assert sum(n for _, n in model.expected(b"aba", 0)) == pytest.approx((3 * 0.048 + 2 * 0.08 + 2 * 0.04) / 0.168)
 
 
