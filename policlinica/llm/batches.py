@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -98,3 +100,24 @@ class WordTable(dict):
             self.older = dict(self)
             self.clear()
         self[word] = value
+
+
+def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """What stands between single spaces in ``texts``, each distinct word once.
+
+    Also returns the number of the word at each place, and the places at which
+    texts begin, with the end of the last. A null text is an empty one, and an
+    empty text is one empty word.
+    """
+    parts = pc.split_pattern(pc.fill_null(texts, ""), " ")
+    coded = parts.flatten().dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), parts.offsets.to_numpy()
+
+
+def strung_together(packed: list[bytes], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit numbers of the words ``which``, one word behind the other, and how many each has."""
+    flat = np.frombuffer(b"".join(packed), np.int32)
+    size = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    begin, length = (np.cumsum(size) - size)[which], size[which]
+    shift = begin - np.cumsum(length) + length
+    return flat[np.repeat(shift, length) + np.arange(length.sum())], length

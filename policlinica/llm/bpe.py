@@ -25,7 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from policlinica.llm.batches import LONG_WORD, TABLE_WORDS, WordTable, add_columns, kept_in_worker
+from policlinica.llm.batches import (
+    LONG_WORD,
+    TABLE_WORDS,
+    WordTable,
+    add_columns,
+    distinct_words,
+    kept_in_worker,
+    strung_together,
+)
 
 # Stands for the end-of-word mark inside the automaton; it occurs in no token.
 WORD_END = "\n"
@@ -166,9 +174,9 @@ class TextEncoder:
                 packed += [self.split[word] for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(clean)]
         return b"".join(packed)
 
-    def meet(self, texts: list[str]) -> None:
-        """Enter the new words of ``texts`` together, as each call to the splitting rules has its price."""
-        new = set().union(*[t.split(" ") for t in texts]) - self.table.keys() - self.table.older.keys()
+    def meet(self, chunks: list[str]) -> None:
+        """Enter new ``chunks`` together, as each call to the splitting rules has its price."""
+        new = [c for c in chunks if c not in self.table and c not in self.table.older]
         plain = [c for c in new if c.isprintable() and 0 < len(c) <= LONG_WORD and not (self.added and self.marks.search(c))]
         joined = " ".join(plain)
         clean = self.rules.normalizer.normalize_str(joined) if self.rules.normalizer else joined
@@ -185,15 +193,13 @@ class TextEncoder:
         for chunk, parts in zip(plain, packed, strict=True):
             self.table.enter(chunk, b"".join(parts))
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of ``text``. Words never hold a space, so each stretch between spaces stands for itself."""
-        return np.frombuffer(b"".join(map(self.table.__getitem__, text.split(" "))), np.int32)
-
-    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text; none for a null."""
-        full = [t or "" for t in texts]
-        self.meet(full)
-        return [self.encode(t) for t in full]
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; none for a null. Words never hold a space, so each stretch between spaces stands for itself."""
+        chunks, which, begins = distinct_words(texts)
+        self.meet(chunks)
+        ids, length = strung_together([self.table[c] for c in chunks], which)
+        ends = np.append(0, np.cumsum(length))[begins]
+        return [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
 class TokenText:
@@ -261,7 +267,7 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: st
         encoder = kept_in_worker(TextEncoder, spec.value)
 
         def encode(column: pa.Array) -> list[pa.Array]:
-            return [id_lists(encoder.encode_all(column.to_pylist()))]
+            return [id_lists(encoder.encode_all(column))]
 
         return encode
 
@@ -278,7 +284,7 @@ def encode_and_decode(df: DataFrame, tokenizer_file: str, text: str = "text", id
         encoder, table = kept_in_worker(TextEncoder, spec.value), _token_text(spec.value)
 
         def both(column: pa.Array) -> list[pa.Array]:
-            lists = encoder.encode_all(column.to_pylist())
+            lists = encoder.encode_all(column)
             return [id_lists(lists), pa.array(map(table.decode, lists), pa.string())]
 
         return both

@@ -3,7 +3,8 @@
 Byte-level splitting rules attach a space to the word behind it, so a text can
 be cut before every space that a visible character follows, and each piece
 encodes to the same tokens as it does inside the text. Every distinct piece
-goes through the library once per worker.
+goes through the library once per worker, together with many others: in a row
+of pieces, each begins at a token that begins with a space.
 """
 
 from __future__ import annotations
@@ -11,98 +12,102 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from policlinica.llm.batches import LONG_WORD, TABLE_WORDS, WordTable, kept_in_worker
+from policlinica.llm.batches import LONG_WORD, WordTable, distinct_words, strung_together
 
 # How byte-level vocabularies write a space.
-SPACE = "\u0120"
+SPACE = "Ġ"
+PIECES_AT_ONCE = 4096
 _WORD_START = re.compile(r" (?=\S)")
 
 
-class _HoldsSpaces(Exception):
-    """A piece between two spaces is empty or begins with white space."""
-
-
-class _Pieces(WordTable):
-    """Packed results for the pieces behind a space."""
-
-    def __missing__(self, piece: str) -> bytes:
-        if piece[:1].isspace() or not piece:
-            raise _HoldsSpaces
-        return super().__missing__(piece)
-
-
 class ByteEncoder:
-    """Packed results of whole texts, put together from those of their pieces."""
-
-    def __init__(self, tokenizer_json: str, pack):
-        library = Tokenizer.from_str(tokenizer_json)
-        library.no_padding()
-        library.no_truncation()
-        self.pack = lambda piece: pack(library.encode(piece, add_special_tokens=False))
-        self.pieces = _Pieces(lambda piece: self.pack(" " + piece))
-
-    def split(self, text: str) -> tuple[list[str], list[bytes]]:
-        """The pieces of ``text``, all but the first without their space, and what each packs to."""
-        pieces = text.split(" ")
-        try:
-            return pieces, [self.pack(pieces[0]), *map(self.pieces.__getitem__, pieces[1:])]
-        except _HoldsSpaces:
-            pieces = _WORD_START.split(text)
-            return pieces, [self.pack(pieces[0]), *map(self.pieces.__getitem__, pieces[1:])]
-
-
-class IdEncoder(ByteEncoder):
-    """Packs little-endian 32-bit token ids, and can enter many new pieces together."""
+    """Token ids of whole texts, put together from those of their pieces."""
 
     def __init__(self, tokenizer_json: str):
-        super().__init__(tokenizer_json, lambda e: np.array(e.ids, "<i4").tobytes())
-        library = Tokenizer.from_str(tokenizer_json)
-        self.added = [t.content for t in library.get_added_tokens_decoder().values()]
-        self.plain = library.normalizer is None
-        self.rules, self.model = library.pre_tokenizer, library.model
-        self.words = WordTable(lambda w: np.array([t.id for t in self.model.tokenize(w)], "<i4").tobytes(),
-                               TABLE_WORDS // 2)
-
-    def meet(self, texts: list[str]) -> None:
-        """Enter the new pieces of ``texts``. Each begins with the only space in it, and so does its first word."""
-        new = set().union(*[t.split(" ") for t in texts]) - self.pieces.keys() - self.pieces.older.keys()
-        plain = [p for p in new if p and p.isprintable() and len(p) <= LONG_WORD and not any(a in p for a in self.added)]
-        if not self.plain or not plain:
-            return
-        packed: list[list[bytes]] = []
-        for word, _ in self.rules.pre_tokenize_str(" " + " ".join(plain)):
-            if word[0] == SPACE:
-                packed.append([])
-            packed[-1].append(self.words[word])
-        for piece, parts in zip(plain, packed, strict=True):
-            self.pieces.enter(piece, b"".join(parts))
-
-
-def id_encoder(tokenizer_json: str) -> IdEncoder:
-    return kept_in_worker(IdEncoder, tokenizer_json)
-
-
-def _pack_spans(encoding) -> bytes:
-    return np.array(encoding.offsets, "<i4").tobytes()
-
-
-def span_encoder(tokenizer_json: str) -> ByteEncoder:
-    """Packs the first character and the end of each token as 32-bit pairs."""
-    return kept_in_worker(ByteEncoder, tokenizer_json, _pack_spans)
-
-
-def token_ids(encoder: ByteEncoder, text: str) -> np.ndarray:
-    return np.frombuffer(b"".join(encoder.split(text)[1]), "<i4")
-
-
-def token_spans(encoder: ByteEncoder, text: str) -> np.ndarray:
-    """One row (first character, end) per token, counted in characters of the whole text."""
-    pieces, packed = encoder.split(text)
-    counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 8
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
-    begins = np.cumsum(lengths) - lengths - 1  # behind the first piece, the space is the piece's first character
-    begins[0] = 0
-    spans = np.frombuffer(b"".join(packed), "<i4").reshape(-1, 2)
-    return spans + np.repeat(begins, counts)[:, None]
+        self.library = Tokenizer.from_str(tokenizer_json)
+        self.library.no_padding()
+        self.library.no_truncation()
+        vocabulary = self.library.get_vocab()
+        self.leads = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
+        self.leads[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
+        self.pieces = WordTable(lambda piece: self.pack(" " + piece))
+
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``text``, and what :meth:`encode_all` returns of them."""
+        ids = np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        return ids, ids
+
+    def pack(self, text: str) -> bytes:
+        return self.tokens(text)[1].tobytes()
+
+    def meet(self, pieces: list[str]) -> None:
+        """Enter new ``pieces`` together; none of them is empty or begins with white space."""
+        new = [p for p in pieces if p not in self.pieces and p not in self.pieces.older and len(p) <= LONG_WORD]
+        for at in range(0, len(new), PIECES_AT_ONCE):
+            some = new[at:at + PIECES_AT_ONCE]
+            ids, found = self.tokens(" " + " ".join(some))
+            begins = np.flatnonzero(self.leads[ids])
+            if len(begins) != len(some):
+                continue  # they are encoded one by one when they are looked up
+            found = self.from_piece(found, begins, np.cumsum([0, *(len(p) + 1 for p in some[:-1])]))
+            packed, width = found.tobytes(), 4 * found[:1].size
+            ends = [*(begins * width).tolist(), len(packed)]
+            for piece, start, end in zip(some, ends[:-1], ends[1:], strict=True):
+                self.pieces.enter(piece, packed[start:end])
+
+    def from_piece(self, found: np.ndarray, begins: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """``found``, told from the place of each piece instead of the first one's."""
+        return found
+
+    def _one_text(self, text: str) -> np.ndarray:
+        """The slow way, for texts in which white space follows a space."""
+        pieces = _WORD_START.split(text)
+        packed = [self.pack(pieces[0]), *(self.pieces[p] for p in pieces[1:])]
+        return self.in_text(*strung_together(packed, np.arange(len(packed))), np.array([len(p) for p in pieces]))
+
+    def in_text(self, found: np.ndarray, length: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """``found`` of a text's pieces, of ``length`` numbers and ``letters`` characters each, told from its start."""
+        return found
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """One array per text; a null text is an empty one."""
+        pieces, which, begins = distinct_words(texts)
+        spaced = np.array([not p or p[0].isspace() for p in pieces], bool)
+        self.meet([p for p, s in zip(pieces, spaced, strict=True) if not s])
+        packed = [b"" if s else self.pieces[p] for p, s in zip(pieces, spaced, strict=True)]
+        # No space goes before the first piece of a text, so it has a number of its own.
+        first = begins[:-1]
+        slow = spaced[which]
+        slow[first] = False
+        slow = np.logical_or.reduceat(slow, first)
+        packed += [b"" if s else self.pack(pieces[i]) for i, s in zip(which[first], slow, strict=True)]
+        letters = np.array([len(p) for p in pieces])
+        letters = np.append(letters, letters[which[first]])
+        which = which.astype(np.int64)
+        which[first] = len(pieces) + np.arange(len(first))
+        found, length = strung_together(packed, which)
+        ends = np.append(0, np.cumsum(length))[begins]
+        return [self._one_text(texts[row].as_py()) if slow[row] else
+                self.in_text(found[ends[row]:ends[row + 1]], length[a:b], letters[which[a:b]])
+                for row, (a, b) in enumerate(zip(begins[:-1], begins[1:], strict=True))]
+
+
+class SpanEncoder(ByteEncoder):
+    """The first character and the end of each token, counted in characters of the whole text."""
+
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        found = self.library.encode(text, add_special_tokens=False)
+        return np.array(found.ids, np.int32), np.array(found.offsets, np.int32).reshape(-1, 2)
+
+    def from_piece(self, found: np.ndarray, begins: np.ndarray, places: np.ndarray) -> np.ndarray:
+        counts = np.diff(np.append(begins, len(found)))
+        return found - np.repeat(places, counts)[:, None].astype(np.int32)
+
+    def in_text(self, found: np.ndarray, length: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        # Behind the first piece, the space is a piece's first character.
+        places = np.cumsum(letters + 1) - letters - 2
+        places[0] = 0
+        return found.reshape(-1, 2) + np.repeat(places, length // 2)[:, None]

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policlinica.llm.batches import TABLE_WORDS, WordTable, add_columns, kept_in_worker
+from policlinica.llm.batches import TABLE_WORDS, WordTable, add_columns, distinct_words, kept_in_worker
 
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -179,18 +179,17 @@ class WordScores:
             return parts[0] if parts else self.nothing
         return np.frombuffer(b"".join(parts)).reshape(len(parts), -1).sum(axis=0).tobytes()
 
-    def score_all(self, texts: list[str]) -> np.ndarray:
+    def score_all(self, texts: pa.Array) -> np.ndarray:
         """One row per text: the sums over its words."""
-        chunks = [text.split(" ") for text in texts]
-        new = set().union(*chunks) - self.table.keys() - self.table.older.keys()
+        chunks, which, begins = distinct_words(texts)
+        new = [c for c in chunks if c not in self.table and c not in self.table.older]
         words = list({w for chunk in new for w in word_parts(chunk)} - self.words.keys() - self.words.older.keys())
         for start in range(0, len(words), 4096):
             some = words[start:start + 4096]
             for word, packed in zip(some, self._score(some), strict=True):
                 self.words.enter(word, packed)
-        width = len(self.model.languages) + 1
-        return np.stack([np.frombuffer(b"".join(map(self.table.__getitem__, c))).reshape(-1, width).sum(axis=0)
-                         for c in chunks])
+        scores = np.frombuffer(b"".join([self.table[c] for c in chunks])).reshape(len(chunks), -1)
+        return np.stack([scores[which[a:b]].sum(axis=0) for a, b in zip(begins[:-1], begins[1:], strict=True)])
 
 
 def identify_language(docs: DataFrame, model: PieceModel, text: str = "text", prediction: str = "lang_pred",
@@ -209,7 +208,7 @@ def identify_language(docs: DataFrame, model: PieceModel, text: str = "text", pr
 
         def predict(texts: pa.Array) -> list[pa.Array]:
             names, scores = [], []
-            for sums in words.score_all([t or "" for t in texts.to_pylist()]):
+            for sums in words.score_all(texts):
                 if languages and sums[-1]:
                     best = int(np.argmax(sums[:-1]))
                     names.append(languages[best])

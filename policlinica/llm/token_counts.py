@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from policlinica.llm.batches import SLICE_ROWS
-from policlinica.llm.byte_tokens import span_encoder, token_spans
+from policlinica.llm.batches import SLICE_ROWS, kept_in_worker
+from policlinica.llm.byte_tokens import SpanEncoder
 
 RULES = ("first", "most")
 
@@ -63,13 +63,14 @@ def section_token_counts(docs: DataFrame, tokenizer_file: str, rule: str = "firs
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = span_encoder(spec.value)
+        encoder = kept_in_worker(SpanEncoder, spec.value)
         for part in parts:
             for at in range(0, part.num_rows, SLICE_ROWS):
                 piece = part.slice(at, SLICE_ROWS)
                 texts = [t or "" for t in piece.column(1).to_pylist()]
                 starts = [sections(t) for t in texts]
-                counts = [attribute(token_spans(encoder, t), s, rule) for t, s in zip(texts, starts, strict=True)]
+                counts = [attribute(spans, s, rule)
+                          for spans, s in zip(encoder.encode_all(piece.column(1)), starts, strict=True)]
                 ends = [np.append(s[1:], len(t)) for t, s in zip(texts, starts, strict=True)]
                 sizes = [len(s) for s in starts]
                 yield pa.RecordBatch.from_arrays([

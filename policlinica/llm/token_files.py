@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from policlinica.llm.batches import add_columns
+from policlinica.llm.batches import add_columns, kept_in_worker
 from policlinica.llm.bpe import id_lists, list_rows
-from policlinica.llm.byte_tokens import id_encoder, token_ids
+from policlinica.llm.byte_tokens import ByteEncoder
 
 ENCODINGS = {
     # Few distinct ids per row group: one table of them, then bit-packed numbers.
@@ -41,15 +41,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        encoder = id_encoder(spec.value)
-        end = np.array([end_id], np.int32)
+        encoder = kept_in_worker(ByteEncoder, spec.value)
+        end = np.int32(end_id)
         written = 0
 
         def encode(texts):
             nonlocal written
-            full = [t or "" for t in texts.to_pylist()]
-            encoder.meet(full)
-            ids = [np.concatenate([token_ids(encoder, t), end]) for t in full]
+            ids = [np.append(x, end) for x in encoder.encode_all(texts)]
             sizes = np.array([len(x) for x in ids], np.int64)
             starts = written + np.cumsum(sizes) - sizes
             written += int(sizes.sum())
