@@ -20,6 +20,7 @@ from policlinica.llm.batches import LONG_WORD, WordTable, distinct_words, strung
 # How byte-level vocabularies write a space.
 SPACE = "Ġ"
 PIECES_AT_ONCE = 4096
+TABLE_PIECES = 500_000
 _WORD_START = re.compile(r" (?=\S)")
 
 
@@ -33,7 +34,7 @@ class ByteEncoder:
         vocabulary = self.library.get_vocab()
         self.leads = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
         self.leads[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
-        self.pieces = WordTable(lambda piece: self.pack(" " + piece))
+        self.pieces = WordTable(lambda piece: self.pack(" " + piece), TABLE_PIECES)
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``text``, and what :meth:`encode_all` returns of them."""
