@@ -1,13 +1,16 @@
 """Documents in shards of equal counts, with equal texts kept together by label propagation.
 
-Every document begins in a random shard, its label. In each round, documents
-that share a text look where most of them are and move there, as far as the
-shard's quota allows. Once nobody can improve, documents without a link fill
+Every document begins in a random shard, its label. Documents that share a text
+all link to each other, so one round settles them: they look where most of them
+are and move there together. Larger groups choose first, and a group that finds
+too little room goes to the shard with the most. Documents without a link fill
 the shards up to their exact quotas. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,32 +31,63 @@ def _bucket() -> Column:
             + F.pmod("lot", F.lit(PART_BUCKETS)))
 
 
-def _propagate(linked: DataFrame, quotas: list[int]) -> tuple[DataFrame, int]:
-    """One round: move linked documents to the shard that holds most of their group and has room."""
-    held = {r.shard: r["count"] for r in linked.groupBy("shard").count().collect()}
-    room = [max(0, quota - held.get(shard, 0)) for shard, quota in enumerate(quotas)]
-    votes = linked.groupBy("link", "shard").agg(F.count("*").alias("votes"))
-    rank = F.struct("votes", F.xxhash64("link", "shard").alias("tie"), "shard")
-    space = F.element_at(F.array(*map(F.lit, room)), F.col("shard") + 1)
-    best = votes.groupBy("link").agg(F.max(F.when(space > 0, rank)).alias("best"))
-    wishes = (votes.join(best, "link").where(F.col("best") > rank)
-              .select(F.col("link").alias("_link"), F.col("shard").alias("_from"), F.col("best.shard").alias("to")))
-    rows = linked.join(wishes, (F.col("link") == F.col("_link")) & (F.col("shard") == F.col("_from")), "left").drop(
-        "_link", "_from").withColumn("_bucket", _bucket())
-    queue = Window.partitionBy("to").orderBy("_bucket")
-    asked = rows.where("to IS NOT NULL").groupBy("to", "_bucket").count().withColumn("sum", F.sum("count").over(queue))
-    limits = {r.to: r.last for r in asked.where(
-        F.col("sum") <= F.element_at(F.array(*map(F.lit, room)), F.col("to") + 1)).groupBy("to").agg(
-        F.max("_bucket").alias("last")).collect()}
-    if not limits:
-        return linked, 0
-    last = F.element_at(F.array(*(F.lit(limits.get(s, -1)) for s in range(len(quotas)))), F.col("to") + 1)
-    admitted = F.col("to").isNotNull() & (F.col("_bucket") <= last)
-    moved = rows.withColumn("shard", F.when(admitted, F.col("to")).otherwise(F.col("shard")))
-    return moved.drop("to", "_bucket").checkpoint(), len(limits)
-
-
-def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 8) -> DataFrame:
+def seat_groups(asking: dict[tuple[int, int], int], quotas: list[int]) -> dict[tuple[int, int], list[tuple[int, int]]]:
+    """Shards for groups of equal texts, given how many groups of each (size, label) there are.
+
+    Returns (rows, shard) runs for each size and label; its groups, one behind
+    the other, fill them in turn. Only a group larger than the room in every
+    shard is parted. It fills at least one of them, so there is at most one
+    such group per shard.
+    """
+    room, runs = list(quotas), {key: [] for key in asking}
+
+    def seat(key: tuple[int, int], shard: int, rows: int) -> None:
+        room[shard] -= rows
+        runs[key].append((rows, shard))
+
+    for size in sorted({size for size, _ in asking}, reverse=True):
+        refused = {}
+        for key in sorted(key for key in asking if key[0] == size):
+            fit = min(asking[key], room[key[1]] // size)
+            if fit:
+                seat(key, key[1], fit * size)
+            refused[key] = asking[key] - fit
+        for key, groups in refused.items():
+            while groups:
+                shard = room.index(max(room))
+                if fit := min(groups, room[shard] // size):
+                    seat(key, shard, fit * size)
+                    groups -= fit
+                    continue
+                left = size
+                while left:
+                    shard = room.index(max(room))
+                    part = min(left, room[shard])
+                    seat(key, shard, part)
+                    left -= part
+                groups -= 1
+    return runs
+
+
+def _settle(rows: DataFrame, groups: DataFrame, quotas: list[int]) -> DataFrame:
+    """Move the documents of ``groups`` (``link, n, label``) to the shards that their groups get."""
+    asking = {(r.n, r.label): r["count"] for r in groups.groupBy("n", "label").count().collect()}
+    plan = []
+    for (size, label), runs in seat_groups(asking, quotas).items():
+        ends = [sum(rows for rows, _ in runs[:i + 1]) for i in range(len(runs))]
+        plan.append({"n": size, "label": label, "ends": ends, "shards": [shard for _, shard in runs]})
+    seats = rows.sparkSession.range(1).select(F.inline(F.from_json(
+        F.lit(json.dumps(plan)), "array<struct<n bigint, label int, ends array<bigint>, shards array<int>>>")))
+    ranked = running_total(groups, F.col("n"), ["n", "label"], F.pmod("link", F.lit(GROUP_BUCKETS * PART_BUCKETS)),
+                           [F.col("link")], "begin").join(F.broadcast(seats), ["n", "label"])
+    placed = running_total(rows.join(groups.select("link"), "link", "left_semi"), F.lit(1), ["link"],
+                           F.pmod("lot", F.lit(PART_BUCKETS)), [F.col("lot"), F.col("doc_id")], "place")
+    seat = F.size(F.filter("ends", lambda end: end <= F.col("begin") + F.col("place")))
+    return placed.drop("shard").join(ranked.select("link", "begin", "ends", "shards"), "link").withColumn(
+        "shard", F.element_at("shards", seat + 1)).drop("begin", "ends", "shards", "place")
+
+
+def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Assign every row of ``docs`` to a shard: ``doc_id, size, text_crc32, shard, slot``.
 
     Shards hold equal counts, at most one apart, and ``slot`` numbers their rows
@@ -61,7 +95,8 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 8) -> DataF
     a null text counts as an empty one. Documents with the same text (null and
     empty included) share a shard unless quotas part them, which only a group
     larger than the free room meets. Rows that repeat a ``doc_id`` are placed
-    one by one. Reruns over the same rows agree.
+    one by one. Reruns over the same rows agree. The driver holds one row per
+    distinct group size and shard.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text_size().alias("size"), F.crc32(text).alias("text_crc32"),
@@ -70,19 +105,15 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 8) -> DataF
     total = rows.count()
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
 
-    groups = rows.groupBy("link").agg(F.count("*").alias("n")).where("n > 1").select("link")
-    marked = rows.join(groups.withColumn("linked", F.lit(True)), "link", "left").checkpoint()
-    linked, loose = marked.where("linked").drop("linked"), marked.where("linked IS NULL").drop("linked")
-    for _ in range(rounds):
-        linked, moved = _propagate(linked, quotas)
-        if not moved:
-            break
+    votes = rows.groupBy("link", "shard").agg(F.count("*").alias("votes"))
+    rank = F.struct("votes", F.xxhash64("link", "shard").alias("tie"), "shard")
+    groups = votes.groupBy("link").agg(F.sum("votes").alias("n"), F.max(rank)["shard"].alias("label")).where(
+        "n > 1").checkpoint()
+    linked = _settle(rows, groups, quotas)
+    loose = rows.join(groups.select("link"), "link", "left_anti")
 
     order = [F.col("link"), F.col("lot"), F.col("doc_id")]
-    placed = running_total(linked, F.lit(1), ["shard"], _bucket(), order, "slot").checkpoint()
-    quota = F.element_at(F.array(*map(F.lit, quotas)), F.col("shard") + 1)
-    kept = placed.where(F.col("slot") < quota)
-    loose = loose.unionByName(placed.where(F.col("slot") >= quota).drop("slot"))
+    kept = running_total(linked.checkpoint(), F.lit(1), ["shard"], _bucket(), order, "slot").checkpoint()
 
     # The others fill what is left of each quota: the first `gaps[0]` of them shard 0, and so on.
     held = {r.shard: r["count"] for r in kept.groupBy("shard").count().collect()}

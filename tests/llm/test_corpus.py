@@ -266,6 +266,16 @@ def test_shards_are_even_and_keep_groups(spark, hot):
     assert sum(len(shards) > 1 for text, shards in groups.items() if text != "hot") <= 7
 
 
+def test_only_a_text_above_the_quota_is_parted(spark):
+    texts = ["hot"] * 400 + [f"group {i % 130}" for i in range(390)] + [f"pair {i % 75}" for i in range(150)]
+    texts += [f"text {i}" for i in range(60)]
+    shards = defaultdict(set)
+    for r in sharding.shard_documents(documents(spark, texts), 8).collect():
+        shards[texts[r.doc_id]].add(r.shard)
+    assert [text for text, found in shards.items() if len(found) > 1] == ["hot"]
+    assert len(shards["hot"]) == 4  # a shard holds 125 documents
+
+
 def test_mix_reaches_capped_targets(spark, tmp_path):
     rng = random.Random(6)
     texts = [" ".join("w" * rng.randint(1, 60)) for _ in range(400)] + [None, "", "a b", "a b"]
