@@ -29,7 +29,7 @@ TOKEN = re.compile(
     r"|<(?P<close2>/?)(?P<tag2>[a-zA-Z][^\s/>]*)(?P<attributes2>[^>]*+)>|<[!?/][^>]*+>", re.DOTALL)
 NAMES = re.compile(r"""\b(class|id|role|itemprop|hidden|style|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""",
                    re.IGNORECASE)
-WORDS = re.compile(r"[a-z]+")
+WORDS = re.compile(r"[^\W\d_]+")
 
 # Elements whose text is never shown as text of the page.
 SKIPPED = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "select", "object", "canvas"}
@@ -44,7 +44,8 @@ LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th",
 # How strongly an element says that its text is content (above 0) or not (below 0).
 ELEMENT_COST = {"article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "header": -9.0, "form": -9.0,
                 "menu": -9.0, "button": -9.0, "dialog": -9.0, "fieldset": -9.0}
-# The same for words in class, id and role.
+# The same for names in class, id and role. A name of several words counts only if all of them are known, here or
+# in PLACES: "cookie-notice" and "post-comments" are boilerplate, while "with-sidebar" and "text-center" say nothing.
 BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr",
@@ -52,6 +53,8 @@ BOILERPLATE_NAMES = {
     "notification", "pagination", "popup", "promo", "promotion", "related", "replies", "respond", "search", "share",
     "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 CONTENT_NAMES = {"article", "articlebody", "body", "content", "entry", "main", "post", "story", "text"}
+PLACES = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "global", "inner", "left", "links",
+          "list", "page", "posts", "primary", "right", "secondary", "section", "site", "top", "wrap", "wrapper"}
 NAME_COST = {"content": 2.0, "boilerplate": -9.0}
 
 # Bonds between blocks, weaker than a clear sign on either side.
@@ -64,6 +67,7 @@ class Block:
 
     parent: int
     sign: float
+    inner_sign: float  # the same if an article counts whatever the elements around it are named
     heading: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -72,27 +76,33 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _signs(tag: str, attributes: str) -> float:
-    """Evidence from an element's name and from its class, id and role."""
-    sign = ELEMENT_COST.get(tag, 0.0)
+def _signs(tag: str, attributes: str) -> tuple[float, float]:
+    """Evidence from an element's tag, class, id and role, and the same without names of boilerplate."""
+    sign, named = ELEMENT_COST.get(tag, 0.0), False
     for name, value in NAMES.findall(attributes):
         name = name.lower()
         if name == "hidden" or name == "aria-hidden" and "true" in value or \
                 name == "style" and "display:none" in value.replace(" ", "").lower():
-            return NAME_COST["boilerplate"]
+            return NAME_COST["boilerplate"], NAME_COST["boilerplate"]
         if name in ("class", "id", "role", "itemprop"):
-            words = set(WORDS.findall(value.lower()))
-            if words & BOILERPLATE_NAMES and tag not in ("body", "html"):
-                return NAME_COST["boilerplate"]
-            if words & CONTENT_NAMES:
-                sign = max(sign, NAME_COST["content"])
-    return sign
+            for words in (set(WORDS.findall(n)) for n in value.lower().split()):
+                if words & BOILERPLATE_NAMES:
+                    named |= words <= BOILERPLATE_NAMES | CONTENT_NAMES | PLACES and tag not in ("body", "html")
+                elif words & CONTENT_NAMES and words <= CONTENT_NAMES | PLACES and sign >= 0:
+                    sign = max(sign, NAME_COST["content"])
+    return (NAME_COST["boilerplate"] if named else sign), sign
+
+
+def _inside(own: float, above: float) -> float:
+    """A sign against the text holds for all that is inside; one for it adds up no further than its own size."""
+    return min(own, above) if min(own, above) < 0 else max(own, above)
 
 
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, whatever its markup leaves open."""
     blocks: list[Block] = []
-    open_elements: list[tuple[str, int, float]] = [("", 0, 0.0)]  # tag, number, evidence so far
+    # Tag, number, and evidence so far: all, with articles freed from names around them, and without such names.
+    open_elements: list[tuple[str, int, float, float, float]] = [("", 0, 0.0, 0.0, 0.0)]
     count, linked, at = 0, False, 0
     block: Block | None = None
 
@@ -101,9 +111,9 @@ def read_blocks(page: str) -> list[Block]:
         if block is None:
             if text.isspace():
                 return
-            tag, number, sign = open_elements[-1]
+            tag, number, sign, inner, _ = open_elements[-1]
             parent = open_elements[-2][1] if tag in LEAVES else number
-            block = Block(parent, sign, tag[:1] == "h" and tag in LEAVES)
+            block = Block(parent, sign, inner, tag[:1] == "h" and tag in LEAVES)
             blocks.append(block)
         block.parts.append(text)
         if linked:
@@ -141,9 +151,12 @@ def read_blocks(page: str) -> list[Block]:
                                                          tag not in LEAVES):
                 open_elements.pop()
             count += 1
-            own, above = _signs(tag, found["attributes"] or found["attributes2"] or ""), open_elements[-1][2]
-            # A sign against the text holds for all that is inside; one for it adds up no further than its own size.
-            open_elements.append((tag, count, min(own, above) if min(own, above) < 0 else max(own, above)))
+            own, unnamed = _signs(tag, found["attributes"] or found["attributes2"] or "")
+            _, _, sign, inner, firm = open_elements[-1]
+            # Articles inside an article are often comments, so only the outer one is freed.
+            if tag in ("article", "main") and all(e[0] != "article" for e in open_elements):
+                inner = firm
+            open_elements.append((tag, count, _inside(own, sign), _inside(own, inner), _inside(unnamed, firm)))
     if at < len(page):
         add(page[at:])
     return blocks
@@ -153,17 +166,22 @@ def evidence(block: Block, text: str, framed: bool) -> float:
     """How much the block looks like content (above 0) or boilerplate (below 0).
 
     ``framed`` says that the page marks its content somewhere; then text outside
-    the frame must speak for itself.
+    the frame must speak for itself, as a long paragraph without links does.
     """
     length = sum(map(len, block.parts)) or 1
+    prose = min(4.0, len(text) * (1 - block.linked / length) / 150) if block.sign == 0 else 0
     base = -1.5 if framed and block.sign <= 0 else 0.3
-    return (block.sign + base + 0.25 * math.log10(1 + len(text)) + (0.5 if block.heading else 0)
+    return (block.sign + base + prose + 0.25 * math.log10(1 + len(text)) + (0.5 if block.heading else 0)
             - (3.0 * block.linked / length if block.sign <= 0 else 0))
 
 
 def main_text(page: str | None) -> str:
     """The blocks that the cheapest labelling calls content, in page order, with an empty line between them."""
     blocks = [(b, t) for b in read_blocks(page or "") if (t := b.text())]
+    if all(block.sign < ELEMENT_COST["article"] for block, _ in blocks):
+        # No article stands clear of elements named like boilerplate, so one inside them is the page's own.
+        for block, _ in blocks:
+            block.sign = block.inner_sign
     framed = any(block.sign > 0 for block, _ in blocks)
     graph = FlowGraph(2 + len(blocks))
     last_child: dict[int, int] = {}

@@ -243,6 +243,22 @@ def test_main_text_of_pages(article, text):
     assert html_text.main_text(PAGE % article) == text
 
 
+LONG = "A paragraph of the text itself, which goes on for a while and has no links at all. " * 4
+
+
+@pytest.mark.parametrize(("article", "text"), [
+    ("<div class='layout with-sidebar'><article><p>One.<p>Two.</article></div>", "One.\n\nTwo."),
+    ("<div class='content no-comments'><p>One.<p>Two.</div>", "One.\n\nTwo."),
+    ("<div class=sidebar><article><p>One.<div class=comments><article>Me too</article></div></article></div>", "One."),
+    ("<article><p>One.</article><div class=related><article><a href=/b>Next</a></article></div>", "One."),
+    ("<div hidden><article><p>One.</article></div>", ""),
+    (f"<p class=text-center>***</p><div><p>{LONG}<p>{LONG}</div>", f"***\n\n{LONG.strip()}\n\n{LONG.strip()}"),
+    (f"<div class=post><p>One.</div><div><p>{LONG}<p>{LONG}</div>", f"One.\n\n{LONG.strip()}\n\n{LONG.strip()}"),
+])
+def test_names_around_the_text_do_not_hide_it(article, text):
+    assert html_text.main_text(PAGE % article) == text
+
+
 def test_pages_without_markup_or_content(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain &lt; text", "x"), (4, "<p>a<p title='>", "x")],
                                   "page_id bigint, html string, text string")
