@@ -30,11 +30,34 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
         *docs.columns)
 
 
+def _distinct_rows(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id`` and text, numbered in ``_row``. Rows without an id stay as they are.
+
+    The number is the ``doc_id``. Where one stands for several texts, all but
+    one of them get a high number made from a hash.
+    """
+    lot = F.xxhash64("doc_id", "text")
+    repeated = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.count("*").alias("_n"), F.min(lot).alias("_first")).where("_n > 1").drop("_n").checkpoint()
+    if repeated.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    other = F.shiftrightunsigned(lot, 1).bitwiseOR(F.lit(1 << 62))
+    rows = docs.join(repeated, F.col("doc_id") == F.col("_id"), "left").withColumn(
+        "_row", F.when(F.col("_first") != lot, other).otherwise(F.col("doc_id")))
+    single, several = rows.where("_id IS NULL"), rows.where("_id IS NOT NULL").dropDuplicates(["_row"])
+    return single.unionByName(several).drop("_id", "_first")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates.
+
+    A row that was delivered several times stays once. Different texts under
+    one ``doc_id`` are documents of their own.
+    """
     work_dir(spark)
-    copies = minhash.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    rows = _distinct_rows(docs)
+    copies = minhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("NOT kept")
+    return rows.join(copies.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,12 +66,14 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Documents without an id cannot be chosen and are left out.
     """
     work_dir(spark)
-    sized = docs.withColumn("_sources", F.array("source")).withColumn("_size", mixing.word_count())
-    narrow = sized.select("doc_id", "_sources", "_size").checkpoint()
-    mixed, _, _ = mixing.mix_documents(narrow, "_sources", "_size")
+    # Each row carries its own count, so rows that share an id do not multiply.
+    rows = docs.where("doc_id IS NOT NULL").select(
+        "doc_id", F.array("source").alias("_sources"), mixing.word_count().alias("_size"),
+        F.struct(*docs.columns).alias("_document"))
+    mixed, _, _ = mixing.mix_documents(rows, "_sources", "_size")
     # A document at a source's border is taken whole.
-    times = mixed.where("taken > 0").select("doc_id", F.ceil(F.col("taken") / F.col("_size")).cast("int").alias("_times"))
-    return docs.join(times, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    times = F.ceil(F.col("taken") / F.col("_size")).cast("int")
+    return mixed.where("taken > 0").select("_document", F.explode(F.sequence(F.lit(1), times))).select("_document.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -359,6 +359,19 @@ def test_empty_tables(spark, tmp_path):
         assert query(spark, str(tmp_path)).collect() == [], query.__name__
 
 
+def test_repeated_rows_count_once(spark):
+    rng = random.Random(12)
+    texts = [" ".join(words(rng, 50)) for _ in range(22)]
+    rows = [(i, text, "en", "ab"[i % 2], 0) for i, text in enumerate(texts[:20])]
+    rows += [rows[3]] * 9 + [(5, texts[20], "en", "a", 0), (5, texts[20] + " more", "en", "a", 0), (6, texts[1], "en", "a", 0)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == sorted([*range(20), 5])
+    assert len({r.text for r in kept}) == 21
+    mixed = Counter(r.doc_id for r in corpus_pipeline.weighted_sources(spark, docs, "").collect())
+    assert mixed[3] <= 3 * 10 and sum(mixed.values()) <= len(rows) + 2
+
+
 def test_pipeline_keeps_one_copy_and_leaves_out_texts_without_letters(spark, tmp_path):
     rng = random.Random(9)
     texts: list = [" ".join(words(rng, 50, "bdgkaeo")) for _ in range(30)]
