@@ -110,7 +110,7 @@ def _sample_words(labelled: DataFrame, texts_per_language: int) -> DataFrame:
 
     A hash of the text chooses them, and copies of a text count once.
     """
-    counts = labelled.groupBy("lang").count()
+    counts = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
     chosen = labelled.join(F.broadcast(counts), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000.0) * texts_per_language / F.col("count"))
 

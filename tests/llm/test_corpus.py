@@ -341,6 +341,12 @@ def test_languages_are_told_apart_on_unseen_texts(spark, tmp_path):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_copies_do_not_thin_out_the_sample(spark):
+    texts = ["copy"] * 4000 + [f"text {'abcdefghijklmnopqrst'[i]}" for i in range(20)]
+    sample = language._sample_words(documents(spark, texts).select("lang", "text"), 30).collect()
+    assert {bytes(r.word): r["count"] for r in sample}[b" text"] == 20
+
+
 def test_word_chance_sums_all_cuts():
     pieces = {b"a": 0, b"b": 1, b"ab": 2, b"ba": 3}
     model = language.PieceModel(pieces, ["x"], np.array([[0.4], [0.3], [0.2], [0.1]]))
