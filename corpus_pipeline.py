@@ -22,9 +22,14 @@ LEAST_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents written in a language that the corpus labels, and leave out those without letters."""
+    """Keep documents written in a language that the corpus labels, and leave out those without letters.
+
+    If no document has a label, all documents with letters stay.
+    """
     work_dir(spark)
     model = language.fit_pieces(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     scored = language.identify_language(docs, model, prediction="_language", score="_score")
     return scored.where((F.col("_language") != language.UNDETERMINED) & (F.col("_score") >= LEAST_SCORE)).select(
         *docs.columns)

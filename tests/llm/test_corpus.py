@@ -347,6 +347,11 @@ def test_copies_do_not_thin_out_the_sample(spark):
     assert {bytes(r.word): r["count"] for r in sample}[b" text"] == 20
 
 
+def test_documents_with_letters_stay_when_none_is_labelled(spark):
+    docs = documents(spark, ["some words", "漢字", "12 + 3", "", None], lang=[None] * 5)
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
+
+
 def test_word_chance_sums_all_cuts():
     pieces = {b"a": 0, b"b": 1, b"ab": 2, b"ba": 3}
     model = language.PieceModel(pieces, ["x"], np.array([[0.4], [0.3], [0.2], [0.1]]))
