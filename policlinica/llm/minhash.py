@@ -204,14 +204,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, ban
 
     A null text, or one without words, is like no other document. Rows that
     repeat a ``doc_id`` come back once each, in the class of its smallest
-    relation; rows with a null ``doc_id`` are left out.
+    relation, and each of their texts is compared; rows with a null ``doc_id``
+    are left out.
     """
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).where("doc_id IS NOT NULL")
     sketches = sketch_texts(texts, words=words, bands=bands, rows=rows, weighted=weighted).drop("text").checkpoint()
     firsts, copies = collapse_copies(sketches.where("n_shingles > 0"), "doc_id", ["print_a", "print_b"])
-    buckets = shared_buckets(firsts.select("doc_id", "n_shingles", F.explode("band_keys").alias("bucket")),
-                             "doc_id", "n_shingles")
-    tiles = members_in_tiles(buckets, "doc_id", TILE_SHINGLES).checkpoint()
+    buckets = shared_buckets(firsts.select("mark", "n_shingles", F.explode("band_keys").alias("bucket")),
+                             "mark", "n_shingles")
+    tiles = members_in_tiles(buckets, "mark", TILE_SHINGLES).distinct().checkpoint()
 
     def make():
         shingle = kept_in_worker(Shingler, words)
@@ -225,7 +226,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, ban
 
         return shingles
 
-    wanted = texts.join(tiles.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(
+    compared = firsts.select("doc_id", "mark").join(tiles.select("mark").distinct(), "mark", "left_semi")
+    wanted = texts.join(compared, ["doc_id", "mark"], "left_semi").groupBy("doc_id", "mark").agg(
         F.min("text").alias("text"))
     sets = add_columns(wanted, ["text"], "shingles array<bigint>, times array<int>", make).drop("text")
 
@@ -238,7 +240,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, ban
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[group[linked]])],
                                              names=["src", "dst"])
 
-    links = (tiles.join(sets, "doc_id").repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "doc_id")
+    links = (tiles.join(sets, "mark").repartition("bucket", "tile")
+             .sortWithinPartitions("bucket", "tile", "doc_id", "mark")
              .mapInArrow(link, "src bigint, dst bigint"))
     classes = components_of(links.unionByName(copies.select(F.col("doc_id").alias("src"), F.col("first").alias("dst"))))
     found = sketches.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")

@@ -167,6 +167,15 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, tile):
     assert all(r.kept == (r.doc_id == r.class_id) for r in rows)
 
 
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    rng = random.Random(13)
+    one, two = sorted(" ".join(words(rng, 80)) for _ in range(2))
+    rows = [(1, one), (1, two), (1, two), (2, one + " more"), (3, two + " more"), (4, " ".join(words(rng, 80)))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = minhash.near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.class_id) for r in found) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     elements = rng.integers(0, 2**63, 200).astype(np.uint64)
