@@ -60,7 +60,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``bigint``). Returns ``node, component`` with one row per node; isolated
     nodes without edges are not listed, and callers add them with their own id.
     """
-    current = stored(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    # Every edge points from the larger to the smaller node, also before the first check.
+    current = stored(edges.where(F.col("src") != F.col("dst"))
+                     .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
     while not _is_star_forest(current):
         current = stored(_small_star(_large_star(current)))
     members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))

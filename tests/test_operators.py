@@ -90,6 +90,13 @@ def test_connected_components_against_union_find(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("edges", [[(1, 10), (2, 10)], [(10, 1), (10, 2)], [(3, 7), (7, 5), (None, 7)]])
+def test_nodes_joined_through_a_larger_one_take_the_smallest_id(spark, edges):
+    nodes = {n for e in edges if None not in e for n in e}
+    got = connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert sorted(map(tuple, got)) == sorted((n, min(nodes)) for n in nodes)
+
+
 def test_pair_cooccurrence_against_brute_force(spark):
     rnd = random.Random(3)
     rows = [(rnd.randrange(60), rnd.choice([1, 2, 3, 63, 64, 65, 127, 128, 200, -5])) for _ in range(600)]
