@@ -20,6 +20,7 @@ from policlinica.llm import (
     language,
     minhash,
     mixing,
+    secrets,
     sharding,
     token_counts,
     token_files,
@@ -104,3 +105,16 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     tokens = work_dir(spark, f"tokens-{spark.sparkContext.applicationId}-{os.urandom(6).hex()}")
     token_files.write_token_files(docs, tokens, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return token_files.id_checksums(token_files.read_token_files(spark, tokens)).drop("ids")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a checksum of what the plain patterns find."""
+    found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    plain = F.filter("spans", lambda s: s["kind"] != "literal")
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in secrets.KINDS[:3]),
+                        F.sha2(secrets.written_spans(plain), 256).alias("base_sha256"),
+                        secrets.written_spans(F.col("spans")).alias("spans"))
