@@ -2,8 +2,9 @@
 
 The source directory holds the exported operational tables and intake feeds
 as ``<table>.parquet``. Jobs that write (loads, intake, exports, streams) put
-their output under the session's shared checkpoint directory, in a fresh
-folder per run. Each function returns the job's result DataFrame.
+their output into the folder ``root`` if one is given, where later jobs find it, and
+otherwise under the session's shared checkpoint directory, in a fresh folder per
+run. Each function returns the job's result DataFrame.
 """
 
 from __future__ import annotations
@@ -13,8 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from policlinica.plans import (
+    billing,
     doctors,
     estimates,
+    history,
+    identity,
     intake,
     medication,
     operational,
@@ -28,6 +32,7 @@ from policlinica.plans import (
 )
 from policlinica.session import work_dir
 from policlinica.sources import snapshot, store
+from policlinica.sources.clinic import Clinic
 from policlinica.sources.tables import Source
 from policlinica.streaming import jobs as streams
 
@@ -36,6 +41,19 @@ def _run_dir(spark: SparkSession, job: str) -> str:
     return work_dir(spark, job, f"run-{uuid.uuid4().hex[:12]}")
 
 
+def _clinic(spark: SparkSession, source_dir: str, job: str, root: str | None) -> Clinic:
+    """The lasting clinic in the folder ``root``, or one that only this run uses."""
+    return Clinic(spark, source_dir, root or _run_dir(spark, job))
+
+
+def _loaded(clinic: Clinic) -> Clinic:
+    """``clinic`` with a warehouse that has been loaded and refreshed at least once."""
+    if store.current_version(clinic.spark, clinic.root) is None:
+        warehouse.initial_warehouse_load(clinic.source(), clinic.root)
+        warehouse.refresh_warehouse(clinic.source(), clinic.root)
+    return clinic
+
+
 def _dw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return reports.warehouse_from_source(Source(spark, source_dir))
 
@@ -82,39 +100,81 @@ def extend_date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def initial_warehouse_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """First load, into the folder ``root`` or a new one."""
-    return warehouse.initial_warehouse_load(Source(spark, source_dir), root or _run_dir(spark, "warehouse"))
+    """First load, into the clinic in the folder ``root`` or a new one."""
+    clinic = _clinic(spark, source_dir, "warehouse", root)
+    return warehouse.initial_warehouse_load(clinic.source(), clinic.root)
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Refresh the warehouse in the folder ``root``; one that is not there yet is loaded first."""
-    src = Source(spark, source_dir)
-    root = root or _run_dir(spark, "warehouse")
-    if store.current_version(spark, root) is None:
-        warehouse.initial_warehouse_load(src, root)
-    return warehouse.refresh_warehouse(src, root)
+    """Refresh the warehouse of the clinic in ``root``; one that is not there yet is loaded first."""
+    clinic = _clinic(spark, source_dir, "warehouse", root)
+    if store.current_version(spark, clinic.root) is None:
+        warehouse.initial_warehouse_load(clinic.source(), clinic.root)
+    return warehouse.refresh_warehouse(clinic.source(), clinic.root)
 
 
 def refresh_after_source_changes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the change log into the appointments, then refresh the stored warehouse from them."""
-    root = root or _run_dir(spark, "warehouse")
-    if store.current_version(spark, root) is None:
-        refresh_warehouse(spark, source_dir, root)
-    changed = warehouse.apply_changes(Source(spark, source_dir), _run_dir(spark, "source"))
-    return warehouse.refresh_warehouse(changed, root)
+    """Merge the change log into the clinic's appointments, then refresh its warehouse from them."""
+    clinic = _loaded(_clinic(spark, source_dir, "warehouse", root))
+    clinic.write(replace={"cita": warehouse.changed_appointments(clinic.source())})
+    return warehouse.refresh_warehouse(clinic.source(), clinic.root)
+
+
+def repair_stale_facts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the change log, then correct the facts of moved and reassigned appointments."""
+    clinic = _clinic(spark, source_dir, "warehouse", root)
+    refresh_after_source_changes(spark, source_dir, clinic.root)
+    return warehouse.repair_stale_facts(clinic.source(), clinic.root)
+
+
+def load_visit_durations(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Fill the durations of the clinic's appointment fact and return the averages."""
+    clinic = _loaded(_clinic(spark, source_dir, "warehouse", root))
+    return warehouse.load_visit_durations(clinic.source(), clinic.root)
+
+
+def nightly_clinic_update(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Register patients and bookings, merge changed appointments, refresh the warehouse: all in one clinic."""
+    return sessions.nightly_clinic_update(_loaded(_clinic(spark, source_dir, "nightly", root)))
+
+
+def merge_duplicate_patients(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return identity.merge_duplicate_patients(_clinic(spark, source_dir, "merge_patients", root))
+
+
+def match_mistyped_ruts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.match_mistyped_ruts(Source(spark, source_dir))
+
+
+def allocate_invoices_to_appointments(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return billing.allocate_invoices_to_appointments(Source(spark, source_dir), root or _run_dir(spark, "income"))
+
+
+def invoice_status_by_doctor_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return billing.invoice_status_by_doctor_month(Source(spark, source_dir))
+
+
+def appointment_versions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Extend the history in the folder ``root`` by the change log; a new folder begins a new history."""
+    return history.appointment_versions(Source(spark, source_dir), root or _run_dir(spark, "history"))
 
 
 def doctor_schedule_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return schedule.doctor_schedule_conflicts(Source(spark, source_dir))
 
 
+def rebook_overbooked_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return schedule.rebook_overbooked_appointments(Source(spark, source_dir))
+
+
 def no_show_by_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return schedule.no_show_by_lead_time(Source(spark, source_dir))
 
 
-def export_fact_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def export_fact_by_year(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Export the fact to the folder ``root``, in place of an earlier copy there."""
     src = Source(spark, source_dir)
-    return warehouse.export_fact_by_year(warehouse.fact_refresh(src), _run_dir(spark, "fact_by_year"))
+    return warehouse.export_fact_by_year(warehouse.fact_refresh(src), root or _run_dir(spark, "fact_by_year"))
 
 
 # ----------------------------------------------------------------- warehouse reports
@@ -226,22 +286,21 @@ def assign_person_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return intake.assign_person_ids(Source(spark, source_dir))
 
 
-def register_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = Source(spark, source_dir)
-    outcomes = intake.register_patients(src)
-    intake.write_patient_registration(src, outcomes, _run_dir(spark, "register_patients"))
-    return outcomes
+def register_patients(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Register the patient feed in the clinic in ``root``, where later jobs find the new patients."""
+    return sessions.register_patient_feed(_clinic(spark, source_dir, "register_patients", root))
 
 
-def register_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = Source(spark, source_dir)
-    outcomes = intake.register_appointments(src)
-    intake.write_appointment_booking(src, outcomes, _run_dir(spark, "register_appointments"))
-    return outcomes
+def register_appointments(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Register the booking feed in the clinic in ``root``, where later jobs find the new appointments."""
+    return sessions.register_booking_feed(_clinic(spark, source_dir, "register_appointments", root))
 
 
-def append_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return intake.append_appointments(Source(spark, source_dir), _run_dir(spark, "append_appointments"))
+def append_appointments(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The clinic's appointments after the booking feed has been registered."""
+    clinic = _clinic(spark, source_dir, "append_appointments", root)
+    sessions.register_booking_feed(clinic)
+    return clinic.source().cita
 
 
 def intake_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -286,8 +345,9 @@ def conform_persona(spark: SparkSession, source_dir: str) -> DataFrame:
     return conformed
 
 
-def load_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.load_source_tables(Source(spark, source_dir), _run_dir(spark, "source"))
+def load_source_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load the exported tables into the folder ``root``, in place of an earlier copy there."""
+    return quality.load_source_tables(Source(spark, source_dir), root or _run_dir(spark, "source"))
 
 
 def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -430,9 +490,12 @@ def stream_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- snapshot and model
 
 
-def snapshot_operational_database(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The exported files stand in for the live database here; see ``snapshot.snapshot_database``."""
-    return snapshot.snapshot_files(spark, source_dir, _run_dir(spark, "snapshot"))
+def snapshot_operational_database(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Copy the tables to the folder ``root``, in place of an earlier copy there.
+
+    The exported files stand in for the live database here; see ``snapshot.snapshot_database``.
+    """
+    return snapshot.snapshot_files(spark, source_dir, root or _run_dir(spark, "snapshot"))
 
 
 def no_show_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,3 +75,19 @@ def assign_keys_above(rows: DataFrame, order_col: str, existing: DataFrame, exis
                       out_col: str) -> DataFrame:
     """Number ``rows`` by ``order_col`` consecutively from one above ``existing``'s maximum key."""
     return assign_keys(rows, order_col, max_key(existing, existing_key), out_col)
+
+
+def rank_in_groups(rows: DataFrame, keys: list[str], order_col: str, out_col: str, width: int = 1 << 16) -> DataFrame:
+    """Add ``out_col``: the row's place, from 1, among the rows with its ``keys``, by the unique integer ``order_col``.
+
+    Rows are numbered within stretches of ``width`` values of ``order_col``, and each
+    stretch begins behind those before it. So a group of any size is numbered
+    by many tasks, and only one row per stretch is summed up in one place.
+    """
+    stretch = rows.withColumn("_stretch", F.floor(F.col(order_col) / width).cast("long"))
+    before = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    begins = stretch.groupBy(*keys, "_stretch").agg(F.count("*").alias("_n")).withColumn(
+        "_begin", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    within = Window.partitionBy(*keys, "_stretch").orderBy(order_col)
+    return stretch.join(begins, [*keys, "_stretch"]).withColumn(
+        out_col, (F.col("_begin") + F.row_number().over(within)).cast("long")).drop("_stretch", "_begin")

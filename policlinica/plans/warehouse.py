@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from policlinica.functions import english_month_name, normalize_status, ymd_to_date
-from policlinica.operators.cache import persist
+from policlinica.operators.cache import stored
 from policlinica.operators.merge import KeyCollisionError, insert_missing, latest_per_key, upsert
 from policlinica.schemas import (
     DIM_DOCTOR,
@@ -52,8 +52,15 @@ DIMENSION_KEYS = {
 }
 
 
-def _empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def _by_year(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("anio", IntegerType())])
+
+
+WAREHOUSE_KEYS = {**DIMENSION_KEYS, "hechos_citas": "cita_id"}
+WAREHOUSE_SCHEMAS = {
+    "dim_paciente": DIM_PACIENTE, "dim_doctor": DIM_DOCTOR, "dim_tratamiento": DIM_TRATAMIENTO, "dim_tiempo": DIM_TIEMPO,
+    "hechos_citas": _by_year(HECHOS_CITAS),
+}
 
 
 # --------------------------------------------------------------------------- dimensions
@@ -229,14 +236,13 @@ def upsert_fact_rows(target: DataFrame, incoming: DataFrame, order_by: str | Non
     return upsert(target, incoming, "cita_id", FACT_UPDATE_COLUMNS, order_by).select(*FACT_COLUMNS)
 
 
-def quarantine_unknown_dimensions(facts: DataFrame, dim_paciente: DataFrame,
-                                  dim_doctor: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split facts into (loadable, quarantined): a non-NULL patient or doctor must have a dimension row."""
+def unknown_dimensions(rows: DataFrame, dim_paciente: DataFrame, dim_doctor: DataFrame) -> DataFrame:
+    """Add ``reason``: 'unknown_patient' or 'unknown_doctor' if such an ID has no dimension row, else NULL."""
     pats = dim_paciente.select(F.col("paciente_id").alias("_p"), F.lit(True).alias("_pk"))
     docs = dim_doctor.select(F.col("doctor_id").alias("_d"), F.lit(True).alias("_dk"))
-    tagged = (
-        facts.join(pats, facts.paciente_id == pats._p, "left")
-        .join(docs, facts.doctor_id == docs._d, "left")
+    return (
+        rows.join(pats, F.col("paciente_id") == F.col("_p"), "left")
+        .join(docs, F.col("doctor_id") == F.col("_d"), "left")
         .withColumn(
             "reason",
             F.when(F.col("paciente_id").isNotNull() & F.col("_pk").isNull(), F.lit("unknown_patient"))
@@ -244,6 +250,12 @@ def quarantine_unknown_dimensions(facts: DataFrame, dim_paciente: DataFrame,
         )
         .drop("_p", "_pk", "_d", "_dk")
     )
+
+
+def quarantine_unknown_dimensions(facts: DataFrame, dim_paciente: DataFrame,
+                                  dim_doctor: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split facts into (loadable, quarantined): a non-NULL patient or doctor must have a dimension row."""
+    tagged = unknown_dimensions(facts, dim_paciente, dim_doctor)
     return (
         tagged.where(F.col("reason").isNull()).select(*FACT_COLUMNS),
         tagged.where(F.col("reason").isNotNull()),
@@ -287,45 +299,38 @@ def _warehouse_tables(src: Source, fact: DataFrame) -> dict[str, DataFrame]:
 
 def write_warehouse(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                     extra: dict[str, DataFrame] | None = None) -> str:
-    """Write the five warehouse tables (fact partitioned by year) as one committed version."""
+    """Write warehouse tables (the fact partitioned by year) as one version and commit it if their keys are unique.
+
+    Keys are checked in the files as written, so nothing is computed twice. A
+    table that is not given stays as the version before has it.
+    """
     out = dict(tables)
-    out["hechos_citas"] = tables["hechos_citas"].withColumn("anio", fact_year())
+    if "hechos_citas" in out:
+        out["hechos_citas"] = out["hechos_citas"].withColumn("anio", fact_year())
     out.update(extra or {})
-    return store.write_version(spark, root, out, partition_by={"hechos_citas": ["anio"]})
 
+    def check(version: str) -> None:
+        written = {name: spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(f"{version}/{name}") for name in tables}
+        audit_keys(written, {name: WAREHOUSE_KEYS[name] for name in tables})
 
-def _by_year(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField("anio", IntegerType())])
+    return store.write_version(spark, root, out, partition_by={"hechos_citas": ["anio"]}, check=check)
 
 
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The five tables of the newest committed warehouse version."""
-    schemas = {
-        "dim_paciente": DIM_PACIENTE, "dim_doctor": DIM_DOCTOR, "dim_tratamiento": DIM_TRATAMIENTO,
-        "dim_tiempo": DIM_TIEMPO,
-    }
-    tables = {name: store.read_current(spark, root, name, schema) for name, schema in schemas.items()}
-    # An empty fact leaves no files, so its schema has to be given.
-    tables["hechos_citas"] = store.read_current(spark, root, "hechos_citas", _by_year(HECHOS_CITAS)).drop("anio")
-    return tables
+    # An empty table leaves no rows to tell its columns from, so all schemas are given.
+    tables = {name: store.read_current(spark, root, name, schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
+    return tables | {"hechos_citas": tables["hechos_citas"].drop("anio")}
 
 
 def initial_warehouse_load(src: Source, root: str) -> DataFrame:
     """First load of an empty warehouse under ``root``; returns the fact as written.
 
     Loads are plain inserts into empty tables, so a repeated key in any
-    dimension or in the fact fails the job before anything is written.
+    dimension or in the fact fails the job and no warehouse appears.
     """
-    spark = src.spark
-    tables = {name: persist(df) for name, df in _warehouse_tables(src, fact_initial(src)).items()}
-    empty = {"dim_paciente": DIM_PACIENTE, "dim_doctor": DIM_DOCTOR,
-             "dim_tratamiento": DIM_TRATAMIENTO, "dim_tiempo": DIM_TIEMPO, "hechos_citas": HECHOS_CITAS}
-    keys = {**DIMENSION_KEYS, "hechos_citas": "cita_id"}
-    # Plain inserts into empty tables: every key must be unique before anything is written.
-    audit_keys(tables, keys)
-    loaded = {name: _empty(spark, empty[name]).unionByName(df) for name, df in tables.items()}
-    write_warehouse(spark, root, loaded)
-    return read_warehouse(spark, root)["hechos_citas"]
+    write_warehouse(src.spark, root, _warehouse_tables(src, fact_initial(src)))
+    return read_warehouse(src.spark, root)["hechos_citas"]
 
 
 def refresh_warehouse(src: Source, root: str) -> DataFrame:
@@ -334,9 +339,9 @@ def refresh_warehouse(src: Source, root: str) -> DataFrame:
     Dimensions are upserted (changed attributes overwritten, nothing deleted),
     missing dates are inserted, and the fact is upserted on its four
     refreshable columns. Fact rows whose patient or doctor has no dimension
-    row are quarantined next to the warehouse instead of loaded. Keys are
-    audited before anything is written, the new version becomes visible only
-    once complete, and a second refresh over the same source changes nothing.
+    row are quarantined next to the warehouse instead of loaded. The new version
+    becomes visible only once it is complete and its keys are found unique, and
+    a second refresh over the same source changes nothing.
     Returns the fact as written.
     """
     spark = src.spark
@@ -351,23 +356,75 @@ def refresh_warehouse(src: Source, root: str) -> DataFrame:
         fact_refresh(src), dims["dim_paciente"], dims["dim_doctor"]
     )
     tables = {**dims, "hechos_citas": upsert_fact_rows(old["hechos_citas"], loadable)}
-    # Computed once: the key audit and the write read the same rows.
-    tables = {name: persist(df) for name, df in tables.items()}
-    audit_keys(tables, {**DIMENSION_KEYS, "hechos_citas": "cita_id"})
     write_warehouse(spark, root, tables, extra={"hechos_citas_quarantine": quarantined})
     return read_warehouse(spark, root)["hechos_citas"]
 
 
-def apply_changes(src: Source, root: str) -> Source:
-    """Merge the appointment change log into ``cita`` and write the result under ``root``.
+def changed_appointments(src: Source) -> DataFrame:
+    """``cita`` with the appointment change log merged in.
 
     The entry with the largest ``seq`` of an appointment counts, whatever the
-    order of arrival. Returns ``src`` reading the written table.
+    order of arrival.
     """
     latest = latest_per_key(src.cambios_citas.drop("recibido"), "id_cita", "seq").drop("seq")
-    merged = upsert(src.cita, latest, "id_cita")
-    store.write_version(src.spark, root, {"cita": merged})
-    return src.with_tables(cita=store.read_current(src.spark, root, "cita", src.cita.schema))
+    return upsert(src.cita, latest, "id_cita")
+
+
+def load_visit_durations(src: Source, root: str) -> DataFrame:
+    """Fill ``duracion_min`` of the stored fact from the booking table and return average durations.
+
+    Every fact whose appointment was booked takes the duration as booked, even
+    NULL; nothing else changes, and a later refresh keeps it. The averages are
+    per year, month name, specialty and status, as in the efficiency report.
+    """
+    spark = src.spark
+    fact = read_warehouse(spark, root)["hechos_citas"]
+    booked = src.agenda_citas.select(F.col("id_cita").alias("cita_id"), F.col("duracion_min").alias("_minutes"),
+                                     F.lit(True).alias("_booked"))
+    minutes = F.when(F.col("_booked"), F.col("_minutes")).otherwise(F.col("duracion_min"))
+    write_warehouse(spark, root, {"hechos_citas": fact.join(booked, "cita_id", "left").withColumn(
+        "duracion_min", minutes).select(*FACT_COLUMNS)})
+    dw = read_warehouse(spark, root)
+    per_day = dw["hechos_citas"].groupBy("fecha_id", "doctor_id", "estado").agg(
+        F.count("*").alias("n"), F.count("duracion_min").alias("known"), F.sum("duracion_min").alias("minutes"))
+    return (
+        per_day.join(dw["dim_tiempo"].select("fecha_id", "anio", "nombre_mes"), "fecha_id")
+        .join(dw["dim_doctor"].select("doctor_id", "especialidad"), "doctor_id")
+        .groupBy("anio", "nombre_mes", "especialidad", "estado")
+        .agg(F.sum("n").alias("total_citas"), F.sum("known").alias("con_duracion"), F.sum("minutes").alias("minutes"))
+        .withColumn("duracion_promedio_min", F.try_divide(F.col("minutes").cast("double"), F.col("con_duracion")))
+        .drop("minutes")
+    )
+
+
+def repair_stale_facts(src: Source, root: str) -> DataFrame:
+    """Bring date, doctor, patient and record of stored facts up to date, which a refresh never does.
+
+    Returns a row for each fact in which one of them changed, with the values
+    after the repair and, ending in ``_antes``, before it. Facts whose
+    appointment is gone or names an unknown patient or doctor stay as they are, and a
+    fact without a record keeps none. Only changed facts are reported, so a second
+    repair returns no rows.
+    """
+    spark = src.spark
+    dw = read_warehouse(spark, root)
+    columns = ("paciente_id", "doctor_id", "fecha_id", "ficha_id")
+    now = _appointments_with_record(src).select(
+        F.col("id_cita").alias("cita_id"), "paciente_id", F.col("id_doctor").alias("doctor_id"),
+        F.col("fecha").alias("fecha_id"), F.col("id_ficha_consulta").alias("ficha_id"))
+    now = unknown_dimensions(now, dw["dim_paciente"], dw["dim_doctor"]).where("reason IS NULL").drop("reason")
+    before = dw["hechos_citas"].select("cita_id", *(F.col(c).alias(f"{c}_antes") for c in columns))
+    same = F.lit(True)
+    for column in columns:
+        same &= F.col(column).eqNullSafe(F.col(f"{column}_antes"))
+    repaired = stored(now.join(before, "cita_id").withColumn(
+        "ficha_id", F.when(F.col("ficha_id_antes").isNotNull(), F.col("ficha_id"))).where(~same))
+    new = repaired.select("cita_id", F.struct(*columns).alias("_now"))
+    fact = dw["hechos_citas"].join(new, "cita_id", "left").select(
+        *(F.when(F.col("_now").isNotNull(), F.col(f"_now.{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+          for c in FACT_COLUMNS))
+    write_warehouse(spark, root, {"hechos_citas": fact})
+    return repaired.select("cita_id", *columns, *(f"{c}_antes" for c in columns))
 
 
 def export_fact_by_year(facts: DataFrame, root: str) -> DataFrame:

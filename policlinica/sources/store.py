@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,22 +84,34 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def version_contents(spark: SparkSession, root: str) -> list[tuple[str, set[str]]]:
+    """Committed versions under ``root``, oldest first, with the names of the tables in each."""
+    found = []
+    for version in committed_versions(spark, root):
+        fs, path = _hadoop_fs(spark, version)
+        found.append((version, {s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()}))
+    return found
+
+
 def read_current(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """Read table ``name`` from the newest committed version under ``root``."""
-    version = current_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{version}/{name}")
+    """Read table ``name`` from the newest committed version under ``root`` that holds it."""
+    for version in reversed(committed_versions(spark, root)):
+        fs, path = _hadoop_fs(spark, f"{version}/{name}")
+        if fs.exists(path):
+            reader = spark.read if schema is None else spark.read.schema(schema)
+            return reader.parquet(f"{version}/{name}")
+    raise FileNotFoundError(f"no committed version of {name} under {root}")
 
 
 def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                  partition_by: dict[str, list[str]] | None = None) -> str:
+                  partition_by: dict[str, list[str]] | None = None,
+                  check: Callable[[str], None] | None = None) -> str:
     """Write a whole set of tables as one new version and commit it.
 
     The tables are written by concurrent Spark jobs (one per table, submitted
     from separate threads), and the version is committed only after all of
-    them succeeded.
+    them succeeded. ``check`` gets the version's folder before that; if it raises,
+    the version is never seen.
     """
     version = new_version(root)
     with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
@@ -106,6 +119,8 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                    for name, df in tables.items()]
         for future in futures:
             future.result()
+    if check:
+        check(version)
     return commit(spark, version)
 
 

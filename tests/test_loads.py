@@ -142,8 +142,8 @@ def test_change_log_reaches_the_stored_warehouse(spark, src, work):
     row = src.cita.where(F.col("id_cita") == known.cita_id).first().asDict()
     log = [(seq, None, *({**row, **change}.values())) for seq, change in
            ((2, {"estado": "Cancelada", "fecha": 20300101}), (1, {"estado": "Atendida"}), (3, {"id_cita": 10**9}))]
-    changed = warehouse.apply_changes(src.with_tables(cambios_citas=spark.createDataFrame(log, src.cambios_citas.schema)),
-                                      f"{work}/s")
+    logged = src.with_tables(cambios_citas=spark.createDataFrame(log, src.cambios_citas.schema))
+    changed = src.with_tables(cita=warehouse.changed_appointments(logged))
     for _ in range(2):
         after = {r.cita_id: r for r in warehouse.refresh_warehouse(changed, f"{work}/w").collect()}
         assert after.keys() - before.keys() == {10**9}
