@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,17 +13,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SLICE_ROWS = 256
-TABLE_WORDS = 250_000
+# Rows and bytes of slices in which each distinct word is looked at once.
+LARGE_SLICE, SLICE_BYTES = 8192, 16 << 20
 LONG_WORD = 64
 
 
+def _free_memory() -> None:
+    """Return memory to the system that this worker no longer uses; it may be idle for long."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def _slices(part: pa.RecordBatch, rows: int, text: str | None) -> Iterator[pa.RecordBatch]:
+    """``part`` in slices of ``rows`` rows or, if it is shorter, of about ``SLICE_BYTES`` of the column ``text``."""
+    start = 0
+    while start < part.num_rows:
+        size = min(rows, part.num_rows - start)
+        if text:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(part.column(text).slice(start, size)), 0).to_numpy())
+            size = max(1, int(np.searchsorted(ends, SLICE_BYTES, "right")))
+        yield part.slice(start, size)
+        start += size
+
+
 def add_columns(df: DataFrame, inputs: list[str], outputs: str, make: Callable[[], Callable],
-                rows: int = SLICE_ROWS) -> DataFrame:
+                rows: int = SLICE_ROWS, bounded_by: str | None = None) -> DataFrame:
     """Append columns that Python computes from ``inputs``, a slice of rows at a time.
 
     ``outputs`` is a DDL schema of the new columns. ``make()`` runs once per
     task and returns a function from the input arrays to the new ones. A
-    column of ``df`` that already has the name of an output is replaced.
+    column of ``df`` that already has the name of an output is replaced. With
+    ``bounded_by``, a text column, slices are also bounded by its bytes.
     """
     new = T._parse_datatype_string(outputs)
     kept = [f for f in df.schema.fields if f.name not in new.names]
@@ -31,11 +55,12 @@ def add_columns(df: DataFrame, inputs: list[str], outputs: str, make: Callable[[
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for part in parts:
-            for start in range(0, part.num_rows, rows):
-                piece = part.slice(start, rows)
+            for piece in _slices(part, rows, bounded_by):
                 made = compute(*[piece.column(name) for name in inputs])
                 yield pa.RecordBatch.from_arrays([piece.column(name) for name in columns] + made,
                                                  names=columns + new.names)
+        part = piece = made = None
+        _free_memory()
 
     return df.select(*[f"`{c}`" for c in carried]).mapInArrow(run, T.StructType(kept + new.fields))
 
@@ -78,10 +103,11 @@ class WordTable(dict):
     Running text repeats its words, so most lookups are plain dictionary hits.
     When the table is full, its words become the older half; those still in
     use come back, the others go with the next turn. Very long words are
-    computed each time. Together this bounds the memory.
+    computed each time. Together this bounds the memory. A table without a
+    limit is for one slice of texts; its owner lets it forget before the next.
     """
 
-    def __init__(self, compute: Callable[[str], bytes], most: int = TABLE_WORDS):
+    def __init__(self, compute: Callable[[str], bytes], most: float = math.inf):
         super().__init__()
         self.compute = compute
         self.most = most
@@ -95,6 +121,11 @@ class WordTable(dict):
             self.enter(word, value)
         return value
 
+    def forget(self) -> None:
+        """Give the room back."""
+        self.clear()
+        self.older = {}
+
     def enter(self, word: str, value: bytes) -> None:
         if len(self) >= self.most:
             self.older = dict(self)
@@ -114,10 +145,17 @@ def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return coded.dictionary.to_pylist(), coded.indices.to_numpy(), parts.offsets.to_numpy()
 
 
-def strung_together(packed: list[bytes], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit numbers of the words ``which``, one word behind the other, and how many each has."""
-    flat = np.frombuffer(b"".join(packed), np.int32)
-    size = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+def gathered(flat: np.ndarray, size: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches ``which`` of ``flat``, one behind the other, and how long each is.
+
+    ``size`` has the lengths of all stretches, in the order in which they lie in ``flat``.
+    """
     begin, length = (np.cumsum(size) - size)[which], size[which]
     shift = begin - np.cumsum(length) + length
     return flat[np.repeat(shift, length) + np.arange(length.sum())], length
+
+
+def strung_together(packed: list[bytes], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit numbers of the words ``which``, one word behind the other, and how many each has."""
+    size = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    return gathered(np.frombuffer(b"".join(packed), np.int32), size, which)

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from policlinica.llm.batches import (
+    LARGE_SLICE,
     LONG_WORD,
-    TABLE_WORDS,
     WordTable,
     add_columns,
     distinct_words,
@@ -161,7 +161,7 @@ class TextEncoder:
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")"
                                 if self.added else r"(?!)()")
-        self.split = WordTable(lambda word: np.array(self.words.encode(word), np.int32).tobytes(), TABLE_WORDS // 2)
+        self.split = WordTable(lambda word: np.array(self.words.encode(word), np.int32).tobytes())
         self.table = WordTable(self._chunk)
 
     def _chunk(self, chunk: str) -> bytes:
@@ -198,6 +198,8 @@ class TextEncoder:
         chunks, which, begins = distinct_words(texts)
         self.meet(chunks)
         ids, length = strung_together([self.table[c] for c in chunks], which)
+        self.table.forget()
+        self.split.forget()
         ends = np.append(0, np.cumsum(length))[begins]
         return [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
@@ -271,7 +273,7 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: st
 
         return encode
 
-    return add_columns(df, [text], f"`{ids}` array<int>", make)
+    return add_columns(df, [text], f"`{ids}` array<int>", make, rows=LARGE_SLICE, bounded_by=text)
 
 
 def encode_and_decode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids",
@@ -289,7 +291,7 @@ def encode_and_decode(df: DataFrame, tokenizer_file: str, text: str = "text", id
 
         return both
 
-    return add_columns(df, [text], f"`{ids}` array<int>, `{decoded}` string", make)
+    return add_columns(df, [text], f"`{ids}` array<int>, `{decoded}` string", make, rows=LARGE_SLICE, bounded_by=text)
 
 
 def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

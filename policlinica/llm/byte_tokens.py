@@ -9,13 +9,16 @@ of pieces, each begins at a token that begins with a space.
 
 from __future__ import annotations
 
+import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from policlinica.llm.batches import LONG_WORD, WordTable, distinct_words, strung_together
+from policlinica.llm.batches import LONG_WORD, WordTable, distinct_words, gathered, strung_together
 
 # How byte-level vocabularies write a space.
 SPACE = "Ġ"
@@ -96,6 +99,64 @@ class ByteEncoder:
                 for row, (a, b) in enumerate(zip(begins[:-1], begins[1:], strict=True))]
 
 
+class SliceEncoder(ByteEncoder):
+    """Ids of many texts side by side.
+
+    Within a large slice of texts most pieces repeat, so each distinct one is
+    encoded once per slice and nothing has to be remembered between slices. Pieces
+    stay in arrays from the split to the ids. Only texts in which white space
+    follows a space are put together piece by piece.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        super().__init__(tokenizer_json)
+
+    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, each encoded by itself, and how many each has."""
+        found = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return (np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)))
+
+    def _behind_spaces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces with a space before them, none empty or beginning with white space."""
+        flat, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for at in range(0, len(pieces), PIECES_AT_ONCE):
+            some = pieces.slice(at, PIECES_AT_ONCE)
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(some)], some), " ")[0].as_py()
+            ids, _ = self.tokens(" " + joined)
+            begins = np.flatnonzero(self.leads[ids])
+            size = np.diff(np.append(begins, len(ids)))
+            if len(begins) != len(some):
+                ids, size = self._each([" " + piece for piece in some.to_pylist()])
+            flat.append(ids)
+            sizes.append(size)
+        return np.concatenate(flat), np.concatenate(sizes)
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """One array per text; a null text is an empty one."""
+        parts = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        coded = parts.flatten().dictionary_encode()
+        pieces, which, begins = coded.dictionary, coded.indices.to_numpy().astype(np.int64), parts.offsets.to_numpy()
+        start = pc.utf8_slice_codeunits(pieces, 0, 1)
+        spaced = pc.or_(pc.equal(start, ""), pc.utf8_is_space(start))
+        plain = pc.invert(spaced)
+        ids, some = self._behind_spaces(pieces.filter(plain))
+        sizes = np.zeros(len(pieces), np.int64)
+        sizes[plain.to_numpy(zero_copy_only=False)] = some
+
+        # No space goes before the first piece of a text, so it has a number of its own.
+        first, spaced = begins[:-1], spaced.to_numpy(zero_copy_only=False)[which]
+        firsts, place = np.unique(which[first], return_inverse=True)
+        spaced[first] = False
+        slow = np.logical_or.reduceat(spaced, first)
+        own, some = self._each(pieces.take(pa.array(firsts)).to_pylist())
+        which[first] = len(pieces) + place
+        found, length = gathered(np.concatenate([ids, own]), np.concatenate([sizes, some]), which)
+        ends = np.append(0, np.cumsum(length))[begins]
+        return [self._one_text(texts[row].as_py()) if slow[row] else found[ends[row]:ends[row + 1]]
+                for row in range(len(first))]
+
+
 class SpanEncoder(ByteEncoder):
     """The first character and the end of each token, counted in characters of the whole text."""
 

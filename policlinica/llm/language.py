@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policlinica.llm.batches import TABLE_WORDS, WordTable, add_columns, distinct_words, kept_in_worker
+from policlinica.llm.batches import LARGE_SLICE, WordTable, add_columns, distinct_words, kept_in_worker
 
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -165,7 +165,7 @@ class WordScores:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self.words = WordTable(lambda word: self._score([word])[0], TABLE_WORDS // 2)
+        self.words = WordTable(lambda word: self._score([word])[0])
         self.table = WordTable(self._chunk)
         self.nothing = np.zeros(len(model.languages) + 1).tobytes()
 
@@ -189,6 +189,8 @@ class WordScores:
             for word, packed in zip(some, self._score(some), strict=True):
                 self.words.enter(word, packed)
         scores = np.frombuffer(b"".join([self.table[c] for c in chunks])).reshape(len(chunks), -1)
+        self.table.forget()
+        self.words.forget()
         return np.stack([scores[which[a:b]].sum(axis=0) for a, b in zip(begins[:-1], begins[1:], strict=True)])
 
 
@@ -220,4 +222,4 @@ def identify_language(docs: DataFrame, model: PieceModel, text: str = "text", pr
 
         return predict
 
-    return add_columns(docs, [text], f"`{prediction}` string, `{score}` double", make)
+    return add_columns(docs, [text], f"`{prediction}` string, `{score}` double", make, rows=LARGE_SLICE, bounded_by=text)

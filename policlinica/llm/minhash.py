@@ -130,6 +130,7 @@ def sketch_texts(docs: DataFrame, text: str = "text", words: int = 5, bands: int
 
         def sketch(texts: pa.Array) -> list[pa.Array]:
             sets = [shingle(t) for t in texts.to_pylist()]
+            shingle.table.forget()
             sizes = np.array([len(e) for e, _ in sets])
             elements = np.concatenate([e for e, _ in sets])
             times = np.concatenate([n for _, n in sets]) if weighted else np.ones(len(elements), np.int64)
@@ -150,7 +151,7 @@ def sketch_texts(docs: DataFrame, text: str = "text", words: int = 5, bands: int
         return sketch
 
     return add_columns(docs, [text], "n_shingles bigint, print_a bigint, print_b bigint, band_keys array<bigint>",
-                       make, rows=1024)
+                       make, rows=1024, bounded_by=text)
 
 
 def linked_groups(sets: list[np.ndarray], times: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -219,6 +220,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, ban
 
         def shingles(column: pa.Array) -> list[pa.Array]:
             sets = [shingle(t) for t in column.to_pylist()]
+            shingle.table.forget()
             times = [n.astype(np.int32) if weighted else np.ones(len(e), np.int32) for e, n in sets]
             ends = pa.array(np.concatenate([[0], np.cumsum([len(e) for e, _ in sets])]).astype(np.int32))
             return [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([e for e, _ in sets]).astype(np.int64))),
@@ -229,7 +231,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, ban
     compared = firsts.select("doc_id", "mark").join(tiles.select("mark").distinct(), "mark", "left_semi")
     wanted = texts.join(compared, ["doc_id", "mark"], "left_semi").groupBy("doc_id", "mark").agg(
         F.min("text").alias("text"))
-    sets = add_columns(wanted, ["text"], "shingles array<bigint>, times array<int>", make).drop("text")
+    sets = add_columns(wanted, ["text"], "shingles array<bigint>, times array<int>", make, rows=1024,
+                       bounded_by="text").drop("text")
 
     def link(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(parts, ["bucket", "tile"]):

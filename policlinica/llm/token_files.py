@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from policlinica.llm.batches import add_columns, kept_in_worker
+from policlinica.llm.batches import LARGE_SLICE, add_columns, kept_in_worker
 from policlinica.llm.bpe import id_lists, list_rows
-from policlinica.llm.byte_tokens import ByteEncoder
+from policlinica.llm.byte_tokens import SliceEncoder
 
 ENCODINGS = {
     # Few distinct ids per row group: one table of them, then bit-packed numbers.
@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        encoder = kept_in_worker(ByteEncoder, spec.value)
+        encoder = kept_in_worker(SliceEncoder, spec.value)
         end = np.int32(end_id)
         written = 0
 
@@ -56,7 +56,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         return encode
 
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    tokens = add_columns(in_order, ["text"], "n_tokens bigint, file_start bigint, ids array<int>", make)
+    tokens = add_columns(in_order, ["text"], "n_tokens bigint, file_start bigint, ids array<int>", make,
+                         rows=LARGE_SLICE, bounded_by="text")
     (tokens.select(F.spark_partition_id().alias("file_no"), "doc_id", "n_tokens", "file_start", "ids")
      .write.options(**ENCODINGS[encoding])
      .option("parquet.block.size", row_group_bytes)
