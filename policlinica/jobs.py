@@ -120,6 +120,14 @@ def refresh_after_source_changes(spark: SparkSession, source_dir: str, root: str
     return warehouse.refresh_warehouse(clinic.source(), clinic.root)
 
 
+def refresh_changed_facts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the change log, then refresh only the facts of the appointments it names."""
+    clinic = _loaded(_clinic(spark, source_dir, "warehouse", root))
+    clinic.write(replace={"cita": warehouse.changed_appointments(clinic.source())})
+    src = clinic.source()
+    return warehouse.refresh_changed_facts(src, clinic.root, src.cambios_citas)
+
+
 def repair_stale_facts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Apply the change log, then correct the facts of moved and reassigned appointments."""
     clinic = _clinic(spark, source_dir, "warehouse", root)
@@ -487,6 +495,11 @@ def stream_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.maintained_fact(spark, sink)
 
 
+def stream_appointment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    sink = _run_stream(spark, source_dir, "stream_appointment_totals", "cambios_citas", streams.start_total_maintenance)
+    return streams.appointment_totals(spark, sink)
+
+
 # ----------------------------------------------------------------- snapshot and model
 
 

@@ -81,6 +81,17 @@ def _refresh_after_source_changes() -> str:
     return _upserted(_refresh_warehouse(), f"WITH cita AS ({_changed('main.cita')}) SELECT * FROM ({_body('fact_refresh')})")
 
 
+def _stream_appointment_totals() -> str:
+    return f"""
+WITH f AS (WITH cita AS ({_changed("main.cita")}) SELECT * FROM ({_body("fact_refresh")})),
+d AS (SELECT *, CASE WHEN fecha_id BETWEEN 10000000 AND 99999999
+                     THEN try_strptime(CAST(fecha_id AS VARCHAR), '%Y%m%d') END AS day FROM f)
+SELECT CAST(year(day) AS INTEGER) AS anio, CAST(month(day) AS INTEGER) AS mes, doctor_id, estado,
+       count(*) AS total_citas, CAST(sum(costo) AS BIGINT) AS costo
+FROM d GROUP BY ALL
+"""
+
+
 def _repair_stale_facts() -> str:
     return f"""
 WITH w AS ({_refresh_after_source_changes()}),
@@ -143,6 +154,8 @@ FROM o JOIN d USING (seq) GROUP BY d.recibido_dia
 
 _COMPOSED = {
     "refresh_after_source_changes": _refresh_after_source_changes,
+    "refresh_changed_facts": _refresh_after_source_changes,
+    "stream_appointment_totals": _stream_appointment_totals,
     "repair_stale_facts": _repair_stale_facts,
     "load_visit_durations": _load_visit_durations,
     "nightly_clinic_update": _nightly_clinic_update,

@@ -23,6 +23,7 @@ its doctor's invoices and treatments and grouping afterwards.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,8 @@ def _by_year(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField("anio", IntegerType())])
 
 
+# Versions that rewrite only some years of the fact hold them under this name.
+YEARS = "hechos_citas.years"
 WAREHOUSE_KEYS = {**DIMENSION_KEYS, "hechos_citas": "cita_id"}
 WAREHOUSE_SCHEMAS = {
     "dim_paciente": DIM_PACIENTE, "dim_doctor": DIM_DOCTOR, "dim_tratamiento": DIM_TRATAMIENTO, "dim_tiempo": DIM_TIEMPO,
@@ -316,11 +319,31 @@ def write_warehouse(spark: SparkSession, root: str, tables: dict[str, DataFrame]
     return store.write_version(spark, root, out, partition_by={"hechos_citas": ["anio"]}, check=check)
 
 
+def _year_key() -> F.Column:
+    """The fact's partition, with -1 for facts without a day."""
+    return F.coalesce("anio", F.lit(-1))
+
+
+def read_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact with its year ``anio``: each year from the newest version that holds it."""
+    schema, parts, seen = WAREHOUSE_SCHEMAS["hechos_citas"], [], []
+    for version, tables in reversed(store.version_contents(spark, root)):
+        if YEARS in tables:
+            rows = spark.read.schema(schema).parquet(f"{version}/{YEARS}")
+            years = [int(y) for y in store.partition_values(spark, f"{version}/{YEARS}", "anio", "-1")]
+            parts.append(rows.where(_year_key().isin([y for y in years if y not in seen])))
+            seen += years
+        if "hechos_citas" in tables:
+            rows = spark.read.schema(schema).parquet(f"{version}/hechos_citas")
+            return reduce(DataFrame.unionByName, [*parts, rows.where(~_year_key().isin(seen)) if seen else rows])
+    raise FileNotFoundError(f"no warehouse under {root}")
+
+
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five tables of the newest committed warehouse version."""
+    """The five tables of the warehouse, each as last committed."""
     # An empty table leaves no rows to tell its columns from, so all schemas are given.
-    tables = {name: store.read_current(spark, root, name, schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
-    return tables | {"hechos_citas": tables["hechos_citas"].drop("anio")}
+    dimensions = {name: store.read_current(spark, root, name, WAREHOUSE_SCHEMAS[name]) for name in DIMENSION_KEYS}
+    return dimensions | {"hechos_citas": read_fact(spark, root).drop("anio")}
 
 
 def initial_warehouse_load(src: Source, root: str) -> DataFrame:
@@ -360,6 +383,37 @@ def refresh_warehouse(src: Source, root: str) -> DataFrame:
     return read_warehouse(spark, root)["hechos_citas"]
 
 
+def refresh_changed_facts(src: Source, root: str, appointments: DataFrame, doctors: DataFrame | None = None) -> DataFrame:
+    """Refresh only the facts that changes affect, with the same result as a full refresh of the fact.
+
+    ``appointments`` names changed rows of ``cita`` by ``id_cita``. ``doctors`` names by ``id_doctor``
+    those whose invoices or treatments changed, as these set the cost of all their appointments. Only
+    affected facts are computed, and only the years they lie in are written anew; the other years stay in
+    the versions that hold them. Returns the whole fact.
+    """
+    spark = src.spark
+    dw, fact = read_warehouse(spark, root), read_fact(spark, root)
+    named = appointments.select("id_cita").distinct()
+    affected = src.cita.join(named, "id_cita", "left_semi")
+    if doctors is not None:
+        affected = affected.unionByName(src.cita.join(named, "id_cita", "left_anti").join(
+            doctors.select("id_doctor").distinct(), "id_doctor", "left_semi").select(*affected.columns))
+    affected = stored(affected)
+    loadable, quarantined = quarantine_unknown_dimensions(
+        fact_refresh(src.with_tables(cita=affected)), dw["dim_paciente"], dw["dim_doctor"])
+    incoming = stored(loadable)
+    places = incoming.select("cita_id", fact_year().alias("_new")).join(
+        fact.select("cita_id", _year_key().alias("_old")), "cita_id", "left")
+    # A stored fact keeps its day, so it stays in its year. There are as many values as years.
+    years = [r[0] for r in places.select(F.coalesce("_old", "_new", F.lit(-1))).distinct().collect()]
+    merged = upsert_fact_rows(fact.where(_year_key().isin(years)).drop("anio"), incoming)
+    store.write_version(spark, root, {
+        YEARS: merged.withColumn("anio", fact_year()), "hechos_citas_quarantine": quarantined,
+        "dim_tiempo": insert_missing(dw["dim_tiempo"], date_rows(affected.select(F.col("fecha").alias("fecha_id"))), "fecha_id"),
+    }, partition_by={YEARS: ["anio"]})
+    return read_fact(spark, root).drop("anio")
+
+
 def changed_appointments(src: Source) -> DataFrame:
     """``cita`` with the appointment change log merged in.
 

@@ -93,6 +93,14 @@ def version_contents(spark: SparkSession, root: str) -> list[tuple[str, set[str]
     return found
 
 
+def partition_values(spark: SparkSession, path: str, column: str, missing: str) -> list[str]:
+    """Values of the partition ``column`` in the table at ``path``, with ``missing`` for NULL."""
+    fs, folder = _hadoop_fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    values = [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+    return [missing if value == "__HIVE_DEFAULT_PARTITION__" else value for value in values]
+
+
 def read_current(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
     """Read table ``name`` from the newest committed version under ``root`` that holds it."""
     for version in reversed(committed_versions(spark, root)):

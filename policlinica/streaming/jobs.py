@@ -22,9 +22,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
-
-from policlinica.functions.dates import utc_date
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from policlinica.functions.dates import utc_date, ymd_to_date
 from policlinica.operators.cache import cache_scope, persist
 from policlinica.operators.merge import latest_per_key
 from policlinica.plans import intake, warehouse
@@ -209,3 +217,73 @@ def maintained_fact(spark: SparkSession, root: str) -> DataFrame:
     """The fact as maintained so far: per appointment, the row of the latest batch that carried it."""
     rows = store.read_batches(spark, root, "hechos_citas", HECHOS_CITAS)
     return latest_per_key(rows, "cita_id", "_batch").select(*[f.name for f in HECHOS_CITAS.fields])
+
+
+# --------------------------------------------------------------------------- totals
+
+TOTAL_KEYS = ["anio", "mes", "doctor_id", "estado"]
+_TOTALS = StructType([
+    StructField("anio", IntegerType()), StructField("mes", IntegerType()), StructField("doctor_id", LongType()),
+    StructField("estado", StringType()), StructField("total_citas", LongType()), StructField("costo", LongType()),
+])
+# What each appointment adds to the totals now, and the change that says so. Without a fact it adds nothing.
+_SHARES = StructType([StructField("cita_id", LongType()), StructField("seq", LongType()), *_TOTALS.fields])
+
+
+def _shares(facts: DataFrame) -> DataFrame:
+    day = ymd_to_date("fecha_id")
+    return facts.select("cita_id", F.year(day).alias("anio"), F.month(day).alias("mes"), "doctor_id", "estado",
+                        F.lit(1).cast("long").alias("total_citas"), "costo")
+
+
+def _summed(shares: DataFrame) -> DataFrame:
+    return shares.groupBy(*TOTAL_KEYS).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total_citas", "costo")))
+
+
+def start_total_maintenance(src: Source, changes: DataFrame, root: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Keep appointment counts and costs current from a stream of changed appointments.
+
+    The first start stores what every appointment adds to the totals. A
+    micro-batch then takes away what its appointments added before, and adds what they do
+    now; both are looked up by ID, and files without such IDs are skipped. A
+    change counts only if its ``seq`` is above that of the last one applied to
+    the appointment, so copies and late old changes do nothing.
+    """
+    spark, base = src.spark, f"{root}/base"
+    costs = persist(warehouse.doctor_costs(src))
+    if store.current_version(spark, base) is None:
+        shares = _shares(warehouse.fact_refresh(src, costs))
+        store.write_version(spark, base, {
+            "shares": shares.repartitionByRange("cita_id").sortWithinPartitions("cita_id"), "totals": _summed(shares)})
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in store.committed_batches(spark, root):
+            return
+        with cache_scope():
+            latest = persist(latest_per_key(batch.drop("recibido"), "id_cita", "seq"))
+            low, high = latest.agg(F.min("id_cita"), F.max("id_cita")).first()
+            near = F.col("cita_id").between(low, high) if low is not None else F.lit(False)
+            ids = latest.select(F.col("id_cita").alias("cita_id"), F.col("seq").alias("_seq"))
+            first = store.read_current(spark, base, "shares").where(near).withColumn("seq", F.lit(-1).cast("long"))
+            known = first.unionByName(_stored(spark, root, "shares", _SHARES).where(near)).join(ids, "cita_id", "left_semi")
+            before = persist(latest_per_key(known, "cita_id", "seq"))
+            new = persist(ids.join(before.select("cita_id", "seq"), "cita_id", "left").where(
+                F.col("seq").isNull() | (F.col("seq") < F.col("_seq"))).select("cita_id", "_seq"))
+            cita = latest.join(new.select(F.col("cita_id").alias("id_cita")), "id_cita", "left_semi").drop("seq")
+            records = src.ficha_consulta.join(cita.select("id_ficha_consulta").distinct(), "id_ficha_consulta", "left_semi")
+            facts = _shares(warehouse.fact_refresh(src.with_tables(cita=cita, ficha_consulta=records), costs))
+            now = persist(new.withColumnRenamed("_seq", "seq").join(facts, "cita_id", "left"))
+            gone = before.join(new, "cita_id", "left_semi").withColumns(
+                {c: -F.col(c) for c in ("total_citas", "costo")})
+            store.write_batch(spark, root, batch_id, {
+                "shares": now.select(*_SHARES.names),
+                "totals": _summed(now.unionByName(gone).where("total_citas IS NOT NULL")).select(*_TOTALS.names)})
+
+    return _start(changes, process, checkpoint, available_now)
+
+
+def appointment_totals(spark: SparkSession, root: str) -> DataFrame:
+    """``anio, mes, doctor_id, estado, total_citas, costo`` after all changes so far; empty groups are gone."""
+    first = store.read_current(spark, f"{root}/base", "totals", _TOTALS)
+    return _summed(first.unionByName(_stored(spark, root, "totals", _TOTALS))).where("total_citas > 0")

@@ -7,10 +7,12 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinic_tables import write_tables
 from policlinica import jobs
-from policlinica.plans import billing, history, identity, schedule
+from policlinica.plans import billing, history, identity, schedule, warehouse
+from policlinica.sources import store
 from policlinica.sources.clinic import Clinic
 from policlinica.sources.tables import Source
 
@@ -149,6 +151,33 @@ def test_rebooking_equals_a_day_by_day_simulation(spark, work, seed):
     assert rows(schedule.rebook_overbooked_appointments(Source(spark, source))) == sorted(expected, key=str)
 
 
+def test_refresh_of_changes_writes_only_their_years(spark, data_dir, work):
+    source, root = str(data_dir / "sf0.001"), f"{work}/clinic"
+    clinic = Clinic(spark, source, root)
+    before = rows(jobs.refresh_warehouse(spark, source, root))
+    cita = clinic.source().cita
+    one = cita.where("fecha between 20220101 and 20221231").orderBy("id_cita").limit(1)
+    new = spark.createDataFrame([(10**9, 20190105, "new", "Atendida", 1, one.first().id_ficha_consulta)], cita.schema)
+    clinic.write(add={"cita": new}, replace={"cita": cita.join(one, "id_cita", "left_anti").unionByName(
+        one.withColumn("estado", F.lit("no_asistio")).withColumn("fecha", F.lit(20240101)))})
+    after = warehouse.refresh_changed_facts(clinic.source(), root, one.unionByName(new))
+    version = store.current_version(spark, root)
+    assert sorted(store.partition_values(spark, f"{version}/{warehouse.YEARS}", "anio", "")) == ["2019", "2022"]
+    assert len(set(rows(after)) - set(before)) == 2
+    assert rows(warehouse.refresh_warehouse(clinic.source(), root)) == rows(after)
+
+
+def test_changed_invoices_reach_all_appointments_of_the_doctor(spark, data_dir, work):
+    source, root = str(data_dir / "sf0.001"), f"{work}/clinic"
+    clinic = Clinic(spark, source, root)
+    jobs.refresh_warehouse(spark, source, root)
+    bill = spark.createDataFrame([(10**9, 1_000, 20240101, "Pagada", 7)], clinic.source().facturas.schema)
+    clinic.write(add={"facturas": bill})
+    src = clinic.source()
+    after = rows(warehouse.refresh_changed_facts(src, root, src.cita.limit(0), bill.select(F.lit(7).alias("id_doctor"))))
+    assert after == rows(warehouse.refresh_warehouse(src, root))
+
+
 def test_nightly_update_is_seen_later_and_changes_nothing_again(spark, data_dir, work):
     source, root = str(data_dir / "sf0.001"), f"{work}/clinic"
     fact = rows(jobs.nightly_clinic_update(spark, source, root))

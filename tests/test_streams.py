@@ -83,3 +83,18 @@ def test_copies_redelivered_in_a_later_batch_register_once(spark, data_dir, work
     got = streams.registered_patients(spark, f"{work}/sink")
     assert got.count() == got.select("seq").distinct().count()
     assert rows(got) == rows(intake.register_patients(src))
+
+
+def test_totals_after_restarts_copies_and_late_changes_equal_a_recount(spark, data_dir, work):
+    src, incoming = split_feed(spark, data_dir, work, "cambios_citas", "seq", 3)
+    # The newest changes come first; the last part repeats some of them.
+    early = spark.read.schema(ALL_SCHEMAS["cambios_citas"]).parquet(f"{incoming}/part2")
+    early.limit(20).coalesce(1).write.parquet(f"{incoming}/part3")
+    for number, part in enumerate((2, 0, 1, 3)):
+        spark.read.schema(early.schema).parquet(f"{incoming}/part{part}").coalesce(1).write.parquet(
+            f"{incoming}/mixed/part{number}")
+    for upto in (1, 1, 4):
+        stream_parts(spark, src, f"{incoming}/mixed", "cambios_citas", streams.start_total_maintenance, work, upto)
+    facts = warehouse.fact_refresh(src.with_tables(cita=warehouse.changed_appointments(src)))
+    expected = streams._summed(streams._shares(facts))
+    assert sorted(map(str, streams.appointment_totals(spark, f"{work}/sink").collect())) == sorted(map(str, expected.collect()))
