@@ -12,7 +12,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from policlinica.operators.cache import stored
 from policlinica.plans import (
     billing,
     doctors,
@@ -188,12 +190,18 @@ def export_fact_by_year(spark: SparkSession, source_dir: str, root: str | None =
 # ----------------------------------------------------------------- warehouse reports
 
 
+def _counted(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The warehouse for reports that count appointments: invoices and treatments aren't read."""
+    src = Source(spark, source_dir)
+    return reports.warehouse_from_source(src, warehouse.fact_keys(src))
+
+
 def appointments_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.appointments_by_status(_dw(spark, source_dir))
+    return reports.appointments_by_status(_counted(spark, source_dir))
 
 
 def appointments_by_doctor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.appointments_by_doctor(_dw(spark, source_dir))
+    return reports.appointments_by_doctor(_counted(spark, source_dir))
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,15 +209,20 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def appointment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.appointment_summary(_dw(spark, source_dir))
+    return reports.appointment_summary(_counted(spark, source_dir))
 
 
 def medical_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.medical_efficiency(_dw(spark, source_dir))
 
 
-def appointment_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.appointment_detail(_dw(spark, source_dir))
+def appointment_detail(spark: SparkSession, source_dir: str, offset: int = 0, limit: int = 1000) -> DataFrame:
+    """One page of the newest appointments; only its rows get costs and treatments."""
+    src = Source(spark, source_dir)
+    page = stored(reports.newest_appointments(_counted(spark, source_dir), offset, limit))
+    chosen = src.cita.join(F.broadcast(page.select(F.col("cita_id").alias("id_cita"))), "id_cita", "left_semi")
+    dw = reports.warehouse_from_source(src, warehouse.fact_refresh(src.with_tables(cita=chosen)))
+    return reports.appointment_detail(dw, page=page)
 
 
 def patient_export(spark: SparkSession, source_dir: str) -> DataFrame:

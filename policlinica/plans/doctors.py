@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from policlinica.functions import normalize_status, strip, ymd_to_date
 from policlinica.operators.cooccurrence import pair_cooccurrence
 from policlinica.plans import warehouse
-from policlinica.plans.patients import patient_appointment_rows
+from policlinica.plans.patients import owned_records, patient_appointment_rows
 from policlinica.schemas import FACT_STATUSES
 from policlinica.sources.tables import Source
 
@@ -65,10 +65,9 @@ def status_mix_by_specialty_month(src: Source) -> DataFrame:
 def doctor_monthly_scorecard(src: Source) -> DataFrame:
     """Per doctor and month: appointments by outcome, distinct patients and amounts invoiced."""
     appts = dated_appointments(src).select(
-        "id_cita", "id_doctor", F.year("fecha_date").alias("anio"), F.month("fecha_date").alias("mes"),
+        "id_ficha_consulta", "id_doctor", F.year("fecha_date").alias("anio"), F.month("fecha_date").alias("mes"),
         normalize_status("estado").alias("s"))
-    owners = patient_appointment_rows(src).select("id_cita", "id_paciente")
-    appts = appts.join(owners, "id_cita", "left")
+    appts = appts.join(owned_records(src), "id_ficha_consulta", "left")
     keys = ["id_doctor", "anio", "mes"]
     counts = appts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("appointments"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from policlinica.functions import nfc_key
 from policlinica.plans.doctors import dated_appointments
-from policlinica.plans.patients import patient_appointment_rows
+from policlinica.plans.patients import owned_records
 from policlinica.sources.tables import Source
 
 # Quantile sketch accuracy: rank error at most n / accuracy.
@@ -30,8 +30,8 @@ def approx_distinct_patients_by_doctor_month(src: Source) -> DataFrame:
     carries at most one small bitmap per group and bucket per task. The bit
     counts are summed per (doctor, month); the result is exact.
     """
-    owners = patient_appointment_rows(src).select("id_cita", "id_paciente")
-    appts = dated_appointments(src).select("id_cita", "id_doctor", "fecha_date").join(owners, "id_cita")
+    appts = dated_appointments(src).select("id_ficha_consulta", "id_doctor", "fecha_date").join(
+        owned_records(src), "id_ficha_consulta")
     keys = ["id_doctor", F.year("fecha_date").alias("anio"), F.month("fecha_date").alias("mes")]
     per_bucket = appts.groupBy(*keys, F.bitmap_bucket_number("id_paciente").alias("bucket")).agg(
         F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("id_paciente"))).alias("n"))

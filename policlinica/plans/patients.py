@@ -21,12 +21,15 @@ from policlinica.plans import warehouse
 from policlinica.sources.tables import Source
 
 
+def owned_records(src: Source) -> DataFrame:
+    """``id_ficha_consulta, id_paciente`` of the consultation records of stored patients."""
+    records = src.ficha_consulta.select("id_ficha_consulta", "id_paciente").where(F.col("id_paciente").isNotNull())
+    return records.join(src.paciente.select("id_paciente"), "id_paciente", "left_semi")
+
+
 def patient_appointment_rows(src: Source) -> DataFrame:
     """Appointments that belong to a stored patient, with ``id_paciente`` and the parsed date."""
-    records = src.ficha_consulta.select("id_ficha_consulta", "id_paciente").where(F.col("id_paciente").isNotNull())
-    patients = src.paciente.select("id_paciente")
-    owned = records.join(patients, "id_paciente", "left_semi")
-    return src.cita.join(owned, "id_ficha_consulta", "inner").select(
+    return src.cita.join(owned_records(src), "id_ficha_consulta", "inner").select(
         "id_cita", "id_paciente", "fecha", ymd_to_date("fecha").alias("fecha_date"), "id_doctor", "estado",
     )
 

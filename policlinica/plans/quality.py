@@ -51,11 +51,12 @@ def _table_audit(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> Data
     key = PRIMARY_KEYS[name]
     limits = MAX_LENGTHS.get(name, {})
     refs = [r for r in REFERENCES if r.table == name and r.declared]
-    rows = df.select(key, *limits, *{r.column for r in refs} - set(limits) - {key})
+    # Only whether a text is too long goes into the joins, not the text.
+    rows = df.select(*{key, *(r.column for r in refs)}, *((F.length(c) > limit).alias(f"_long_{c}") for c, limit in limits.items()))
     for i, ref in enumerate(refs):
         rows = rows.join(_parent_keys(tables[ref.parent], ref.parent_key, ref.column, f"_fk{i}"), ref.column, "left")
     metrics = [F.count(F.lit(1)).alias("n")]
-    metrics += [F.count_if(F.length(c) > limit).alias(f"len_{c}") for c, limit in limits.items()]
+    metrics += [F.count_if(f"_long_{c}").alias(f"len_{c}") for c in limits]
     metrics += [F.count_if(F.col(r.column).isNotNull() & F.col(f"_fk{i}").isNull()).alias(f"fk_{i}")
                 for i, r in enumerate(refs)]
     per_key = rows.groupBy(key).agg(*metrics)

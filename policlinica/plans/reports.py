@@ -108,15 +108,11 @@ def medical_efficiency(dw: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def appointment_detail(dw: dict[str, DataFrame], offset: int = 0, limit: int = 1000) -> DataFrame:
-    """Newest appointments with patient, doctor, date and treatment, one page at a time.
+def newest_appointments(dw: dict[str, DataFrame], offset: int = 0, limit: int = 1000) -> DataFrame:
+    """Keys and ``Fecha Cita`` of one page of appointments, by date descending, then appointment ID.
 
-    Ordered by date descending, ties by ascending appointment ID. The page is
-    chosen on narrow keys first: facts joined to the date and doctor
-    dimensions and semi-joined to the patient keys (the inner joins only
-    filter, since every dimension is keyed), then a top-k of
-    ``offset + limit`` rows. Only those rows are joined back to the full fact
-    and to the dimensions' labels.
+    Chosen on narrow keys: facts joined to the date dimension and semi-joined to the
+    doctor and patient keys, then a top-k that keeps ``limit`` rows.
     """
     day = dw["dim_tiempo"].select("fecha_id", F.col("fecha").alias("Fecha Cita"))
     keys = (
@@ -125,8 +121,17 @@ def appointment_detail(dw: dict[str, DataFrame], offset: int = 0, limit: int = 1
         .join(dw["dim_doctor"].select("doctor_id"), "doctor_id", "left_semi")
         .join(dw["dim_paciente"].select("paciente_id"), "paciente_id", "left_semi")
     )
-    order = [F.col("Fecha Cita").desc(), F.col("cita_id").asc()]
-    page = keys.orderBy(*order).limit(offset + limit)
+    return keys.orderBy(F.col("Fecha Cita").desc(), F.col("cita_id").asc()).offset(offset).limit(limit)
+
+
+def appointment_detail(dw: dict[str, DataFrame], offset: int = 0, limit: int = 1000,
+                       page: DataFrame | None = None) -> DataFrame:
+    """Newest appointments with patient, doctor, date and treatment, one page at a time.
+
+    Only the rows of the page (:func:`newest_appointments`, unless it is given) are joined to
+    the full fact and to the dimensions' labels, so no more than ``limit`` rows are broadcast.
+    """
+    page = newest_appointments(dw, offset, limit) if page is None else page
     pat = dw["dim_paciente"].select(
         "paciente_id", F.concat(F.col("nombre"), F.lit(" "), F.col("apellido")).alias("Paciente"),
         F.col("rut").alias("RUT Paciente"),
@@ -137,7 +142,7 @@ def appointment_detail(dw: dict[str, DataFrame], offset: int = 0, limit: int = 1
     )
     trt = dw["dim_tratamiento"].select("tratamiento_id", F.col("descripcion").alias("Tratamiento"))
     facts = dw["hechos_citas"].select("cita_id", "tratamiento_id", "costo", "estado", "motivo")
-    rows = (
+    return (
         F.broadcast(page).join(facts, "cita_id", "inner")
         .join(pat, "paciente_id", "inner")
         .join(doc, "doctor_id", "inner")
@@ -149,7 +154,6 @@ def appointment_detail(dw: dict[str, DataFrame], offset: int = 0, limit: int = 1
         )
         .orderBy(F.col("Fecha Cita").desc(), F.col("ID Cita").asc())
     )
-    return rows.offset(offset) if offset else rows
 
 
 def patient_export(dw: dict[str, DataFrame]) -> DataFrame:

@@ -211,6 +211,13 @@ def fact_refresh(src: Source, costs: DataFrame | None = None) -> DataFrame:
     )
 
 
+def fact_keys(src: Source) -> DataFrame:
+    """The refresh fact's rows without costs and treatments, for counts that need neither."""
+    return _appointments_with_record(src).select(
+        F.col("id_cita").alias("cita_id"), F.col("paciente_id").cast("long"), F.col("id_doctor").alias("doctor_id"),
+        F.col("fecha").alias("fecha_id"), normalize_status("estado").alias("estado"))
+
+
 def fact_initial(src: Source) -> DataFrame:
     """Appointment facts by the first-load rules (see the module docstring)."""
     patients = src.paciente.select(F.col("id_paciente").alias("paciente_id"))

@@ -47,3 +47,25 @@ def test_fact_costs_are_aggregated_per_doctor_before_the_join(spark, data_dir):
     df = jobs.fact_refresh(spark, str(data_dir / "sf0.001"))
     plan = plan_of(df)
     assert "BroadcastHashJoin" in plan   # one row per doctor, size checked, broadcast
+
+
+@pytest.mark.parametrize("name", ["appointments_by_status", "appointments_by_doctor", "appointment_summary"])
+def test_counts_read_no_invoices_and_no_treatments(spark, data_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
+    assert "facturas.parquet" not in plan and "tratamientos.parquet" not in plan
+
+
+def test_audit_shuffles_no_texts(spark, data_dir):
+    from policlinica.plans import quality
+    from policlinica.sources.tables import Source
+
+    plan = plan_of(quality.audit_constraints(Source(spark, str(data_dir / "sf0.001"))))
+    exchanged = [line for line in plan.split("\n") if "Exchange" in line or "Sort " in line]
+    assert exchanged and not any("motivo" in line and "_long_" not in line for line in exchanged)
+
+
+@pytest.mark.parametrize("name", ["doctor_monthly_scorecard", "approx_distinct_patients_by_doctor_month"])
+def test_appointments_are_not_joined_to_themselves(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
+    joins = [line for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join " in line]
+    assert joins and not any("id_cita" in line for line in joins)
