@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 SLICE_ROWS = 256
 # Rows and bytes of slices in which each distinct word is looked at once.
-LARGE_SLICE, SLICE_BYTES = 8192, 16 << 20
+LARGE_SLICE, SLICE_BYTES = 8192, 12 << 20
 LONG_WORD = 64
 
 

@@ -148,6 +148,10 @@ class PairEncoder:
         return [self.ids[token] for token in path]
 
 
+# Stretches between spaces that are cut into words by one call.
+CHUNKS_AT_ONCE = 8192
+
+
 class TextEncoder:
     """Token ids of whole texts: the file's splitting rules, then :class:`PairEncoder` for each word."""
 
@@ -176,7 +180,10 @@ class TextEncoder:
 
     def meet(self, chunks: list[str]) -> None:
         """Enter new ``chunks`` together, as each call to the splitting rules has its price."""
-        new = [c for c in chunks if c not in self.table and c not in self.table.older]
+        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
+            self._meet_some(chunks[at:at + CHUNKS_AT_ONCE])
+
+    def _meet_some(self, new: list[str]) -> None:
         plain = [c for c in new if c.isprintable() and 0 < len(c) <= LONG_WORD and not (self.added and self.marks.search(c))]
         joined = " ".join(plain)
         clean = self.rules.normalizer.normalize_str(joined) if self.rules.normalizer else joined
