@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder for writes and checkpoints")
     parser.add_argument("--output", default=None, help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    parser.add_argument("--warehouse", default=None, help="folder of the lasting warehouse to load or refresh")
+    parser.add_argument("--warehouse", default=None, help="folder of the lasting clinic, with its warehouse, that the job reads and changes")
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job, None)
     if job is None or args.job.startswith("_"):
