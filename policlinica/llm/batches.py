@@ -26,26 +26,26 @@ def _free_memory() -> None:
         trim(0)
 
 
-def _slices(part: pa.RecordBatch, rows: int, text: str | None) -> Iterator[pa.RecordBatch]:
-    """``part`` in slices of ``rows`` rows or, if it is shorter, of about ``SLICE_BYTES`` of the column ``text``."""
+def _slices(part: pa.RecordBatch, rows: int, text: str | None, most: int) -> Iterator[pa.RecordBatch]:
+    """``part`` in slices of ``rows`` rows or, if that is less, of about ``most`` bytes of the column ``text``."""
     start = 0
     while start < part.num_rows:
         size = min(rows, part.num_rows - start)
         if text:
             ends = np.cumsum(pc.fill_null(pc.binary_length(part.column(text).slice(start, size)), 0).to_numpy())
-            size = max(1, int(np.searchsorted(ends, SLICE_BYTES, "right")))
+            size = max(1, int(np.searchsorted(ends, most, "right")))
         yield part.slice(start, size)
         start += size
 
 
 def add_columns(df: DataFrame, inputs: list[str], outputs: str, make: Callable[[], Callable],
-                rows: int = SLICE_ROWS, bounded_by: str | None = None) -> DataFrame:
+                rows: int = SLICE_ROWS, bounded_by: str | None = None, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Append columns that Python computes from ``inputs``, a slice of rows at a time.
 
     ``outputs`` is a DDL schema of the new columns. ``make()`` runs once per
     task and returns a function from the input arrays to the new ones. A
     column of ``df`` that already has the name of an output is replaced. With
-    ``bounded_by``, a text column, slices are also bounded by its bytes.
+    ``bounded_by``, a text column, slices also hold at most ``slice_bytes`` of it, or one text.
     """
     new = T._parse_datatype_string(outputs)
     kept = [f for f in df.schema.fields if f.name not in new.names]
@@ -55,7 +55,7 @@ def add_columns(df: DataFrame, inputs: list[str], outputs: str, make: Callable[[
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for part in parts:
-            for piece in _slices(part, rows, bounded_by):
+            for piece in _slices(part, rows, bounded_by, slice_bytes):
                 made = compute(*[piece.column(name) for name in inputs])
                 yield pa.RecordBatch.from_arrays([piece.column(name) for name in columns] + made,
                                                  names=columns + new.names)

@@ -28,6 +28,7 @@ from tokenizers import Tokenizer
 from policlinica.llm.batches import (
     LARGE_SLICE,
     LONG_WORD,
+    SLICE_BYTES,
     WordTable,
     add_columns,
     distinct_words,
@@ -280,7 +281,9 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: st
 
         return encode
 
-    return add_columns(df, [text], f"`{ids}` array<int>", make, rows=LARGE_SLICE, bounded_by=text)
+    # Smaller slices take more time and less memory, which other steps of a pipeline may hold already.
+    return add_columns(df, [text], f"`{ids}` array<int>", make, rows=LARGE_SLICE, bounded_by=text,
+                       slice_bytes=SLICE_BYTES // 3)
 
 
 def encode_and_decode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids",
