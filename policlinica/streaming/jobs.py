@@ -193,8 +193,8 @@ def start_fact_maintenance(src: Source, appointments: DataFrame, root: str, chec
 
     The per-doctor invoice totals and treatment IDs are computed once for the
     stream. Each micro-batch reads only the consultation records it names: the
-    record table is semi-joined against the batch's record IDs (broadcast when
-    their size is checked), so no micro-batch shuffles the whole record table.
+    record table is semi-joined against the batch's record IDs, which adaptive
+    execution broadcasts when they are few.
     """
     spark = src.spark
     costs = persist(warehouse.doctor_costs(src))
