@@ -4,7 +4,8 @@ Every document begins in a random shard, its label. Documents that share a text
 all link to each other, so one round settles them: they look where most of them
 are and move there together. Larger groups choose first, and a group that finds
 too little room goes to the shard with the most. Documents without a link fill
-the shards up to their exact quotas. All steps are DataFrame operations.
+the shards up to their exact quotas. Rows are only handled by DataFrame operations;
+how many groups of each size go to which shard is planned on Spark's driver.
 """
 
 from __future__ import annotations
