@@ -1,18 +1,22 @@
-"""Documents in shards of equal counts, with equal texts kept together by label propagation.
+"""Documents in shards of equal counts, with equal texts kept together by balanced label propagation.
 
 Every document begins in a random shard, its label. Documents that share a text
-all link to each other, so one round settles them: they look where most of them
-are and move there together. Larger groups choose first, and a group that finds
-too little room goes to the shard with the most. Documents without a link fill
-the shards up to their exact quotas. Rows are only handled by DataFrame operations;
-how many groups of each size go to which shard is planned on Spark's driver.
+link to each other. In each round, linked documents ask to move to the shard
+where most of their neighbours are and all of them fit, and each shard takes as
+many as its quota allows; whoever is refused asks again in the next round, by
+what room is left then. Large groups go first, since small ones fit in later.
+Documents without a link fill the shards up to their exact quotas. All rows are
+handled by DataFrame operations.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policlinica.llm.prefix import running_total
@@ -20,6 +24,11 @@ from policlinica.llm.prefix import running_total
 # Order within a shard: groups by their hash, and parts of a group by the document's, so that
 # a group with much of the table still spreads over several buckets.
 GROUP_BUCKETS, PART_BUCKETS = 256, 64
+# Groups up to this many times smaller than the largest one that waits move in the same round.
+SIZE_BAND = 16
+# Groups with at least this share of all rows are joined by broadcast; there can't be more of them than 1 / share.
+LARGE_SHARE = 1 / 2000
+SEATS = "array<struct<end bigint, shard int>>"
 
 
 def text_size(text: str = "text") -> Column:
@@ -32,60 +41,98 @@ def _bucket() -> Column:
             + F.pmod("lot", F.lit(PART_BUCKETS)))
 
 
-def seat_groups(asking: dict[tuple[int, int], int], quotas: list[int]) -> dict[tuple[int, int], list[tuple[int, int]]]:
-    """Shards for groups of equal texts, given how many groups of each (size, label) there are.
+def _numbers(values: list[int]) -> Column:
+    return F.array(*(F.lit(v).cast("bigint") for v in values))
 
-    Returns (rows, shard) runs for each size and label; its groups, one behind
-    the other, fill them in turn. Only a group larger than the room in every
-    shard is parted. It fills at least one of them, so there is at most one
-    such group per shard.
+
+def linked_groups(rows: DataFrame) -> DataFrame:
+    """Documents that share a text: ``link, n, homes``, with the shards they are in, most documents first."""
+    votes = rows.groupBy("link", "shard").agg(F.count("*").alias("votes"))
+    home = F.struct("votes", F.xxhash64("link", "shard").alias("tie"), "shard")
+    return votes.groupBy("link").agg(
+        F.sum("votes").alias("n"), F.sort_array(F.collect_list(home), asc=False).alias("homes")).where("n > 1")
+
+
+def _part(waiting: DataFrame, room: list[int]) -> DataFrame:
+    """Give each group that is larger than the room in every shard several seats, the emptiest shards first.
+
+    All waiting groups together fit in the shards, so fewer of them than there are shards can be so large.
     """
-    room, runs = list(quotas), {key: [] for key in asking}
-
-    def seat(key: tuple[int, int], shard: int, rows: int) -> None:
-        room[shard] -= rows
-        runs[key].append((rows, shard))
-
-    for size in sorted({size for size, _ in asking}, reverse=True):
-        refused = {}
-        for key in sorted(key for key in asking if key[0] == size):
-            fit = min(asking[key], room[key[1]] // size)
-            if fit:
-                seat(key, key[1], fit * size)
-            refused[key] = asking[key] - fit
-        for key, groups in refused.items():
-            while groups:
-                shard = room.index(max(room))
-                if fit := min(groups, room[shard] // size):
-                    seat(key, shard, fit * size)
-                    groups -= fit
-                    continue
-                left = size
-                while left:
-                    shard = room.index(max(room))
-                    part = min(left, room[shard])
-                    seat(key, shard, part)
-                    left -= part
-                groups -= 1
-    return runs
-
-
-def _settle(rows: DataFrame, groups: DataFrame, quotas: list[int]) -> DataFrame:
-    """Move the documents of ``groups`` (``link, n, label``) to the shards that their groups get."""
-    asking = {(r.n, r.label): r["count"] for r in groups.groupBy("n", "label").count().collect()}
     plan = []
-    for (size, label), runs in seat_groups(asking, quotas).items():
-        ends = [sum(rows for rows, _ in runs[:i + 1]) for i in range(len(runs))]
-        plan.append({"n": size, "label": label, "ends": ends, "shards": [shard for _, shard in runs]})
-    seats = rows.sparkSession.range(1).select(F.inline(F.from_json(
-        F.lit(json.dumps(plan)), "array<struct<n bigint, label int, ends array<bigint>, shards array<int>>>")))
-    ranked = running_total(groups, F.col("n"), ["n", "label"], F.pmod("link", F.lit(GROUP_BUCKETS * PART_BUCKETS)),
-                           [F.col("link")], "begin").join(F.broadcast(seats), ["n", "label"])
-    placed = running_total(rows.join(groups.select("link"), "link", "left_semi"), F.lit(1), ["link"],
-                           F.pmod("lot", F.lit(PART_BUCKETS)), [F.col("lot"), F.col("doc_id")], "place")
-    seat = F.size(F.filter("ends", lambda end: end <= F.col("begin") + F.col("place")))
-    return placed.drop("shard").join(ranked.select("link", "begin", "ends", "shards"), "link").withColumn(
-        "shard", F.element_at("shards", seat + 1)).drop("begin", "ends", "shards", "place")
+    for group in sorted(waiting.where(F.col("n") > max(room)).select("n", "link").collect(), reverse=True):
+        seats, end = [], 0
+        while end < group.n:
+            shard = room.index(max(room))
+            taken = min(group.n - end, room[shard])
+            room[shard] -= taken
+            end += taken
+            seats.append({"end": end, "shard": shard})
+        plan.append({"link": group.link, "seats": seats})
+    table = waiting.sparkSession.range(1).select(F.inline(F.from_json(
+        F.lit(json.dumps(plan)), f"array<struct<link bigint, seats {SEATS}>>")))
+    return waiting.join(F.broadcast(table), "link", "left")
+
+
+def _move(waiting: DataFrame, room: list[int], largest: int, turn: int) -> DataFrame:
+    """One round: groups ask for the shard with most of their documents that has room, and get it while it lasts."""
+    fits = F.filter("homes", lambda home: F.element_at(_numbers(room), home["shard"] + 1) >= F.col("n"))
+    # Without room at home, any shard that could take the largest group is as good; emptier ones are drawn more often.
+    open_shards = [shard for shard, left in enumerate(room) if left >= largest]
+    ends = list(accumulate(room[shard] for shard in open_shards))
+    draw = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(ends[-1]))
+    other = F.element_at(_numbers(open_shards), F.size(F.filter(_numbers(ends), lambda end: end <= draw)) + 1)
+    wish = F.coalesce(F.get(fits, F.lit(0))["shard"], other).cast("int")
+    chooses = F.col("n") * SIZE_BAND > largest
+    queue = running_total(waiting.where(chooses).withColumn("wish", wish), F.col("n"), ["wish"],
+                          F.pmod("link", F.lit(GROUP_BUCKETS * PART_BUCKETS)), [F.col("link")], "ahead")
+    taken = F.col("ahead") + F.col("n") <= F.element_at(_numbers(room), F.col("wish") + 1)
+    seat = F.array(F.struct(F.col("n").alias("end"), F.col("wish").alias("shard")))
+    return queue.withColumn("seats", F.when(taken, seat).cast(SEATS)).drop("wish", "ahead").unionByName(
+        waiting.where(~chooses).withColumn("seats", F.lit(None).cast(SEATS)))
+
+
+def propagate(groups: DataFrame, quotas: list[int]) -> Iterator[DataFrame]:
+    """Move groups of linked documents in rounds, and yield those that each round has settled: ``link, n, seats``.
+
+    A group has one seat, the shard that takes all of it. Only one that is larger
+    than the room in every shard has several; documents from the last seat's
+    ``end`` on go to the next. It fills a shard, so there are no more such groups than shards.
+    """
+    room, waiting, turn = list(quotas), groups.checkpoint(), 0
+    largest = waiting.agg(F.max("n")).first()[0]
+    while largest:
+        if largest > max(room):
+            moved = _part(waiting, room).checkpoint()
+            largest = moved.where("seats IS NULL").agg(F.max("n")).first()[0]
+        else:
+            moved = _move(waiting, room, largest, turn).checkpoint()
+            largest = None
+            for r in moved.groupBy(F.col("seats")[0]["shard"].alias("shard")).agg(
+                    F.sum("n").alias("rows"), F.max("n").alias("largest")).collect():
+                if r.shard is None:
+                    largest = r.largest
+                else:
+                    room[r.shard] -= r.rows
+        yield moved.where("seats IS NOT NULL").select("link", "n", "seats")
+        waiting, turn = moved.where("seats IS NULL").drop("seats"), turn + 1
+
+
+def _seated(rows: DataFrame, groups: DataFrame, total: int) -> tuple[DataFrame, DataFrame]:
+    """The linked documents in their groups' shards, and the documents without a link."""
+    large = F.col("n") >= max(2, total * LARGE_SHARE)
+    parted = F.size("seats") > 1
+    rows = rows.drop("shard")
+    # Large groups never meet in one task: their rows stay where they are read.
+    known = rows.join(F.broadcast(groups.where(large | parted).select("link", "seats")), "link", "left").checkpoint()
+    pieces = running_total(known.where(parted), F.lit(1), ["link"], F.pmod("lot", F.lit(PART_BUCKETS)),
+                           [F.col("lot"), F.col("doc_id")], "place")
+    seat = F.size(F.filter("seats", lambda s: s["end"] <= F.col("place")))
+    pieces = pieces.withColumn("shard", F.element_at("seats", seat + 1)["shard"]).drop("place", "seats")
+    shards = groups.where(~(large | parted)).select("link", F.col("seats")[0]["shard"].alias("shard"))
+    small = known.where("seats IS NULL").drop("seats").join(shards, "link", "left").checkpoint()
+    whole = known.where(F.size("seats") == 1).withColumn("shard", F.col("seats")[0]["shard"]).drop("seats")
+    return (pieces.unionByName(whole).unionByName(small.where("shard IS NOT NULL")),
+            small.where("shard IS NULL").drop("shard"))
 
 
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -96,8 +143,7 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     a null text counts as an empty one. Documents with the same text (null and
     empty included) share a shard unless quotas part them, which only a group
     larger than the free room meets. Rows that repeat a ``doc_id`` are placed
-    one by one. Reruns over the same rows agree. The driver holds one row per
-    distinct group size and shard.
+    one by one. Reruns over the same rows agree.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text_size().alias("size"), F.crc32(text).alias("text_crc32"),
@@ -106,12 +152,9 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     total = rows.count()
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
 
-    votes = rows.groupBy("link", "shard").agg(F.count("*").alias("votes"))
-    rank = F.struct("votes", F.xxhash64("link", "shard").alias("tie"), "shard")
-    groups = votes.groupBy("link").agg(F.sum("votes").alias("n"), F.max(rank)["shard"].alias("label")).where(
-        "n > 1").checkpoint()
-    linked = _settle(rows, groups, quotas)
-    loose = rows.join(groups.select("link"), "link", "left_anti")
+    none = rows.where("false").select("link", F.lit(0).cast("bigint").alias("n"), F.lit(None).cast(SEATS).alias("seats"))
+    groups = reduce(DataFrame.unionByName, propagate(linked_groups(rows), quotas), none)
+    linked, loose = _seated(rows, groups, total)
 
     order = [F.col("link"), F.col("lot"), F.col("doc_id")]
     kept = running_total(linked.checkpoint(), F.lit(1), ["shard"], _bucket(), order, "slot").checkpoint()
@@ -122,7 +165,7 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     for shard, quota_of in enumerate(quotas):
         end += quota_of - held.get(shard, 0)
         ends.append(end)
-    turn = running_total(loose.drop("shard").withColumn("all", F.lit(0)), F.lit(1), ["all"], _bucket(), order, "turn")
+    turn = running_total(loose.withColumn("all", F.lit(0)), F.lit(1), ["all"], _bucket(), order, "turn")
     limits = F.array(*map(F.lit, ends))
     shard = F.size(F.filter(limits, lambda e: e <= F.col("turn")))
     begin = F.element_at(F.array(*map(F.lit, [0, *ends[:-1]])), F.col("shard") + 1)

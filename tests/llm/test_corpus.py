@@ -301,6 +301,49 @@ def test_only_a_text_above_the_quota_is_parted(spark):
     assert len(shards["hot"]) == 4  # a shard holds 125 documents
 
 
+def test_every_round_cuts_fewer_links_and_keeps_quotas(spark):
+    # Three in four rows are linked and the groups are large, so shards refuse some of them at first.
+    sizes = [300, 90, 80, 70, 60, 50, *[30] * 10, *[7] * 20, *[2] * 30]
+    texts = [f"text {i}" for i, size in enumerate(sizes) for _ in range(size)] + [f"alone {i}" for i in range(350)]
+    rows = documents(spark, texts).select(
+        "doc_id", F.xxhash64("text").alias("link"), F.pmod(F.xxhash64("doc_id"), F.lit(8)).cast("int").alias("shard"))
+    quotas = [len(texts) // 8 + (i < len(texts) % 8) for i in range(8)]
+    groups = sharding.linked_groups(rows)
+
+    def cut(n, parts):
+        return (n * n - sum(part * part for part in parts)) // 2
+
+    links = {g.link: cut(g.n, [home.votes for home in g.homes]) for g in groups.collect()}
+    left, held = [sum(links.values())], Counter()
+    for settled in sharding.propagate(groups, quotas):
+        for g in settled.collect():
+            parts = [seat.end - begin for seat, begin in zip(g.seats, [0, *(s.end for s in g.seats)], strict=False)]
+            assert sum(parts) == g.n
+            held.update({seat.shard: part for seat, part in zip(g.seats, parts, strict=True)})
+            links[g.link] = cut(g.n, parts)
+        assert all(held[shard] <= quota for shard, quota in enumerate(quotas))
+        left.append(sum(links.values()))
+    assert len(left) > 3 and all(after < before for before, after in zip(left, left[1:], strict=False))
+    assert sum(held.values()) == sum(sizes)
+
+
+def test_one_text_of_half_the_table_is_placed_by_many_tasks(spark):
+    texts = ["hot"] * 3000 + [f"text {i % 2000}" for i in range(3000)]
+    rows = documents(spark, texts).select(
+        "doc_id", F.xxhash64("text").alias("link"), F.xxhash64("doc_id").alias("lot"), F.lit(0).alias("shard"))
+    groups = sharding.linked_groups(rows).withColumn("seats", F.expr(
+        "array(named_struct('end', n DIV 2, 'shard', 0), named_struct('end', n, 'shard', 1))"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # it would put this small table in one task
+    spark.conf.set(merging, "false")
+    try:
+        linked, _ = sharding._seated(rows, groups.where("n > 1000"), len(texts))
+        tasks = linked.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset(merging)
+    assert sum(t["count"] for t in tasks) == 3000
+    assert max(t["count"] for t in tasks) < 1500
+
+
 def test_mix_reaches_capped_targets(spark, tmp_path):
     rng = random.Random(6)
     texts = [" ".join("w" * rng.randint(1, 60)) for _ in range(400)] + [None, "", "a b", "a b"]
