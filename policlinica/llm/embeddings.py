@@ -78,6 +78,16 @@ def tile_links(vectors: np.ndarray, marks: np.ndarray, copies: np.ndarray, block
     return links, first
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Rows with each ``vec_id`` once. Where several vectors share an id, the one with the smallest hash stays."""
+    lot = F.xxhash64("embedding", "label")
+    repeated = rows.groupBy("vec_id").agg(F.count("*").alias("n"), F.min(lot).alias("least")).where("n > 1").checkpoint()
+    if repeated.isEmpty():
+        return rows
+    chosen = rows.join(repeated, "vec_id").where(lot == F.col("least")).select(*rows.columns).dropDuplicates(["vec_id"])
+    return rows.join(repeated, "vec_id", "left_anti").unionByName(chosen)
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, tables: int = 32,
                            seed: int = 7) -> DataFrame:
     """Links and components of similar vectors: ``vec_id, n_links, component_id, kept``.
@@ -91,9 +101,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, tables:
 
     Vectors of different length are never linked. A vector that is null, zero,
     or has a null or non-finite component, or no label, has no links. Rows with a
-    null ``vec_id`` are left out, and ids should not repeat.
+    null ``vec_id`` are left out. A row that repeats another counts once; of
+    different vectors under one id, one is used, the same in every run.
     """
-    rows = vectors.select("vec_id", "embedding", "label").where("vec_id IS NOT NULL")
+    rows = _one_per_id(vectors.select("vec_id", "embedding", "label").where("vec_id IS NOT NULL"))
     usable = rows.where("label IS NOT NULL AND embedding IS NOT NULL")
 
     def sketch(column: pa.Array) -> list[pa.Array]:
