@@ -77,7 +77,10 @@ class Block:
 
 
 def _signs(tag: str, attributes: str) -> tuple[float, float]:
-    """Evidence from an element's tag, class, id and role, and the same without names of boilerplate."""
+    """Evidence from an element's tag, class, id and role, and the same if it may enclose a whole page.
+
+    Names of boilerplate then count for nothing, and neither does a form, which some sites put around everything.
+    """
     sign, named = ELEMENT_COST.get(tag, 0.0), False
     for name, value in NAMES.findall(attributes):
         name = name.lower()
@@ -90,7 +93,7 @@ def _signs(tag: str, attributes: str) -> tuple[float, float]:
                     named |= words <= BOILERPLATE_NAMES | CONTENT_NAMES | PLACES and tag not in ("body", "html")
                 elif words & CONTENT_NAMES and words <= CONTENT_NAMES | PLACES and sign >= 0:
                     sign = max(sign, NAME_COST["content"])
-    return (NAME_COST["boilerplate"] if named else sign), sign
+    return (NAME_COST["boilerplate"] if named else sign), (0.0 if tag == "form" else sign)
 
 
 def _inside(own: float, above: float) -> float:
@@ -119,10 +122,14 @@ def read_blocks(page: str) -> list[Block]:
         if linked:
             block.linked += len(text)
 
-    while found := TOKEN.search(page, at):
+    # No tag ends behind the last ">", so no search for an end runs through the rest of a damaged page.
+    last = page.rfind(">") + 1
+    while found := TOKEN.search(page, at, last):
         if found.start() > at:
             add(page[at:found.start()])
         at = found.end()
+        if found[0].startswith("<!--") and not found[0].endswith("-->"):
+            at = len(page)
         tag = (found["tag"] or found["tag2"] or "").lower()
         if not tag:
             continue
@@ -135,7 +142,7 @@ def read_blocks(page: str) -> list[Block]:
             continue
         if tag in SKIPPED:
             if not closing and not (found["attributes"] or "").endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
+                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at, last)
                 at = end.end() if end else len(page)
             continue
         block, linked = None, False
@@ -157,8 +164,8 @@ def read_blocks(page: str) -> list[Block]:
             if tag in ("article", "main") and all(e[0] != "article" for e in open_elements):
                 inner = firm
             open_elements.append((tag, count, _inside(own, sign), _inside(own, inner), _inside(unnamed, firm)))
-    if at < len(page):
-        add(page[at:])
+    if rest := page[at:].partition("<!--")[0]:
+        add(rest)
     return blocks
 
 

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -216,6 +217,17 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, tile):
         i: (count[i], roots[i], roots[i] == i) for i in range(len(rows))}
 
 
+def test_repeated_vector_ids_count_once(spark):
+    rows = [(1, [1.0, 0.0], 1)] * 3 + [(2, [1.0, 0.01], 1), (3, [0.0, 1.0], 1), (3, [1.0, 0.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = {r.vec_id: r for r in embeddings.near_duplicate_vectors(table).collect()}
+    again = {r.vec_id: r for r in embeddings.near_duplicate_vectors(table.orderBy(F.desc("vec_id"))).collect()}
+    assert found == again and sorted(found) == [1, 2, 3]
+    third = found[3].n_links == 2  # whichever of its two vectors is used
+    assert [found[i].n_links for i in (1, 2)] == [1 + third] * 2
+    assert [found[i].component_id for i in (1, 2, 3)] == [1, 1, 1 if third else 3]
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD_ROWS", 16)
     monkeypatch.setattr(topk, "FAN_IN", 3)
@@ -268,6 +280,23 @@ def test_names_around_the_text_do_not_hide_it(article, text):
     assert html_text.main_text(PAGE % article) == text
 
 
+def test_an_article_outweighs_a_form_around_the_page():
+    inside = "<article><p>Real words.</p><form><p>Write to us</p></form></article>"
+    assert html_text.main_text(f"<body><form id='all'><p>Sign in</p>{inside}</form></body>") == "Real words."
+
+
+@pytest.mark.parametrize("damage", ["<a ", "</div ", "<script></script "])
+def test_damaged_pages_take_linear_time(damage):
+    begin = time.process_time()
+    html_text.read_blocks("<p>one > two</p>" + damage * 200_000)  # minutes if each tag were searched to the page's end
+    assert time.process_time() - begin < 10
+
+
+def test_text_behind_an_open_comment_is_hidden():
+    assert html_text.main_text("<article><p>Shown.</p><!-- not <b>this</b> one") == "Shown."
+    assert html_text.main_text("<article><p>Shown.</p><!-- nor this") == "Shown."
+
+
 def test_pages_without_markup_or_content(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain &lt; text", "x"), (4, "<p>a<p title='>", "x")],
                                   "page_id bigint, html string, text string")
