@@ -1,10 +1,10 @@
 """Exact search for the nearest vectors by tiled matrix products.
 
-Candidates are dealt out to shards of a few thousand vectors. Queries visit
-every shard, and each batch of them makes one matrix product with the shard, of
-which only the best few candidates per query are kept. The lists of a query
-are then merged in groups, and the groups again, so no task gathers more than a
-bounded number of them.
+Candidates are dealt out to shards as large as a task can hold, as every query
+visits every shard. There, each batch of queries makes a matrix product with one
+tile of the shard after the other, of which only the best few candidates per
+query are kept and merged. The lists of a query are then merged in groups, and
+the groups again, so no task gathers more than a bounded number of them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUERY_ROWS = 512
-SHARD_ROWS = 4096
+TILE_ROWS = 4096
+SHARD_BYTES = 64 << 20
 FAN_IN = 64
 # Doubles hold integers exactly up to here.
 EXACT = float(1 << 53)
@@ -54,44 +55,69 @@ def best_in_tile(queries: np.ndarray, query_ids: np.ndarray, cells: np.ndarray,
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def best_per_query(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, ...]:
+    """Merge lists of (query id, id, score) into the ``k`` best per query."""
+    queries, ids, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((ids, ~scores, queries))
+    queries, ids, scores = queries[order], ids[order], scores[order]
+    keep = np.ones(len(queries), bool)
+    keep[k:] = queries[k:] != queries[:-k]  # the k-th row before belongs to another query
+    return queries[keep], ids[keep], scores[keep]
+
+
+def shard_count(rows: int, length: int, cores: int) -> int:
+    """As few shards as fit ``SHARD_BYTES`` each, but no fewer than keep all cores busy with whole tiles."""
+    return max(1, -(-rows * length * 8 // SHARD_BYTES), min(cores, -(-rows // TILE_ROWS)))
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` candidates of highest inner product for each query: ``query_id, rank, vec_id, score``.
 
     Both tables have ``vec_id`` and ``cells`` (``array<bigint>``); rows where
     either is null take no part. Vectors are compared with those of equal
     length. A candidate with the query's own id is skipped, ties go to the
-    smaller id, and a query with fewer candidates gets all of them. The result
-    is exact as long as inner products fit 64 bits.
+    smaller id, and a query with fewer candidates gets all of them. If rows
+    share an id and a length, only the first of their vectors in array order
+    counts. The result is exact as long as inner products fit 64 bits.
     """
     length = F.size("cells").alias("length")
     queries, candidates = (t.where("vec_id IS NOT NULL AND cells IS NOT NULL").select("vec_id", "cells", length)
                            for t in (queries, candidates))
-    shards = max(1, -(-candidates.count() // SHARD_ROWS))
+    rows, longest = candidates.agg(F.count("*"), F.max("length")).first()
+    shards = shard_count(rows, longest or 1, candidates.sparkSession.sparkContext.defaultParallelism)
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     visits = candidates.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"),
                                F.lit(False).alias("asks"), "*").unionByName(
         queries.select(every_shard.alias("shard"), F.lit(True).alias("asks"), "*"))
-    visits = visits.repartition("length", "shard").sortWithinPartitions("length", "shard", "asks", "vec_id")
+    visits = visits.repartition("length", "shard").sortWithinPartitions("length", "shard", "asks", "vec_id", "cells")
 
     def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, held, ready = None, [], None
+        at, held, ready, last = None, [], None, np.full((4, 1), -1)
         for part in parts:
             keys = np.stack([part.column(c).to_numpy(zero_copy_only=False).astype(np.int64)
-                             for c in ("length", "shard", "asks")])
+                             for c in ("length", "shard", "asks", "vec_id")])
+            first = (keys != np.hstack([last, keys[:, :-1]])).any(axis=0)  # not a repeated id
+            part, keys, last = part.filter(pa.array(first)), keys[:, first], keys[:, -1:]
+            if not part.num_rows:
+                continue
+            keys = keys[:3]
             ends = np.append(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, part.num_rows)
             for start, end in zip(np.append(0, ends[:-1]), ends, strict=True):
                 length, shard, asks = keys[:, start].tolist()
                 if (length, shard) != at:
                     at, held, ready = (length, shard), [], None
-                for row in range(start, end, QUERY_ROWS if asks else SHARD_ROWS):
-                    some = part.slice(row, min(end - row, QUERY_ROWS if asks else SHARD_ROWS))
+                for row in range(start, end, QUERY_ROWS if asks else TILE_ROWS):
+                    some = part.slice(row, min(end - row, QUERY_ROWS if asks else TILE_ROWS))
                     ids = some.column("vec_id").to_numpy()
                     cells = some.column("cells").flatten().to_numpy().reshape(len(ids), length)
                     if not asks:
                         held.append((ids, cells))
                     elif held:
                         ready = ready or tuple(np.concatenate(x) for x in zip(*held, strict=True))
-                        found = best_in_tile(cells, ids, ready[1], ready[0], k)
+                        held = held[:1]  # the rows are in ``ready`` now
+                        found = best_per_query([
+                            best_in_tile(cells, ids, ready[1][tile:tile + TILE_ROWS], ready[0][tile:tile + TILE_ROWS], k)
+                            for tile in range(0, len(ready[0]), TILE_ROWS)], k)
                         yield pa.RecordBatch.from_arrays(
                             [*map(pa.array, found), pa.array(np.full(len(found[0]), shard))],
                             names=["query_id", "vec_id", "score", "list"])

@@ -228,14 +228,17 @@ def test_repeated_vector_ids_count_once(spark):
     assert [found[i].component_id for i in (1, 2, 3)] == [1, 1, 1 if third else 3]
 
 
-def test_top_k_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(topk, "SHARD_ROWS", 16)
+@pytest.mark.parametrize("shard_bytes", [16 * 32, 100 * 32, 1 << 20])
+def test_top_k_equals_brute_force(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(topk, "TILE_ROWS", 16)
+    monkeypatch.setattr(topk, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(topk, "FAN_IN", 3)
     rng = np.random.default_rng(4)
     rows: list = [(i, rng.integers(-2, 3, 4).astype(float).tolist()) for i in range(300)]
     rows += [(300, None), (301, [1.0, None, 0.0, 0.0]), (302, [float("nan")] * 4), (303, [float("-inf")] * 4)]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").select(
         "vec_id", topk.scaled_cells(256).alias("cells"))
+    table = table.unionByName(table.where("vec_id < 120"))  # rows delivered twice count once
     found = defaultdict(list)
     for r in topk.top_k(table.where("vec_id % 50 = 0"), table, 5).orderBy("query_id", "rank").collect():
         found[r.query_id].append((r.vec_id, r.score))
@@ -246,6 +249,13 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert set(found) == set(range(0, 300, 50))
 
 
+def test_shards_are_as_few_as_memory_allows():
+    assert topk.shard_count(0, 1, 8) == 1
+    assert topk.shard_count(10_000, 64, 8) == 3           # whole tiles
+    assert topk.shard_count(100_000, 64, 8) == 8          # one for each core
+    assert topk.shard_count(1_000_000_000, 64, 8) == 7630  # 64 MB each
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="page">
 <header><h2>Site</h2></header><nav><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul></nav>
 <div class="cookie-notice">We use cookies.</div>%s<div id="comments"><p>First comment, quite a long one, nice article.</div>
