@@ -154,9 +154,16 @@ def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
+def committed_batch(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The committed directory of one batch, found without listing the others."""
+    fs, pattern = _hadoop_fs(spark, f"{root.rstrip('/')}/b{batch_id:012d}-*/{_MARKER}")
+    found = fs.globStatus(pattern)
+    return f"{root.rstrip('/')}/{found[0].getPath().getParent().getName()}" if found else None
+
+
 def write_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> str | None:
     """Write one micro-batch's tables and commit them, unless that batch is already committed."""
-    if batch_id in committed_batches(spark, root):
+    if committed_batch(spark, root, batch_id):
         return None
     target = batch_dir(root, batch_id)
     for name, df in tables.items():

@@ -1,0 +1,60 @@
+"""Keys that can be taken once, kept in the keyed state of a stream.
+
+A patient's national ID number and an appointment's number belong to whoever
+enters them first. The stream remembers every key taken so far, beginning with
+those stored before it started, so a micro-batch costs as much as its own
+entries and never reads the stored tables again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+# Keyed state with values per key needs this store.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+
+class TakenKeys(StatefulProcessor):
+    """Adds to each entry whether an earlier micro-batch took its key, and takes it for an eligible one.
+
+    Entries pass through one by one, so a key typed by many of them needs no
+    memory. Which entry of the same micro-batch comes first is left to the batch.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.taken = handle.getValueState("taken", "taken boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        taken, eligible = self.taken.exists(), False
+        for row in rows:
+            eligible = eligible or row["_eligible"]
+            yield Row(**row.asDict(), _stored=taken or None)
+        if eligible and not taken:
+            self.taken.update((True,))
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.taken.update((True,))
+
+    def close(self) -> None:
+        pass
+
+
+def with_taken_keys(entries: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Streamed ``entries`` without repeated ``seq``, with ``_stored``: true if ``key`` was taken before, else null.
+
+    ``entries`` has a boolean ``_eligible`` that says whether an entry may take its
+    key. Keys in column ``key`` of ``stored`` are taken from the start. An entry
+    without a key takes none.
+    """
+    no_key = F.concat(F.lit("#"), F.col("seq").cast("string"))
+    keyed = entries.dropDuplicates(["seq"]).withColumn("_key", F.coalesce(F.col(key).cast("string"), no_key))
+    taken = stored.select(F.col(key).cast("string").alias("_key")).where("_key IS NOT NULL").distinct()
+    schema = StructType([*keyed.schema.fields, StructField("_stored", BooleanType())])
+    return keyed.groupBy("_key").transformWithState(
+        TakenKeys(), schema, "Append", "None", initialState=taken.groupBy("_key")).drop("_key")

@@ -1,8 +1,9 @@
 """Continuous intake and fact maintenance with Structured Streaming.
 
 Each stream reads a feed (or the appointment table) with its declared schema
-and hands every micro-batch to ``foreachBatch``, which runs the same batch job
-as the non-streaming version against what earlier batches already stored.
+and hands every micro-batch to ``foreachBatch``, which runs the same plan as the
+non-streaming job. What earlier entries took, such as a patient's national ID
+number, is in the stream's keyed state.
 Every micro-batch writes its outputs into a directory committed under its
 batch id, and a batch that is already committed is skipped. With Spark's
 checkpointed offsets this makes the sinks exactly-once: after a stop and a
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -33,12 +34,15 @@ from pyspark.sql.types import (
 )
 
 from policlinica.functions.dates import utc_date, ymd_to_date
-from policlinica.operators.cache import cache_scope, persist
+from policlinica.operators.cache import cache_scope, persist, stored
+from policlinica.operators.keys import max_key
+from policlinica.operators.keysets import key_bitmaps, with_membership
 from policlinica.operators.merge import latest_per_key
 from policlinica.plans import intake, warehouse
 from policlinica.schemas import ALL_SCHEMAS, CITA, FICHA_CONSULTA, HECHOS_CITAS, PACIENTE, PERSONA
 from policlinica.sources import store
 from policlinica.sources.tables import Source, table_path
+from policlinica.streaming.claims import STATE_STORE, with_taken_keys
 
 PATIENT_OUTCOMES = StructType([
     StructField("seq", LongType()), StructField("reject_reason", StringType()),
@@ -86,19 +90,25 @@ def _stored(spark: SparkSession, root: str, name: str, schema: StructType) -> Da
     return store.read_batches(spark, root, name, schema).drop("_batch")
 
 
-def _new_entries(spark: SparkSession, root: str, batch: DataFrame, outcomes_schema: StructType) -> DataFrame:
-    """Rows of a micro-batch whose ``seq`` no earlier batch registered (redelivered copies drop out).
+def _last_ids(spark: SparkSession, root: str, batch_id: int) -> Row:
+    """The last IDs given before a micro-batch: what the batch before it noted, or the start of the stream."""
+    before = store.committed_batch(spark, root, batch_id - 1) if batch_id else None
+    path = before or store.current_version(spark, f"{root}/base")
+    return spark.read.parquet(f"{path}/last_ids").first()
 
-    Entries arrive in ``seq`` order, so only earlier outcomes with a ``seq`` at
-    least the batch's smallest can match; that filter reaches the Parquet
-    statistics and skips the files of older batches.
-    """
-    batch = persist(batch)
-    low = batch.agg(F.min("seq")).first()[0]
-    if low is None:
-        return batch
-    done = _stored(spark, root, "outcomes", outcomes_schema).select("seq").where(F.col("seq") >= F.lit(low))
-    return persist(batch.join(done, "seq", "left_anti"))
+
+def _start_with_claims(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                       available_now: bool) -> StreamingQuery:
+    """Start a stream that keeps taken keys; the settings of its state store hold for this stream alone."""
+    conf = stream.sparkSession.conf
+    before = {name: conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        conf.set(name, value)
+    try:
+        return _start(stream, process, checkpoint, available_now)
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
 
 
 # --------------------------------------------------------------------------- patients
@@ -106,27 +116,33 @@ def _new_entries(spark: SparkSession, root: str, batch: DataFrame, outcomes_sche
 
 def start_patient_registration(src: Source, feed: DataFrame, root: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
-    """Register a streamed patient feed batch by batch into committed batch outputs under ``root``."""
+    """Register a streamed patient feed batch by batch into committed batch outputs under ``root``.
+
+    The stored patients are read once, when the stream first starts.
+    """
     spark = src.spark
+    if store.current_version(spark, f"{root}/base") is None:
+        last = spark.range(1).select(F.lit(max_key(src.persona, "id_persona")).cast("long").alias("id_persona"),
+                                     F.lit(max_key(src.paciente, "id_paciente")).cast("long").alias("id_paciente"))
+        store.write_version(spark, f"{root}/base", {"last_ids": last})
+    entries = with_taken_keys(intake.typed_patients(feed), intake.patient_taken_ruts(src), "_rut_norm")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in store.committed_batches(spark, root):
+        if store.committed_batch(spark, root, batch_id):
             return
         with cache_scope():
-            entries = _new_entries(spark, root, batch, PATIENT_OUTCOMES)
-            current = src.with_tables(
-                lote_pacientes=entries,
-                persona=src.persona.unionByName(_stored(spark, root, "persona", PERSONA)),
-                paciente=src.paciente.unionByName(_stored(spark, root, "paciente", PACIENTE)),
-            )
-            outcomes = persist(intake.register_patients(current))
+            last = _last_ids(spark, root, batch_id)
+            # Stored, as the state must see each entry once however often the rows are read.
+            outcomes = persist(intake.patient_outcomes(stored(batch), last.id_persona, last.id_paciente))
             store.write_batch(spark, root, batch_id, {
                 "outcomes": outcomes,
                 "persona": intake.new_persona_rows(outcomes),
                 "paciente": intake.new_paciente_rows(outcomes),
+                "last_ids": outcomes.agg(*(F.greatest(F.max(c), F.lit(last[c])).alias(c)
+                                           for c in ("id_persona", "id_paciente"))),
             })
 
-    return _start(feed, process, checkpoint, available_now)
+    return _start_with_claims(entries, process, checkpoint, available_now)
 
 
 def registered_patients(spark: SparkSession, root: str) -> DataFrame:
@@ -139,31 +155,42 @@ def registered_patients(spark: SparkSession, root: str) -> DataFrame:
 
 def start_appointment_registration(src: Source, feed: DataFrame, root: str, checkpoint: str,
                                    available_now: bool = True) -> StreamingQuery:
-    """Register a streamed booking feed batch by batch, with per-day counts of outcomes."""
-    spark = src.spark
+    """Register a streamed booking feed batch by batch, with per-day counts of outcomes.
+
+    The stored tables are read once, when the stream first starts. From then on
+    patients and doctors are looked up in bitmaps of their IDs.
+    """
+    spark, base = src.spark, f"{root}/base"
+    if store.current_version(spark, base) is None:
+        last = spark.range(1).select(
+            F.lit(max_key(src.ficha_consulta, "id_ficha_consulta")).cast("long").alias("id_ficha_consulta"))
+        store.write_version(spark, base, {"last_ids": last, "patients": key_bitmaps(src.paciente, "id_paciente"),
+                                          "doctors": key_bitmaps(src.doctores, "id_doctor")})
+    day = feed.select("*", utc_date("recibido").alias("recibido_dia"))
+    entries = intake.typed_appointments(day, "recibido_dia")
+    entries = with_membership(entries, "_id_paciente", store.read_current(spark, base, "patients"), "_pat")
+    entries = with_membership(entries, "_id_doctor", store.read_current(spark, base, "doctors"), "_doc")
+    entries = with_taken_keys(intake.checked_appointments(entries), src.cita.select(F.col("id_cita").alias("_id_cita")),
+                              "_id_cita")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in store.committed_batches(spark, root):
+        if store.committed_batch(spark, root, batch_id):
             return
         with cache_scope():
-            entries = _new_entries(spark, root, batch, APPOINTMENT_OUTCOMES)
-            current = src.with_tables(
-                lote_citas=entries,
-                ficha_consulta=src.ficha_consulta.unionByName(
-                    _stored(spark, root, "ficha_consulta", FICHA_CONSULTA)),
-                cita=src.cita.unionByName(_stored(spark, root, "cita", CITA)),
-            )
-            outcomes = persist(intake.register_appointments(current))
-            days = intake.distinct_entries(entries).select("seq", utc_date("recibido").alias("recibido_dia")).join(
+            last, entries = _last_ids(spark, root, batch_id), stored(batch)
+            outcomes = persist(intake.appointment_outcomes(entries, last.id_ficha_consulta))
+            days = entries.select("seq", "recibido_dia").join(
                 outcomes.select("seq", F.col("reject_reason").isNull().alias("accepted")), "seq")
             store.write_batch(spark, root, batch_id, {
                 "outcomes": outcomes,
                 "ficha_consulta": intake.new_ficha_rows(outcomes),
                 "cita": intake.new_cita_rows(outcomes),
                 "entry_days": days,
+                "last_ids": outcomes.agg(F.greatest(F.max("id_ficha_consulta"), F.lit(last.id_ficha_consulta)).alias(
+                    "id_ficha_consulta")),
             })
 
-    return _start(feed, process, checkpoint, available_now)
+    return _start_with_claims(entries, process, checkpoint, available_now)
 
 
 def registered_appointments(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +227,7 @@ def start_fact_maintenance(src: Source, appointments: DataFrame, root: str, chec
     costs = persist(warehouse.doctor_costs(src))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in store.committed_batches(spark, root):
+        if store.committed_batch(spark, root, batch_id):
             return
         with cache_scope():
             batch = persist(batch)
@@ -258,7 +285,7 @@ def start_total_maintenance(src: Source, changes: DataFrame, root: str, checkpoi
             "shares": shares.repartitionByRange("cita_id").sortWithinPartitions("cita_id"), "totals": _summed(shares)})
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in store.committed_batches(spark, root):
+        if store.committed_batch(spark, root, batch_id):
             return
         with cache_scope():
             latest = persist(latest_per_key(batch.drop("recibido"), "id_cita", "seq"))

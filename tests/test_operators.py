@@ -12,6 +12,7 @@ from policlinica.operators.cooccurrence import pair_cooccurrence
 from policlinica.operators.graph import connected_components
 from policlinica.operators.joins import salted_pair_join
 from policlinica.operators.keys import assign_keys, assign_keys_above
+from policlinica.operators.keysets import key_bitmaps, with_membership
 from policlinica.operators.merge import KeyCollisionError, append_rows, insert_missing, upsert
 
 SCHEMA = "k long, a string, b string, o long"
@@ -146,3 +147,12 @@ def test_assign_keys_on_empty_and_single_range_input(spark):
     assert assign_keys(empty, "seq", 7, "id").count() == 0
     one = spark.createDataFrame([(5,)], "seq long")
     assert [r.id for r in assign_keys(one, "seq", 7, "id", ranges=1).collect()] == [8]
+
+
+def test_key_bitmaps_hold_exactly_the_stored_keys(spark):
+    stored = [0, 1, 7, 8, 32767, 32768, 32769, 70_000, 5_000_000_000]
+    asked = sorted({k + d for k in stored for d in (-1, 0, 1, 8)} | {123_456}) + [None]
+    bitmaps = key_bitmaps(spark.createDataFrame([(k,) for k in [*stored, 7, None]], "k bigint"), "k")
+    found = with_membership(spark.createDataFrame([(k,) for k in asked], "q bigint"), "q", bitmaps, "known").collect()
+    assert len(found) == len(asked)
+    assert {r.q: r.known for r in found} == {k: True if k in stored else None for k in asked}
