@@ -3,7 +3,9 @@
 A page is read as a row of text blocks. Each block has a cost for being called
 content and one for being called boilerplate, from its place in the page, its
 names, its length and its share of links. Neighbouring blocks, and blocks with
-the same parent element, pay when they are told apart. The cheapest labelling
+the same parent element, pay when they are told apart, and neighbours under one
+parent pay for both. So a link between two paragraphs of an article stays, and
+a word between the links of a menu goes. The cheapest labelling
 of all blocks together is a minimum cut: the costs become edges to the two
 terminals, the bonds edges between blocks, and a maximum flow finds the cut
 (after Boykov, Veksler and Zabih, "Fast Approximate Energy Minimization via
@@ -57,8 +59,9 @@ PLACES = {"area", "bar", "block", "bottom", "box", "button", "buttons", "contain
           "list", "page", "posts", "primary", "right", "secondary", "section", "site", "top", "wrap", "wrapper"}
 NAME_COST = {"content": 2.0, "boilerplate": -9.0}
 
-# Bonds between blocks, weaker than a clear sign on either side.
-NEXT_BOND, SIBLING_BOND = 0.6, 0.6
+# Bonds between blocks. Those on both sides of a block together outweigh what its length and links say, but never
+# what an element's name says.
+NEXT_BOND, SIBLING_BOND = 0.6, 0.7
 
 
 @dataclass
@@ -200,7 +203,7 @@ def main_text(page: str | None) -> str:
             graph.add(node, 1, -sign)
         if node > 2:
             graph.add(node - 1, node, NEXT_BOND, NEXT_BOND)
-        if (sibling := last_child.get(block.parent, node - 1)) != node - 1:
+        if sibling := last_child.get(block.parent):
             graph.add(sibling, node, SIBLING_BOND, SIBLING_BOND)
         last_child[block.parent] = node
     graph.push()

@@ -307,6 +307,17 @@ def test_text_behind_an_open_comment_is_hidden():
     assert html_text.main_text("<article><p>Shown.</p><!-- nor this") == "Shown."
 
 
+def test_neighbours_decide_about_blocks_that_look_wrong_alone(monkeypatch):
+    prose = "The river rose again on Monday, and the old bridge was closed to all traffic. " * 4
+    page = (f"<body><div><p><a href=/>Home</a><p>and<p><a href=/n>News</a><p><a href=/c>Contact</a></div>"
+            f"<div><p>{prose}<p><a href=/r>Read the whole report</a><p>{prose}</div></body>")
+    text = prose.strip()
+    assert html_text.main_text(page) == f"{text}\n\nRead the whole report\n\n{text}"
+    monkeypatch.setattr(html_text, "NEXT_BOND", 0)
+    monkeypatch.setattr(html_text, "SIBLING_BOND", 0)
+    assert html_text.main_text(page) == f"and\n\n{text}\n\n{text}"
+
+
 def test_pages_without_markup_or_content(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain &lt; text", "x"), (4, "<p>a<p title='>", "x")],
                                   "page_id bigint, html string, text string")
