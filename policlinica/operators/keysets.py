@@ -6,9 +6,16 @@ take about 125 MB, and a lookup moves neither the rows nor their other columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policlinica.operators.cache import persist
+
+# Up to 32 MB of bitmaps are sent to every executor; larger sets are joined by their buckets.
+BROADCAST_BUCKETS = 8192
+
 
 def key_bitmaps(rows: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of ``key`` as ``bucket, bits``; summed up before they are shuffled."""
@@ -26,3 +33,12 @@ def with_membership(rows: DataFrame, key: str, bitmaps: DataFrame, flag: str) ->
     sets = bitmaps.select(F.col("bucket").alias("_bucket"), F.col("bits").alias("_bits"))
     return rows.join(sets, F.bitmap_bucket_number(value) == F.col("_bucket"), "left").withColumn(
         flag, F.when(found, F.lit(True))).drop("_bucket", "_bits")
+
+
+def key_sets(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, DataFrame]:
+    """The bitmaps of many tables' keys, given as ``{name: (rows, key)}``, each computed once."""
+    sets = persist(reduce(DataFrame.unionByName, (
+        key_bitmaps(rows, key).withColumn("name", F.lit(name)) for name, (rows, key) in tables.items())))
+    buckets = {r["name"]: r["count"] for r in sets.groupBy("name").count().collect()}
+    one = {name: sets.where(F.col("name") == name).drop("name") for name in tables}
+    return {name: F.broadcast(s) if buckets.get(name, 0) <= BROADCAST_BUCKETS else s for name, s in one.items()}

@@ -2,7 +2,7 @@
 
 Parquet enforces no keys, references or lengths, so the constraints the
 operational schema declares are checked here as jobs over whole tables: key
-checks are group counts, reference checks are anti joins against the parent
+checks are group counts, references are looked up in bitmaps of the parent
 keys, lengths are conditional counts within one scan per table.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from policlinica.functions import rut_body, strip, ymd_to_date
 from policlinica.functions.rut import rut_check_ok
 from policlinica.operators.cache import persist
+from policlinica.operators.keysets import key_sets, with_membership
 from policlinica.schemas import MAX_LENGTHS, PERSONA_CONFORMED, PRIMARY_KEYS, REFERENCES, SOURCE_SCHEMAS
 from policlinica.sources import store
 from policlinica.sources.tables import Source, conform
@@ -25,36 +26,28 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _dangling(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``column`` names no ``parent_key`` (an anti join)."""
-    keys = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-
-
-def _parent_keys(parent: DataFrame, parent_key: str, column: str, flag: str) -> DataFrame:
-    return (
-        parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-        .withColumn(flag, F.lit(True))
-    )
+def _parent_keys(tables: dict[str, DataFrame], references: list) -> dict[str, DataFrame]:
+    """Bitmaps of the keys that the references point at, by parent table."""
+    return key_sets({r.parent: (tables[r.parent], r.parent_key) for r in references})
 
 
 def _total(c) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
 
-def _table_audit(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def _table_audit(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """One pass over a table: key, reference and length violations as one row of counts.
 
-    References become left joins to the distinct parent keys; the table is then
+    References are looked up in bitmaps of the parents' keys; the table is then
     grouped once by its key, and the group counts fold into the final row.
     """
     key = PRIMARY_KEYS[name]
     limits = MAX_LENGTHS.get(name, {})
     refs = [r for r in REFERENCES if r.table == name and r.declared]
-    # Only whether a text is too long goes into the joins, not the text.
+    # Only whether a text is too long is shuffled, not the text.
     rows = df.select(*{key, *(r.column for r in refs)}, *((F.length(c) > limit).alias(f"_long_{c}") for c, limit in limits.items()))
     for i, ref in enumerate(refs):
-        rows = rows.join(_parent_keys(tables[ref.parent], ref.parent_key, ref.column, f"_fk{i}"), ref.column, "left")
+        rows = with_membership(rows, ref.column, parents[ref.parent], f"_fk{i}")
     metrics = [F.count(F.lit(1)).alias("n")]
     metrics += [F.count_if(f"_long_{c}").alias(f"len_{c}") for c in limits]
     metrics += [F.count_if(F.col(r.column).isNotNull() & F.col(f"_fk{i}").isNull()).alias(f"fk_{i}")
@@ -86,7 +79,8 @@ def audit_constraints(src: Source) -> DataFrame:
     patient has no declared reference and is not checked.
     """
     tables = src.operational()
-    return _union([_table_audit(name, df, tables) for name, df in tables.items()])
+    parents = _parent_keys(tables, [r for r in REFERENCES if r.declared])
+    return _union([_table_audit(name, df, parents) for name, df in tables.items()])
 
 
 def dangling_references(src: Source) -> DataFrame:
@@ -96,10 +90,11 @@ def dangling_references(src: Source) -> DataFrame:
     which the warehouse loads rely on.
     """
     tables = src.operational()
-    parts = []
+    parents, parts = _parent_keys(tables, REFERENCES), []
     for ref in REFERENCES:
         key = PRIMARY_KEYS[ref.table]
-        bad = _dangling(tables[ref.table], ref.column, tables[ref.parent], ref.parent_key)
+        rows = tables[ref.table].select(*{key, ref.column}).where(F.col(ref.column).isNotNull())
+        bad = with_membership(rows, ref.column, parents[ref.parent], "_known").where("_known IS NULL")
         parts.append(bad.select(F.lit(ref.table).alias("table_name"), F.lit(ref.column).alias("column_name"),
                                 F.col(key).cast("long").alias("row_id"), F.col(ref.column).cast("long").alias(
                                     "ref_value")))
