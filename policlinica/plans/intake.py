@@ -260,8 +260,8 @@ def patient_outcomes(entries: DataFrame, last_persona: int, last_paciente: int)
     )
 
 
-def typed_appointments(feed: DataFrame, *others: str) -> DataFrame:
-    """The stored form of every typed booking, and the columns ``others`` as they are."""
+def typed_appointments(feed: DataFrame) -> DataFrame:
+    """The stored form of every typed booking."""
     return feed.select(
         "seq",
         V.id_value("id_cita").alias("_id_cita"),
@@ -270,7 +270,6 @@ def typed_appointments(feed: DataFrame, *others: str) -> DataFrame:
         V.appointment_day_key("fecha").alias("_fecha"),
         V.status_value("estado").alias("_estado"),
         strip("motivo").alias("_motivo"),
-        *others,
     )
 
 
