@@ -175,9 +175,16 @@ def _length_ok(values: dict[str, str], limits: dict[str, int]) -> F.Column:
     return ok
 
 
-def typed_patients(feed: DataFrame) -> DataFrame:
-    """The stored form of every typed registration, with the first check it fails besides those of the RUT."""
-    entries = feed.select(
+def register_patients(src: Source) -> DataFrame:
+    """Validate the patient feed and number accepted entries; one outcome row per ``seq``.
+
+    Checks, in order: 'rut', 'rut_taken', 'nombre', 'apellido',
+    'fecha_nacimiento', 'telefono', 'length'. Accepted rows carry the stored
+    values (RUT stripped with its case, names stripped, birth date as a date,
+    phone without spaces or hyphens, address stripped) and new ``id_persona``
+    and ``id_paciente`` values; rejected rows carry only their reason.
+    """
+    entries = persist(distinct_entries(src.lote_pacientes).select(
         "seq",
         V.rut_value("rut").alias("_rut_norm"),
         strip("rut").alias("_rut"),
@@ -186,66 +193,42 @@ def typed_patients(feed: DataFrame) -> DataFrame:
         V.birth_date_value("fecha_nacimiento").alias("_nacimiento"),
         V.phone_value("telefono").alias("_telefono"),
         strip("direccion").alias("_direccion"),
-    )
+    ))
+    stored = src.paciente.select(F.upper(strip("rut")).alias("_rut_norm"))
+    entries = entries.join(_stored_hits(stored, entries, "_rut_norm"), "_rut_norm", "left")
     lengths = _length_ok(
         {"rut": "_rut", "nombre": "_nombre", "apellido": "_apellido", "telefono": "_telefono",
          "direccion": "_direccion"},
         PATIENT_MAX_LENGTHS,
     )
-    return _with_failure(entries, "_rut_norm", [
+    others = [
         ("nombre", F.col("_nombre").isNotNull()),
         ("apellido", F.col("_apellido").isNotNull()),
         ("fecha_nacimiento", F.col("_nacimiento").isNotNull()),
         ("telefono", F.col("_telefono").isNotNull()),
         ("length", lengths),
-    ])
-
-
-def _with_failure(entries: DataFrame, key: str, checks: list[tuple[str, F.Column]]) -> DataFrame:
-    """Add ``_failure``, the first of ``checks`` that fails, and ``_eligible``: the entry may take its ``key``."""
-    return entries.withColumn("_failure", V.first_failure(checks)).withColumn(
-        "_eligible", F.col(key).isNotNull() & F.col("_failure").isNull())
-
-
-def _with_reason(entries: DataFrame, key: str, name: str) -> DataFrame:
-    """Add ``reject_reason``; of the eligible entries with the same free ``key``, the first by ``seq`` takes it."""
-    claims = _first_claims(entries.withColumn("_claims", F.col("_eligible") & F.col("_stored").isNull()), key, "_claims")
-    free = F.col("_stored").isNull() & ~F.coalesce(F.col("_claim_seq") < F.col("seq"), F.lit(False))
-    return persist(entries.join(claims, key, "left").withColumn("reject_reason", F.coalesce(
-        V.first_failure([(name, F.col(key).isNotNull()), (f"{name}_taken", free)]), "_failure")))
-
-
-def patient_taken_ruts(src: Source) -> DataFrame:
-    """RUTs of stored patients in the form in which typed ones are compared."""
-    return src.paciente.select(F.upper(strip("rut")).alias("_rut_norm"))
-
-
-def register_patients(src: Source) -> DataFrame:
-    """Validate the patient feed and number accepted entries; one outcome row per ``seq``.
-
-    Checks, in order: 'rut', 'rut_taken', 'nombre', 'apellido',
-    'fecha_nacimiento', 'telefono', 'length'. Accepted rows carry the stored
-    values (RUT stripped with its case, names stripped, birth date as a date,
-    phone without spaces or hyphens, address stripped) and new ``id_persona``
-    and ``id_paciente`` values; rejected rows carry only their reason.
-    """
-    entries = persist(typed_patients(distinct_entries(src.lote_pacientes)))
-    entries = entries.join(_stored_hits(patient_taken_ruts(src), entries, "_rut_norm"), "_rut_norm", "left")
-    return patient_outcomes(entries, max_key(src.persona, "id_persona"), max_key(src.paciente, "id_paciente"))
-
-
-def patient_outcomes(entries: DataFrame, last_persona: int, last_paciente: int) -> DataFrame:
-    """Outcomes of :func:`typed_patients` rows that know in ``_stored`` whether their RUT was taken before.
-
-    New IDs continue from the last ones given.
-    """
-    checked = _with_reason(entries, "_rut_norm", "rut")
+    ]
+    entries = entries.withColumn(
+        "_eligible",
+        F.col("_rut_norm").isNotNull() & F.col("_stored").isNull() & V.first_failure(others).isNull(),
+    )
+    claims = _first_claims(entries, "_rut_norm", "_eligible")
+    checked = persist(entries.join(claims, "_rut_norm", "left").withColumn(
+        "reject_reason",
+        V.first_failure([
+            ("rut", F.col("_rut_norm").isNotNull()),
+            ("rut_taken", F.col("_stored").isNull() & ~F.coalesce(F.col("_claim_seq") < F.col("seq"), F.lit(False))),
+            *others,
+        ]),
+    ))
     accepted = checked.where(F.col("reject_reason").isNull())
     numbered = assign_keys(accepted.select("seq"), "seq", 0, "_rank")
+    base_persona = max_key(src.persona, "id_persona")
+    base_paciente = max_key(src.paciente, "id_paciente")
     ids = numbered.select(
         "seq",
-        (F.col("_rank") + last_persona).alias("id_persona"),
-        (F.col("_rank") + last_paciente).alias("id_paciente"),
+        (F.col("_rank") + base_persona).alias("id_persona"),
+        (F.col("_rank") + base_paciente).alias("id_paciente"),
     )
     acc = F.col("reject_reason").isNull()
     return checked.join(ids, "seq", "left").select(
@@ -260,9 +243,15 @@ def patient_outcomes(entries: DataFrame, last_persona: int, last_paciente: int)
     )
 
 
-def typed_appointments(feed: DataFrame) -> DataFrame:
-    """The stored form of every typed booking."""
-    return feed.select(
+def register_appointments(src: Source) -> DataFrame:
+    """Validate the booking feed and number accepted entries' records; one outcome row per ``seq``.
+
+    Checks, in order: 'id_cita', 'id_cita_taken', 'id_paciente',
+    'paciente_unknown', 'id_doctor', 'doctor_unknown', 'fecha', 'estado',
+    'length'. Accepted rows carry numbers, the ``yyyyMMdd`` day key, the
+    lower-cased status, the stripped reason and a new ``id_ficha_consulta``.
+    """
+    entries = persist(distinct_entries(src.lote_citas).select(
         "seq",
         V.id_value("id_cita").alias("_id_cita"),
         V.id_value("id_paciente").alias("_id_paciente"),
@@ -270,12 +259,20 @@ def typed_appointments(feed: DataFrame) -> DataFrame:
         V.appointment_day_key("fecha").alias("_fecha"),
         V.status_value("estado").alias("_estado"),
         strip("motivo").alias("_motivo"),
+    ))
+    cita_hits = _stored_hits(src.cita.select(F.col("id_cita").alias("_id_cita")), entries, "_id_cita")
+    pat_hits = _stored_hits(
+        src.paciente.select(F.col("id_paciente").alias("_id_paciente")), entries, "_id_paciente"
+    ).withColumnRenamed("_stored", "_pat")
+    doc_hits = _stored_hits(
+        src.doctores.select(F.col("id_doctor").alias("_id_doctor")), entries, "_id_doctor"
+    ).withColumnRenamed("_stored", "_doc")
+    entries = (
+        entries.join(cita_hits, "_id_cita", "left")
+        .join(pat_hits, "_id_paciente", "left")
+        .join(doc_hits, "_id_doctor", "left")
     )
-
-
-def checked_appointments(entries: DataFrame) -> DataFrame:
-    """Bookings that know in ``_pat`` and ``_doc`` whether their patient and doctor exist, with their first failure."""
-    return _with_failure(entries, "_id_cita", [
+    others = [
         ("id_paciente", F.col("_id_paciente").isNotNull()),
         ("paciente_unknown", F.col("_pat")),
         ("id_doctor", F.col("_id_doctor").isNotNull()),
@@ -283,30 +280,23 @@ def checked_appointments(entries: DataFrame) -> DataFrame:
         ("fecha", F.col("_fecha").isNotNull()),
         ("estado", F.col("_estado").isNotNull()),
         ("length", _length_ok({"motivo": "_motivo"}, APPOINTMENT_MAX_LENGTHS)),
-    ])
-
-
-def register_appointments(src: Source) -> DataFrame:
-    """Validate the booking feed and number accepted entries' records; one outcome row per ``seq``.
-
-    Checks, in order: 'id_cita', 'id_cita_taken', 'id_paciente',
-    'paciente_unknown', 'id_doctor', 'doctor_unknown', 'fecha', 'estado',
-    'length'. Accepted rows carry numbers, the ``yyyyMMdd`` day key, the
-    lower-cased status, the stripped reason and a new ``id_ficha_consulta``.
-    """
-    entries = persist(typed_appointments(distinct_entries(src.lote_citas)))
-    for table, key, flag in ((src.cita, "id_cita", "_stored"), (src.paciente, "id_paciente", "_pat"),
-                             (src.doctores, "id_doctor", "_doc")):
-        hits = _stored_hits(table.select(F.col(key).alias(f"_{key}")), entries, f"_{key}")
-        entries = entries.join(hits.withColumnRenamed("_stored", flag), f"_{key}", "left")
-    return appointment_outcomes(checked_appointments(entries), max_key(src.ficha_consulta, "id_ficha_consulta"))
-
-
-def appointment_outcomes(entries: DataFrame, last_ficha: int) -> DataFrame:
-    """Outcomes of :func:`checked_appointments` rows that know in ``_stored`` whether their number was taken before."""
-    checked = _with_reason(entries, "_id_cita", "id_cita")
+    ]
+    entries = entries.withColumn(
+        "_eligible",
+        F.col("_id_cita").isNotNull() & F.col("_stored").isNull() & V.first_failure(others).isNull(),
+    )
+    claims = _first_claims(entries, "_id_cita", "_eligible")
+    checked = persist(entries.join(claims, "_id_cita", "left").withColumn(
+        "reject_reason",
+        V.first_failure([
+            ("id_cita", F.col("_id_cita").isNotNull()),
+            ("id_cita_taken",
+             F.col("_stored").isNull() & ~F.coalesce(F.col("_claim_seq") < F.col("seq"), F.lit(False))),
+            *others,
+        ]),
+    ))
     accepted = checked.where(F.col("reject_reason").isNull()).select("seq")
-    ids = assign_keys(accepted, "seq", last_ficha, "id_ficha_consulta")
+    ids = assign_keys(accepted, "seq", max_key(src.ficha_consulta, "id_ficha_consulta"), "id_ficha_consulta")
     acc = F.col("reject_reason").isNull()
     return checked.join(ids, "seq", "left").select(
         "seq", "reject_reason",
