@@ -10,7 +10,7 @@ import pytest
 
 from policlinica.operators.cooccurrence import pair_cooccurrence
 from policlinica.operators.graph import connected_components
-from policlinica.operators.joins import salted_pair_join
+from policlinica.operators.joins import fan_out_join, salted_pair_join
 from policlinica.operators.keys import assign_keys, assign_keys_above
 from policlinica.operators.keysets import key_bitmaps, with_membership
 from policlinica.operators.merge import KeyCollisionError, append_rows, insert_missing, upsert
@@ -123,6 +123,15 @@ def test_salted_join_keeps_every_pair_once(spark):
     assert sorted(map(tuple, salted.select("k", "v", "w").collect())) == sorted(map(tuple, big.join(small, "k").collect()))
 
 
+def test_fan_out_spreads_the_pairs_of_a_busy_key(spark):
+    big = spark.createDataFrame([(i // 400, i) for i in range(404)] + [(None, 1), (7, 2)], "k long, v long")
+    small = spark.createDataFrame([(0, f"a{i}") for i in range(100)] + [(1, "b"), (None, "c")], "k long, w string")
+    joined = fan_out_join(big, small, "k", "v", pairs_per_task=4_000, pairs_per_share=1_000).select("k", "v", "w")
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, big.join(small, "k").collect()))
+    per_task = joined.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert max(per_task) < 15_000 and sum(n > 0 for n in per_task) > 5  # 40,004 pairs
+
+
 def test_kept_results_leave_nothing_cached(spark, tmp_path):
     from policlinica.operators.cache import cache_scope, persist
 
