@@ -1,11 +1,11 @@
 """Cheap summaries over the full history: distinct counts, quantiles and frequent reasons.
 
-These use Spark's mergeable aggregates, which are built per partition and
-merged after the shuffle, so no group is ever materialized in one task:
-roaring-style bitmaps (``bitmap_construct_agg``) for distinct patients, and
-the Greenwald-Khanna summary (``percentile_approx``) for invoice quantiles.
-A HyperLogLog sketch was tried for distinct patients and rejected: on groups
-of a dozen patients a single register collision is already a 6% error.
+These use aggregates that are built per partition and merged after the
+shuffle, so no group is ever materialized in one task: distinct rows for
+patients, and the Greenwald-Khanna summary (``percentile_approx``) for invoice
+quantiles. Sketches don't suit distinct patients, as most groups are small: in
+a HyperLogLog a dozen patients with a single register collision are already
+off by 6%, and a bitmap takes 4 KB for each patient of such a group.
 """
 
 from __future__ import annotations
@@ -23,19 +23,17 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_patients_by_doctor_month(src: Source) -> DataFrame:
-    """Distinct patients per doctor and month, counted with mergeable bitmaps.
+    """Distinct patients per doctor and month.
 
-    Patient IDs are split into buckets of 32768 IDs; per (doctor, month,
-    bucket) the IDs are OR-ed into a bitmap on the map side, so the shuffle
-    carries at most one small bitmap per group and bucket per task. The bit
-    counts are summed per (doctor, month); the result is exact.
+    A patient's appointments with a doctor in a month are reduced to one narrow
+    row before they are shuffled, and those rows are counted. A task only holds the
+    rows of its own share, however many patients a doctor has; the result is exact.
     """
     appts = dated_appointments(src).select("id_ficha_consulta", "id_doctor", "fecha_date").join(
         owned_records(src), "id_ficha_consulta")
-    keys = ["id_doctor", F.year("fecha_date").alias("anio"), F.month("fecha_date").alias("mes")]
-    per_bucket = appts.groupBy(*keys, F.bitmap_bucket_number("id_paciente").alias("bucket")).agg(
-        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("id_paciente"))).alias("n"))
-    return per_bucket.groupBy("id_doctor", "anio", "mes").agg(F.sum("n").cast("double").alias("patients_est"))
+    seen = appts.select("id_doctor", F.year("fecha_date").alias("anio"), F.month("fecha_date").alias("mes"),
+                        "id_paciente").distinct()
+    return seen.groupBy("id_doctor", "anio", "mes").agg(F.count("id_paciente").cast("double").alias("patients_est"))
 
 
 def approx_invoice_quantiles_by_specialty(src: Source) -> DataFrame:

@@ -69,3 +69,8 @@ def test_appointments_are_not_joined_to_themselves(spark, data_dir, name):
     df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
     joins = [line for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join " in line]
     assert joins and not any("id_cita" in line for line in joins)
+
+
+def test_distinct_patients_move_as_narrow_rows(spark, data_dir):
+    plan = plan_of(jobs.approx_distinct_patients_by_doctor_month(spark, str(data_dir / "sf0.001")))
+    assert "bitmap" not in plan and "SortAggregate" not in plan  # 4 KB a patient in small groups
