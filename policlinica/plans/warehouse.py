@@ -184,10 +184,10 @@ def _appointments_with_record(src: Source) -> DataFrame:
 
 
 def _with_doctor_costs(appointments: DataFrame, src: Source, costs: DataFrame | None = None) -> DataFrame:
-    # One row per doctor: adaptive execution broadcasts it if it is small, and
-    # otherwise splits a busy doctor's partition.
+    # One row of numbers per doctor, so it is sent to the appointments: moving them
+    # instead would bring all of a busy doctor's into one task.
     costs = (doctor_costs(src) if costs is None else costs).withColumnRenamed("doctor_id", "id_doctor")
-    return appointments.join(costs, "id_doctor", "left")
+    return appointments.join(F.broadcast(costs), "id_doctor", "left")
 
 
 def fact_refresh(src: Source, costs: DataFrame | None = None) -> DataFrame:

@@ -74,3 +74,12 @@ def test_appointments_are_not_joined_to_themselves(spark, data_dir, name):
 def test_distinct_patients_move_as_narrow_rows(spark, data_dir):
     plan = plan_of(jobs.approx_distinct_patients_by_doctor_month(spark, str(data_dir / "sf0.001")))
     assert "bitmap" not in plan and "SortAggregate" not in plan  # 4 KB a patient in small groups
+
+
+def test_appointments_are_shuffled_once_for_their_facts(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        plan = plan_of(jobs.fact_refresh(spark, str(data_dir / "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning(id_ficha_consulta") == 2 and "hashpartitioning(id_doctor" not in plan
