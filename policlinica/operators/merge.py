@@ -5,8 +5,10 @@
 * ``upsert`` - insert new keys; on a match overwrite only the update columns
   (with NULL too); never delete; the last duplicate of a key in a batch wins.
 * ``insert_missing`` - insert new keys and leave existing rows alone.
+* ``update_matched`` and ``merge_changes`` - overwrite columns, or upsert, where
+  the key is an integer: rows without a match are told by bitmaps of keys and never moved.
 
-Each is one shuffle join on the key. On a table format with MERGE support,
+The others are one shuffle join on the key. On a table format with MERGE support,
 ``DataFrame.mergeInto`` could replace the join; plain Parquet has none.
 """
 
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policlinica.operators.keysets import key_sets, with_membership
+
 
 class KeyCollisionError(ValueError):
     """Raised when a plain insert would repeat a key."""
@@ -99,3 +103,21 @@ def insert_missing(target: DataFrame, rows: DataFrame, key: str | Sequence[str])
     keys = _keys(key)
     new = rows.select(*target.columns).dropDuplicates(keys).join(target.select(*keys), keys, "left_anti")
     return target.unionByName(new)
+
+
+def update_matched(target: DataFrame, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``target`` with ``columns`` taken from ``rows`` (even NULL) where the integer ``key`` matches.
+
+    Only matched rows are shuffled, and each side brings only the columns that
+    it contributes. ``rows`` is read twice, the first time for its keys.
+    """
+    tagged = with_membership(target, key, key_sets({"named": (rows, key)})["named"], "_named")
+    matched = tagged.where("_named").drop("_named", *columns).join(rows.select(key, *columns), key)
+    return tagged.where("_named IS NULL").select(*target.columns).unionByName(matched.select(*target.columns))
+
+
+def merge_changes(target: DataFrame, rows: DataFrame, key: str, update_cols: Sequence[str] | None = None) -> DataFrame:
+    """The same as :func:`upsert` by an integer ``key``, for ``rows`` that name only a part of ``target``."""
+    columns = [c for c in target.columns if c != key] if update_cols is None else list(update_cols)
+    new = with_membership(rows, key, key_sets({"stored": (target, key)})["stored"], "_stored").where("_stored IS NULL")
+    return update_matched(target, rows, key, columns).unionByName(new.select(*target.columns))

@@ -31,7 +31,15 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from policlinica.functions import english_month_name, normalize_status, ymd_to_date
 from policlinica.operators.cache import stored
-from policlinica.operators.merge import KeyCollisionError, insert_missing, latest_per_key, upsert
+from policlinica.operators.keysets import key_sets, with_membership
+from policlinica.operators.merge import (
+    KeyCollisionError,
+    insert_missing,
+    latest_per_key,
+    merge_changes,
+    update_matched,
+    upsert,
+)
 from policlinica.schemas import (
     DIM_DOCTOR,
     DIM_PACIENTE,
@@ -196,8 +204,12 @@ def fact_refresh(src: Source, costs: DataFrame | None = None) -> DataFrame:
     ``costs`` may pass in ``doctor_costs(src)`` computed earlier (a stream
     computes it once for all micro-batches).
     """
-    rows = _with_doctor_costs(_appointments_with_record(src), src, costs)
-    return rows.select(
+    return _refresh_rows(_appointments_with_record(src), src, costs)
+
+
+def _refresh_rows(appointments: DataFrame, src: Source, costs: DataFrame | None = None) -> DataFrame:
+    """Facts by the refresh rules of appointments that have a ``paciente_id``."""
+    return _with_doctor_costs(appointments, src, costs).select(
         F.col("id_cita").alias("cita_id"),
         F.col("paciente_id").cast("long"),
         F.col("id_doctor").alias("doctor_id"),
@@ -248,18 +260,17 @@ def upsert_fact_rows(target: DataFrame, incoming: DataFrame, order_by: str | Non
 
 def unknown_dimensions(rows: DataFrame, dim_paciente: DataFrame, dim_doctor: DataFrame) -> DataFrame:
     """Add ``reason``: 'unknown_patient' or 'unknown_doctor' if such an ID has no dimension row, else NULL."""
-    pats = dim_paciente.select(F.col("paciente_id").alias("_p"), F.lit(True).alias("_pk"))
-    docs = dim_doctor.select(F.col("doctor_id").alias("_d"), F.lit(True).alias("_dk"))
-    return (
-        rows.join(pats, F.col("paciente_id") == F.col("_p"), "left")
-        .join(docs, F.col("doctor_id") == F.col("_d"), "left")
-        .withColumn(
-            "reason",
-            F.when(F.col("paciente_id").isNotNull() & F.col("_pk").isNull(), F.lit("unknown_patient"))
-            .when(F.col("doctor_id").isNotNull() & F.col("_dk").isNull(), F.lit("unknown_doctor")),
-        )
-        .drop("_p", "_pk", "_d", "_dk")
-    )
+    return _with_reason(rows, key_sets({"dim_paciente": (dim_paciente, "paciente_id"), "dim_doctor": (dim_doctor, "doctor_id")}))
+
+
+def _with_reason(rows: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
+    """:func:`unknown_dimensions` by the key sets of both dimensions."""
+    tagged = with_membership(rows, "paciente_id", known["dim_paciente"], "_pk")
+    return with_membership(tagged, "doctor_id", known["dim_doctor"], "_dk").withColumn(
+        "reason",
+        F.when(F.col("paciente_id").isNotNull() & F.col("_pk").isNull(), F.lit("unknown_patient"))
+        .when(F.col("doctor_id").isNotNull() & F.col("_dk").isNull(), F.lit("unknown_doctor")),
+    ).drop("_pk", "_dk")
 
 
 def quarantine_unknown_dimensions(facts: DataFrame, dim_paciente: DataFrame,
@@ -376,20 +387,52 @@ def refresh_warehouse(src: Source, root: str) -> DataFrame:
     """
     spark = src.spark
     old = read_warehouse(spark, root)
+    patients, doctors = dim_patient(src), dim_doctor(src)
+    keys = key_sets({
+        "patients": (patients, "paciente_id"),
+        "dim_paciente": (patients.select("paciente_id").union(old["dim_paciente"].select("paciente_id")), "paciente_id"),
+        "dim_doctor": (doctors.select("doctor_id").union(old["dim_doctor"].select("doctor_id")), "doctor_id"),
+        "facts": (old["hechos_citas"], "cita_id"),
+    })
+    # All attributes of a patient are overwritten, so only patients who are gone come from the old rows.
+    gone = with_membership(old["dim_paciente"], "paciente_id", keys["patients"], "_now").where("_now IS NULL").drop("_now")
     dims = {
-        "dim_paciente": upsert(old["dim_paciente"], dim_patient(src), "paciente_id"),
-        "dim_doctor": upsert(old["dim_doctor"], dim_doctor(src), "doctor_id"),
+        "dim_paciente": patients.unionByName(gone),
+        "dim_doctor": upsert(old["dim_doctor"], doctors, "doctor_id"),
         "dim_tratamiento": upsert(old["dim_tratamiento"], dim_treatment(src), "tratamiento_id"),
         "dim_tiempo": insert_missing(old["dim_tiempo"], dim_date(src), "fecha_id"),
     }
-    loadable, quarantined = quarantine_unknown_dimensions(
-        fact_refresh(src), dims["dim_paciente"], dims["dim_doctor"]
-    )
-    tables = {**dims, "hechos_citas": upsert_fact_rows(old["hechos_citas"], loadable)}
-    write_warehouse(spark, root, tables, extra={"hechos_citas_quarantine": quarantined})
+    fact, quarantined = _refreshed_fact(src, old["hechos_citas"], keys)
+    write_warehouse(spark, root, {**dims, "hechos_citas": fact}, extra={"hechos_citas_quarantine": quarantined})
     return read_warehouse(spark, root)["hechos_citas"]
 
 
+def _refreshed_fact(src: Source, old: DataFrame, keys: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The stored fact ``old`` upserted from the full source, and the facts quarantined.
+
+    ``keys`` holds the sets of known patients, known doctors and stored facts. A
+    stored fact keeps its patient, so its appointment only needs to have a record
+    of a known one, which a set of records tells without a join. Only the other
+    appointments are joined to their records.
+    """
+    records = with_membership(src.ficha_consulta, "id_paciente", keys["dim_paciente"], "_known").where(
+        "id_paciente IS NULL OR _known")
+    sound = key_sets({"records": (records, "id_ficha_consulta")})["records"]
+    cita = with_membership(src.cita, "id_ficha_consulta", sound, "_sound")
+    cita = with_membership(cita, "id_doctor", keys["dim_doctor"], "_doctor")
+    cita = with_membership(cita, "id_cita", keys["facts"], "_stored").withColumn(
+        "_update", F.expr("_sound IS NOT NULL AND _stored IS NOT NULL AND (id_doctor IS NULL OR _doctor IS NOT NULL)"))
+    updates = _refresh_rows(cita.where("_update").withColumn("paciente_id", F.lit(None)), src)
+    rest = cita.where("NOT _update").select(*src.cita.columns)
+    named = key_sets({"records": (rest, "id_ficha_consulta")})["records"]
+    records = with_membership(src.ficha_consulta, "id_ficha_consulta", named, "_named").where("_named")
+    others = stored(_with_reason(fact_refresh(src.with_tables(cita=rest, ficha_consulta=records)), keys))
+    # Those without a reason against them aren't stored yet, or they would be updates.
+    fact = update_matched(old, updates, "cita_id", FACT_UPDATE_COLUMNS).unionByName(
+        others.where("reason IS NULL").select(*old.columns))
+    return fact.select(*FACT_COLUMNS), others.where("reason IS NOT NULL")
+
+
 def refresh_changed_facts(src: Source, root: str, appointments: DataFrame, doctors: DataFrame | None = None) -> DataFrame:
     """Refresh only the facts that changes affect, with the same result as a full refresh of the fact.
 

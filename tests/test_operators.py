@@ -13,7 +13,14 @@ from policlinica.operators.graph import connected_components
 from policlinica.operators.joins import fan_out_join, salted_pair_join
 from policlinica.operators.keys import assign_keys, assign_keys_above
 from policlinica.operators.keysets import key_bitmaps, with_membership
-from policlinica.operators.merge import KeyCollisionError, append_rows, insert_missing, upsert
+from policlinica.operators.merge import (
+    KeyCollisionError,
+    append_rows,
+    insert_missing,
+    merge_changes,
+    update_matched,
+    upsert,
+)
 
 SCHEMA = "k long, a string, b string, o long"
 
@@ -116,6 +123,16 @@ def test_pair_cooccurrence_against_brute_force(spark):
     assert got == dict(expected)
 
 
+def test_merging_changes_equals_an_upsert_and_moves_only_matched_rows(spark):
+    target = spark.createDataFrame([(1, "a", "b", 1), (2, "c", None, 2), (3, "e", "f", None), (None, "n", "n", 0)], SCHEMA)
+    rows = spark.createDataFrame([(2, None, "y", 9), (3, "z", "z", 8), (40_000, "w", None, 7), (None, "m", "m", 6)], SCHEMA)
+    for columns in (None, ["a", "o"]):
+        merged = merge_changes(target, rows, "k", columns)
+        assert sorted(map(str, merged.collect())) == sorted(map(str, upsert(target, rows, "k", columns).collect()))
+    updated = {r.k: (r.a, r.b, r.o) for r in update_matched(target, rows, "k", ["a"]).collect()}
+    assert updated == {1: ("a", "b", 1), 2: (None, None, 2), 3: ("z", "f", None), None: ("n", "n", 0)}
+
+
 def test_salted_join_keeps_every_pair_once(spark):
     big = spark.createDataFrame([(i % 3, i) for i in range(100)], "k long, v long")
     small = spark.createDataFrame([(0, "a"), (1, "b"), (0, "c")], "k long, w string")
