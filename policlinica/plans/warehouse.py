@@ -471,7 +471,7 @@ def changed_appointments(src: Source) -> DataFrame:
     order of arrival.
     """
     latest = latest_per_key(src.cambios_citas.drop("recibido"), "id_cita", "seq").drop("seq")
-    return upsert(src.cita, latest, "id_cita")
+    return merge_changes(src.cita, latest, "id_cita")
 
 
 def load_visit_durations(src: Source, root: str) -> DataFrame:
