@@ -50,7 +50,7 @@ def new_version(root: str) -> str:
 def write_table(df: DataFrame, version_dir: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write one table into a version directory; refuses to overwrite anything."""
     path = f"{version_dir}/{name}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
