@@ -523,11 +523,7 @@ def repair_stale_facts(src: Source, root: str) -> DataFrame:
         same &= F.col(column).eqNullSafe(F.col(f"{column}_antes"))
     repaired = stored(now.join(before, "cita_id").withColumn(
         "ficha_id", F.when(F.col("ficha_id_antes").isNotNull(), F.col("ficha_id"))).where(~same))
-    new = repaired.select("cita_id", F.struct(*columns).alias("_now"))
-    fact = dw["hechos_citas"].join(new, "cita_id", "left").select(
-        *(F.when(F.col("_now").isNotNull(), F.col(f"_now.{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
-          for c in FACT_COLUMNS))
-    write_warehouse(spark, root, {"hechos_citas": fact})
+    write_warehouse(spark, root, {"hechos_citas": update_matched(dw["hechos_citas"], repaired, "cita_id", columns)})
     return repaired.select("cita_id", *columns, *(f"{c}_antes" for c in columns))
 
 
