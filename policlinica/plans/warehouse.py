@@ -456,7 +456,7 @@ def refresh_changed_facts(src: Source, root: str, appointments: DataFrame, docto
         fact.select("cita_id", _year_key().alias("_old")), "cita_id", "left")
     # A stored fact keeps its day, so it stays in its year. There are as many values as years.
     years = [r[0] for r in places.select(F.coalesce("_old", "_new", F.lit(-1))).distinct().collect()]
-    merged = upsert_fact_rows(fact.where(_year_key().isin(years)).drop("anio"), incoming)
+    merged = merge_changes(fact.where(_year_key().isin(years)).drop("anio"), incoming, "cita_id", FACT_UPDATE_COLUMNS)
     store.write_version(spark, root, {
         YEARS: merged.withColumn("anio", fact_year()), "hechos_citas_quarantine": quarantined,
         "dim_tiempo": insert_missing(dw["dim_tiempo"], date_rows(affected.select(F.col("fecha").alias("fecha_id"))), "fecha_id"),
