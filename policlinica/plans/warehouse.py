@@ -483,11 +483,8 @@ def load_visit_durations(src: Source, root: str) -> DataFrame:
     """
     spark = src.spark
     fact = read_warehouse(spark, root)["hechos_citas"]
-    booked = src.agenda_citas.select(F.col("id_cita").alias("cita_id"), F.col("duracion_min").alias("_minutes"),
-                                     F.lit(True).alias("_booked"))
-    minutes = F.when(F.col("_booked"), F.col("_minutes")).otherwise(F.col("duracion_min"))
-    write_warehouse(spark, root, {"hechos_citas": fact.join(booked, "cita_id", "left").withColumn(
-        "duracion_min", minutes).select(*FACT_COLUMNS)})
+    booked = src.agenda_citas.select(F.col("id_cita").alias("cita_id"), "duracion_min")
+    write_warehouse(spark, root, {"hechos_citas": update_matched(fact, booked, "cita_id", ["duracion_min"])})
     dw = read_warehouse(spark, root)
     per_day = dw["hechos_citas"].groupBy("fecha_id", "doctor_id", "estado").agg(
         F.count("*").alias("n"), F.count("duracion_min").alias("known"), F.sum("duracion_min").alias("minutes"))
