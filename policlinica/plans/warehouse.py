@@ -232,12 +232,10 @@ def fact_keys(src: Source) -> DataFrame:
 
 def fact_initial(src: Source) -> DataFrame:
     """Appointment facts by the first-load rules (see the module docstring)."""
-    patients = src.paciente.select(F.col("id_paciente").alias("paciente_id"))
-    linked = (
-        _appointments_with_record(src.with_tables(cita=src.cita.where(F.col("id_cita") != 0)))
-        .join(patients, "paciente_id", "left_semi")
-    )
-    rows = _with_doctor_costs(linked, src)
+    patients = key_sets({"paciente": (src.paciente, "id_paciente")})["paciente"]
+    records = with_membership(src.ficha_consulta, "id_paciente", patients, "_known").where("_known")
+    linked = src.with_tables(cita=src.cita.where(F.col("id_cita") != 0), ficha_consulta=records)
+    rows = _with_doctor_costs(_appointments_with_record(linked), src)
     multiplier = F.greatest(F.coalesce(F.col("treatments"), F.lit(0)), F.lit(1))
     return rows.select(
         F.col("id_cita").alias("cita_id"),
