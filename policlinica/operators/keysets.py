@@ -6,6 +6,7 @@ take about 125 MB, and a lookup moves neither the rows nor their other columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from policlinica.operators.cache import persist
 
+# Neighbouring keys that are compared as one range.
+RANGE = 4096
+
 # Up to 32 MB of bitmaps are sent to every executor; larger sets are joined by their buckets.
 BROADCAST_BUCKETS = 8192
 
@@ -42,3 +46,30 @@ def key_sets(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, DataFrame]:
     buckets = {r["name"]: r["count"] for r in sets.groupBy("name").count().collect()}
     one = {name: sets.where(F.col("name") == name).drop("name") for name in tables}
     return {name: F.broadcast(s) if buckets.get(name, 0) <= BROADCAST_BUCKETS else s for name, s in one.items()}
+
+
+def repeated_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Ranges of 32,768 keys, as ``bucket``, in which ``key`` repeats; a null bucket if it is null somewhere."""
+    value = F.col(key).cast("bigint")
+    return rows.groupBy(F.bitmap_bucket_number(value).alias("bucket")).agg(
+        F.count("*").alias("_n"), F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("_bits"),
+    ).where(F.col("bucket").isNull() | (F.col("_n") > F.bitmap_count("_bits"))).select("bucket")
+
+
+def with_difference(frames: Sequence[DataFrame], key: str, columns: Sequence[str], flag: str) -> list[DataFrame]:
+    """Add ``flag`` to two frames: true where ``columns`` differ between them somewhere in the key's range, else null.
+
+    A range of neighbouring keys is summed up to its number of rows and two 64-bit
+    checksums on each side, so rows that are the same in both are told without moving any.
+    """
+    number = F.floor(F.col(key) / RANGE).cast("bigint")
+    row = [F.col(key), *(c for name in columns for c in (F.col(name).isNull(), F.col(name)))]
+    first, second = (
+        rows.select(number.alias("_range"), F.lit(side).alias("_side"), F.xxhash64(*row).alias("_a"),
+                    F.xxhash64(F.lit(1), *row).alias("_b"))
+        for side, rows in zip((1, -1), frames))
+    differing = first.unionByName(second).groupBy("_range").agg(
+        F.sum("_side").alias("_more"), F.bit_xor("_a").alias("_a"), F.bit_xor("_b").alias("_b"),
+    ).where("_more != 0 OR _a != 0 OR _b != 0")
+    ranges = key_sets({"differing": (differing, "_range")})["differing"]
+    return [with_membership(rows.withColumn("_range", number), "_range", ranges, flag).drop("_range") for rows in frames]

@@ -22,6 +22,7 @@ from policlinica.functions.text import strip
 from policlinica.functions import validators as V
 from policlinica.operators.cache import persist
 from policlinica.operators.keys import assign_keys, max_key
+from policlinica.operators.keysets import key_sets, with_membership
 from policlinica.operators.merge import append_rows, ensure_insertable
 from policlinica.sources import store
 from policlinica.sources.tables import Source
@@ -222,18 +223,14 @@ def register_patients(src: Source) -> DataFrame:
         ]),
     ))
     accepted = checked.where(F.col("reject_reason").isNull())
-    numbered = assign_keys(accepted.select("seq"), "seq", 0, "_rank")
+    numbered = assign_keys(accepted, "seq", 0, "_rank")
     base_persona = max_key(src.persona, "id_persona")
     base_paciente = max_key(src.paciente, "id_paciente")
-    ids = numbered.select(
-        "seq",
-        (F.col("_rank") + base_persona).alias("id_persona"),
-        (F.col("_rank") + base_paciente).alias("id_paciente"),
-    )
     acc = F.col("reject_reason").isNull()
-    return checked.join(ids, "seq", "left").select(
+    return numbered.unionByName(checked.where(~acc), allowMissingColumns=True).select(
         "seq", "reject_reason",
-        F.col("id_persona").cast("long"), F.col("id_paciente").cast("long"),
+        (F.col("_rank") + base_persona).cast("long").alias("id_persona"),
+        (F.col("_rank") + base_paciente).cast("long").alias("id_paciente"),
         F.when(acc, F.col("_rut")).alias("rut"),
         F.when(acc, F.col("_nombre")).alias("nombre"),
         F.when(acc, F.col("_apellido")).alias("apellido"),
@@ -260,18 +257,11 @@ def register_appointments(src: Source) -> DataFrame:
         V.status_value("estado").alias("_estado"),
         strip("motivo").alias("_motivo"),
     ))
-    cita_hits = _stored_hits(src.cita.select(F.col("id_cita").alias("_id_cita")), entries, "_id_cita")
-    pat_hits = _stored_hits(
-        src.paciente.select(F.col("id_paciente").alias("_id_paciente")), entries, "_id_paciente"
-    ).withColumnRenamed("_stored", "_pat")
-    doc_hits = _stored_hits(
-        src.doctores.select(F.col("id_doctor").alias("_id_doctor")), entries, "_id_doctor"
-    ).withColumnRenamed("_stored", "_doc")
-    entries = (
-        entries.join(cita_hits, "_id_cita", "left")
-        .join(pat_hits, "_id_paciente", "left")
-        .join(doc_hits, "_id_doctor", "left")
-    )
+    known = key_sets({"cita": (src.cita, "id_cita"), "paciente": (src.paciente, "id_paciente"),
+                      "doctores": (src.doctores, "id_doctor")})
+    for key, table, flag in [("_id_cita", "cita", "_stored"), ("_id_paciente", "paciente", "_pat"),
+                             ("_id_doctor", "doctores", "_doc")]:
+        entries = with_membership(entries, key, known[table], flag)
     others = [
         ("id_paciente", F.col("_id_paciente").isNotNull()),
         ("paciente_unknown", F.col("_pat")),
@@ -295,10 +285,9 @@ def register_appointments(src: Source) -> DataFrame:
             *others,
         ]),
     ))
-    accepted = checked.where(F.col("reject_reason").isNull()).select("seq")
-    ids = assign_keys(accepted, "seq", max_key(src.ficha_consulta, "id_ficha_consulta"), "id_ficha_consulta")
     acc = F.col("reject_reason").isNull()
-    return checked.join(ids, "seq", "left").select(
+    accepted = assign_keys(checked.where(acc), "seq", max_key(src.ficha_consulta, "id_ficha_consulta"), "id_ficha_consulta")
+    return accepted.unionByName(checked.where(~acc), allowMissingColumns=True).select(
         "seq", "reject_reason",
         F.when(acc, F.col("_id_cita")).alias("id_cita"),
         F.when(acc, F.col("_id_paciente")).alias("id_paciente"),

@@ -31,7 +31,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from policlinica.functions import english_month_name, normalize_status, ymd_to_date
 from policlinica.operators.cache import stored
-from policlinica.operators.keysets import key_sets, with_membership
+from policlinica.operators.keysets import key_sets, repeated_buckets, with_difference, with_membership
 from policlinica.operators.merge import (
     KeyCollisionError,
     insert_missing,
@@ -233,7 +233,8 @@ def fact_keys(src: Source) -> DataFrame:
 def fact_initial(src: Source) -> DataFrame:
     """Appointment facts by the first-load rules (see the module docstring)."""
     patients = key_sets({"paciente": (src.paciente, "id_paciente")})["paciente"]
-    records = with_membership(src.ficha_consulta, "id_paciente", patients, "_known").where("_known")
+    # The narrow records are hashed, so that the wide appointments need no sorting.
+    records = with_membership(src.ficha_consulta, "id_paciente", patients, "_known").where("_known").hint("shuffle_hash")
     linked = src.with_tables(cita=src.cita.where(F.col("id_cita") != 0), ficha_consulta=records)
     rows = _with_doctor_costs(_appointments_with_record(linked), src)
     multiplier = F.greatest(F.coalesce(F.col("treatments"), F.lit(0)), F.lit(1))
@@ -290,8 +291,10 @@ def fact_year(fecha_id: str = "fecha_id"):
 
 
 def audit_keys(tables: dict[str, DataFrame], keys: dict[str, str]) -> None:
-    """Raise ``KeyCollisionError`` if any table repeats or nulls its key (tables checked concurrently)."""
+    """Raise ``KeyCollisionError`` if any table repeats or nulls its integer key (tables checked concurrently)."""
     def offenders(name: str, key: str) -> list:
+        if repeated_buckets(tables[name], key).isEmpty():
+            return []
         return (
             tables[name].groupBy(key).count()
             .where(F.col(key).isNull() | (F.col("count") > 1))
@@ -386,9 +389,12 @@ def refresh_warehouse(src: Source, root: str) -> DataFrame:
     spark = src.spark
     old = read_warehouse(spark, root)
     patients, doctors = dim_patient(src), dim_doctor(src)
+    persons = key_sets({"persona": (src.persona, "id_persona")})["persona"]
+    named = with_membership(src.paciente, "id_persona", persons, "_person").where("_person").select(
+        F.col("id_paciente").alias("paciente_id"))
     keys = key_sets({
-        "patients": (patients, "paciente_id"),
-        "dim_paciente": (patients.select("paciente_id").union(old["dim_paciente"].select("paciente_id")), "paciente_id"),
+        "patients": (named, "paciente_id"),
+        "dim_paciente": (named.union(old["dim_paciente"].select("paciente_id")), "paciente_id"),
         "dim_doctor": (doctors.select("doctor_id").union(old["dim_doctor"].select("doctor_id")), "doctor_id"),
         "facts": (old["hechos_citas"], "cita_id"),
     })
@@ -411,7 +417,8 @@ def _refreshed_fact(src: Source, old: DataFrame, keys: dict[str, DataFrame]) ->
     ``keys`` holds the sets of known patients, known doctors and stored facts. A
     stored fact keeps its patient, so its appointment only needs to have a record
     of a known one, which a set of records tells without a join. Only the other
-    appointments are joined to their records.
+    appointments are joined to their records, and only facts near a changed
+    appointment are joined to theirs.
     """
     records = with_membership(src.ficha_consulta, "id_paciente", keys["dim_paciente"], "_known").where(
         "id_paciente IS NULL OR _known")
@@ -420,17 +427,36 @@ def _refreshed_fact(src: Source, old: DataFrame, keys: dict[str, DataFrame]) ->
     cita = with_membership(cita, "id_doctor", keys["dim_doctor"], "_doctor")
     cita = with_membership(cita, "id_cita", keys["facts"], "_stored").withColumn(
         "_update", F.expr("_sound IS NOT NULL AND _stored IS NOT NULL AND (id_doctor IS NULL OR _doctor IS NOT NULL)"))
-    updates = _refresh_rows(cita.where("_update").withColumn("paciente_id", F.lit(None)), src)
+    updates = cita.where("_update").select(
+        F.col("id_cita").alias("cita_id"), F.col("id_doctor").alias("doctor_id"), normalize_status("estado").alias("estado"), "motivo")
     rest = cita.where("NOT _update").select(*src.cita.columns)
     named = key_sets({"records": (rest, "id_ficha_consulta")})["records"]
     records = with_membership(src.ficha_consulta, "id_ficha_consulta", named, "_named").where("_named")
     others = stored(_with_reason(fact_refresh(src.with_tables(cita=rest, ficha_consulta=records)), keys))
     # Those without a reason against them aren't stored yet, or they would be updates.
-    fact = update_matched(old, updates, "cita_id", FACT_UPDATE_COLUMNS).unionByName(
+    fact = _updated_facts(old, updates, doctor_costs(src)).unionByName(
         others.where("reason IS NULL").select(*old.columns))
     return fact.select(*FACT_COLUMNS), others.where("reason IS NOT NULL")
 
 
+def _updated_facts(old: DataFrame, updates: DataFrame, costs: DataFrame) -> DataFrame:
+    """Stored facts with the refreshable columns as in ``updates``, which has doctor, status and reason by ``cita_id``.
+
+    Cost and treatment follow from the doctor. Where an appointment's own values are
+    as stored, they are filled in without moving the fact.
+    """
+    named = key_sets({"updates": (updates, "cita_id")})["updates"]
+    tagged = with_membership(old, "cita_id", named, "_update")
+    facts, changes = with_difference([tagged.where("_update"), updates], "cita_id", ["doctor_id", "estado", "motivo"], "_differs")
+    same = facts.where("_differs IS NULL").withColumn("id_doctor", F.col("doctor_id"))
+    changes = changes.where("_differs").select("cita_id", F.col("doctor_id").alias("id_doctor"), "estado", "motivo")
+    changed = facts.where("_differs").drop("estado", "motivo").join(changes, "cita_id")
+    priced = same.unionByName(changed).drop("costo", "tratamiento_id").join(
+        F.broadcast(costs.withColumnRenamed("doctor_id", "id_doctor")), "id_doctor", "left")
+    return tagged.where("_update IS NULL").select(*old.columns).unionByName(priced.withColumns({
+        "costo": F.coalesce("invoiced", F.lit(0)).cast("long"), "tratamiento_id": F.col("max_treatment")}).select(*old.columns))
+
+
 def refresh_changed_facts(src: Source, root: str, appointments: DataFrame, doctors: DataFrame | None = None) -> DataFrame:
     """Refresh only the facts that changes affect, with the same result as a full refresh of the fact.
 

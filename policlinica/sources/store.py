@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +112,19 @@ def read_current(spark: SparkSession, root: str, name: str, schema=None) -> Data
     raise FileNotFoundError(f"no committed version of {name} under {root}")
 
 
+@contextmanager
+def _open_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each partition value, up to a bound, instead of sorting its rows by them."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    if int(before) == 0:
+        spark.conf.set(name, 64)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                   partition_by: dict[str, list[str]] | None = None,
                   check: Callable[[str], None] | None = None) -> str:
@@ -122,7 +136,7 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     the version is never seen.
     """
     version = new_version(root)
-    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
+    with _open_partitions(spark), ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
         futures = [pool.submit(write_table, df, version, name, (partition_by or {}).get(name))
                    for name, df in tables.items()]
         for future in futures:

@@ -148,3 +148,20 @@ def test_change_log_reaches_the_stored_warehouse(spark, src, work):
         after = {r.cita_id: r for r in warehouse.refresh_warehouse(changed, f"{work}/w").collect()}
         assert after.keys() - before.keys() == {10**9}
         assert (after[known.cita_id].estado, after[known.cita_id].fecha_id) == ("cancelada", known.fecha_id)
+
+
+def test_refresh_joins_only_facts_near_a_changed_appointment(spark):
+    """Facts elsewhere get cost and treatment where they are; the result is that of joining all of them."""
+    old = spark.createDataFrame(
+        [(1, 1, 7, None, 20200101, 3, 10, "agendada", "x", None), (2, 2, 7, None, 20200101, 3, 10, "agendada", None, 30),
+         (9001, 3, None, None, None, 3, 10, "completada", "y", None), (9002, 4, 8, None, 20200101, 3, 10, "agendada", "z", None)],
+        warehouse.HECHOS_CITAS)
+    updates = spark.createDataFrame(
+        [(1, 7, "agendada", "x"), (2, 7, "agendada", None), (9001, 8, "cancelada", None)],
+        "cita_id long, doctor_id long, estado string, motivo string")
+    costs = spark.createDataFrame([(7, 500, 1, 4, 5), (8, 900, 0, None, None)],
+                                  "doctor_id long, invoiced long, treatments long, min_treatment long, max_treatment long")
+    rows = sorted_rows(warehouse._updated_facts(old, updates, costs).select(
+        "cita_id", "doctor_id", "tratamiento_id", "costo", "estado", "motivo", "duracion_min").na.fill("-").na.fill(-1))
+    assert rows == [(1, 7, 5, 500, "agendada", "x", -1), (2, 7, 5, 500, "agendada", "-", 30),
+                    (9001, -1, -1, 900, "cancelada", "-", -1), (9002, 8, 3, 10, "agendada", "z", -1)]

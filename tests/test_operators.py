@@ -7,12 +7,13 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from policlinica.operators.cooccurrence import pair_cooccurrence
 from policlinica.operators.graph import connected_components
 from policlinica.operators.joins import fan_out_join, salted_pair_join
 from policlinica.operators.keys import assign_keys, assign_keys_above
-from policlinica.operators.keysets import key_bitmaps, with_membership
+from policlinica.operators.keysets import key_bitmaps, repeated_buckets, with_difference, with_membership
 from policlinica.operators.merge import (
     KeyCollisionError,
     append_rows,
@@ -182,3 +183,22 @@ def test_key_bitmaps_hold_exactly_the_stored_keys(spark):
     found = with_membership(spark.createDataFrame([(k,) for k in asked], "q bigint"), "q", bitmaps, "known").collect()
     assert len(found) == len(asked)
     assert {r.q: r.known for r in found} == {k: True if k in stored else None for k in asked}
+
+
+def test_only_ranges_with_a_different_row_are_told_apart(spark):
+    before = [(k, "a", None if k % 2 else k) for k in range(3 * 4096)]
+    after = [(k, "b" if k == 5000 else s, n) for k, s, n in before if k != 9000]
+    frames = [spark.createDataFrame(rows, "k long, s string, n int") for rows in (before, after)]
+    for rows, size in zip(with_difference(frames, "k", ["s", "n"], "_differs"), (len(before), len(after))):
+        assert rows.count() == size
+        found = {r[0] for r in rows.where("_differs").select((F.col("k") / 4096).cast("int")).distinct().collect()}
+        assert found == {1, 2}
+
+
+def test_repeated_and_missing_keys_are_found(spark):
+    def buckets(keys):
+        return repeated_buckets(spark.createDataFrame([(k,) for k in keys], "k long"), "k").collect()
+
+    assert buckets([-1, 0, 1, 32768, 10**15]) == []
+    assert len(buckets([1, 2, 40000, 2])) == 1
+    assert [r.bucket for r in buckets([1, None])] == [None]
